@@ -94,12 +94,53 @@ def bot_keys(bots: DataFrame, keep_null_ip: bool = False) -> DataFrame:
     return keys.unionByName(null_ips)
 
 
+def bot_day_stats(ev: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """A small per-day table: one row per bot IP, one remainder row per day.
+
+    Columns: agg_date, bot_ip (NULL on the remainder row), rows,
+    page_view_count, purchase_count, null_ip_rows. The remainder row sums every
+    non-bot address of the day. Its size is (days + bots), so it is cheap to
+    materialize, and it answers the bot list, per-day row counts and NULL-ip
+    counts without touching the events again.
+    """
+    act = ip_day_activity(ev)
+    is_bot = F.col("ip").isNotNull() & bot_rule(config.min_page_views, config.min_purchases)
+    return (act.withColumn("bot_ip", F.when(is_bot, F.col("ip")))
+            .groupBy("agg_date", "bot_ip")
+            .agg(F.sum("rows").alias("rows"),
+                 F.sum("page_view_count").alias("page_view_count"),
+                 F.sum("purchase_count").alias("purchase_count"),
+                 F.sum(F.when(F.col("ip").isNull(), F.col("rows")).otherwise(F.lit(0))).alias("null_ip_rows")))
+
+
+def bots_from_stats(stats: DataFrame) -> DataFrame:
+    """The bot table (agg_date, ip, page_view_count, purchase_count) of bot_day_stats."""
+    return (stats.where(F.col("bot_ip").isNotNull())
+            .select("agg_date", F.col("bot_ip").alias("ip"),
+                    F.col("page_view_count").cast("bigint").alias("page_view_count"),
+                    F.col("purchase_count").cast("bigint").alias("purchase_count")))
+
+
+def day_totals(stats: DataFrame) -> DataFrame:
+    """Per day: raw_count, bot_ip_count, bot_rows, null_ip_dropped, clean_count."""
+    per_day = stats.groupBy("agg_date").agg(
+        F.sum("rows").cast("bigint").alias("raw_count"),
+        F.count("bot_ip").cast("bigint").alias("bot_ip_count"),
+        F.sum(F.when(F.col("bot_ip").isNotNull(), F.col("rows")).otherwise(F.lit(0))).cast("bigint").alias("bot_rows"),
+        F.sum("null_ip_rows").cast("bigint").alias("null_rows"))
+    dropped = F.when(F.col("bot_ip_count") > 0, F.col("null_rows")).otherwise(F.lit(0)).cast("bigint")
+    return per_day.select(
+        "agg_date", "raw_count", "bot_ip_count", "bot_rows", dropped.alias("null_ip_dropped"),
+        (F.col("raw_count") - F.col("bot_rows") - dropped).alias("clean_count"))
+
+
 @dataclass(frozen=True)
 class BotSplit:
-    """Events after bot removal, with the bot table used."""
+    """Events after bot removal, with the bot table and per-day statistics used."""
 
     clean: DataFrame
     bots: DataFrame
+    stats: DataFrame
 
 
 def exclude_bots(ev: DataFrame, bots: DataFrame, config: Config = DEFAULT,
@@ -108,7 +149,9 @@ def exclude_bots(ev: DataFrame, bots: DataFrame, config: Config = DEFAULT,
 
     Rows with NULL occurred_at are dropped; the channel is defaulted. Other
     rows, repeated ones included, stay. ``bots`` should already be
-    materialized (see ``split_bots``); its size decides the join strategy.
+    materialized (see ``split_bots``): its row count is checked, and only a
+    table within ``config.broadcast_max_rows`` is broadcast; a larger one is
+    joined by a salted shuffle.
     """
     keys = bot_keys(bots, keep_null_ip)
     events = timed(ev).withColumn(
@@ -138,11 +181,13 @@ def _salted_anti_join(events: DataFrame, keys: DataFrame, buckets: int) -> DataF
 def split_bots(ev: DataFrame, config: Config = DEFAULT, keep_null_ip: bool = False) -> BotSplit:
     """Detect the bots of every day in ``ev`` and remove them.
 
-    The bot table is computed from a narrow scan (ip, event_type, occurred_at),
-    materialized once, and then both returned and used for the removal.
+    The per-day statistics come from a narrow scan (ip, event_type,
+    occurred_at) and are materialized once; the bot list used for removal and
+    returned to the caller is read from them.
     """
-    bots = materialize(detect_bots(ev, config.min_page_views, config.min_purchases))
-    return BotSplit(clean=exclude_bots(ev, bots, config, keep_null_ip), bots=bots)
+    stats = materialize(bot_day_stats(ev, config))
+    bots = bots_from_stats(stats)
+    return BotSplit(clean=exclude_bots(ev, bots, config, keep_null_ip), bots=bots, stats=stats)
 
 
 def clean_events(ev: DataFrame, config: Config = DEFAULT) -> DataFrame:
@@ -153,26 +198,12 @@ def clean_events(ev: DataFrame, config: Config = DEFAULT) -> DataFrame:
 def bot_traffic_share(ev: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Per day: raw_count, bot_rows, null_ip_dropped, clean_count, removed_share.
 
-    Two aggregations and no join back to the events: the per-(day, ip) activity
-    table already says which rows belong to bots and to the NULL address.
+    Read from the per-day bot statistics: no join back to the events.
     """
-    act = ip_day_activity(ev).withColumn(
-        "_bot", F.col("ip").isNotNull() & bot_rule(config.min_page_views, config.min_purchases))
-    per_day = act.groupBy("agg_date").agg(
-        F.sum("rows").alias("raw_count"),
-        F.sum(F.when(F.col("_bot"), F.col("rows")).otherwise(F.lit(0))).alias("bot_rows"),
-        F.sum(F.when(F.col("ip").isNull(), F.col("rows")).otherwise(F.lit(0))).alias("null_rows"),
-        F.max(F.col("_bot").cast("int")).alias("_bot_day"),
-    )
-    dropped = F.when(F.col("_bot_day") == 1, F.col("null_rows")).otherwise(F.lit(0))
-    out = per_day.select(
-        "agg_date", F.col("raw_count").cast("bigint").alias("raw_count"),
-        F.col("bot_rows").cast("bigint").alias("bot_rows"),
-        dropped.cast("bigint").alias("null_ip_dropped"))
-    out = out.withColumn("clean_count", F.col("raw_count") - F.col("bot_rows") - F.col("null_ip_dropped"))
+    totals = day_totals(bot_day_stats(ev, config))
     share = (F.col("raw_count") - F.col("clean_count")).cast("double") / F.col("raw_count").cast("double")
-    return out.select("agg_date", "raw_count", "bot_rows", "null_ip_dropped", "clean_count",
-                      share.alias("removed_share"))
+    return totals.select("agg_date", "raw_count", "bot_rows", "null_ip_dropped", "clean_count",
+                         share.alias("removed_share"))
 
 
 def _grid_level(column: str, grid: list[int]) -> Column:

@@ -17,6 +17,7 @@ from clicktide.config import CLICK, DEFAULT, PAGE_LEAVE, PURCHASE, Config
 from clicktide.functions import conversion_rate, default_channel, event_hour, is_type
 from clicktide.operators.bots import timed
 from clicktide.schema import CLICK_COLUMNS, HOURLY_COLUMNS, SUMMARY_COLUMNS
+from clicktide.workspace import materialize
 
 
 def _purchase_amount() -> Column:
@@ -111,7 +112,7 @@ class Rollups:
     clicks: DataFrame
 
 
-def daily_rollups(clean: DataFrame, config: Config = DEFAULT) -> Rollups:
+def daily_rollups(clean: DataFrame, config: Config = DEFAULT, materialized: bool = False) -> Rollups:
     """All three rollups from one scan and one shuffle.
 
     GROUPING SETS over (agg_date, utm_medium), (agg_date, hour) and
@@ -119,7 +120,9 @@ def daily_rollups(clean: DataFrame, config: Config = DEFAULT) -> Rollups:
     ways before the partial aggregate, which is cheaper than reading the events
     three times. Non-click rows share one NULL click target, so they add only
     one group per channel. The combined result is small (days x channels x
-    targets) and is split by grouping id.
+    targets) and is split by grouping id; with ``materialized`` it is computed
+    once and checkpointed, so the three tables can be written without
+    re-reading the events.
     """
     keyed = clean.select(
         "agg_date", "utm_medium",
@@ -133,6 +136,8 @@ def daily_rollups(clean: DataFrame, config: Config = DEFAULT) -> Rollups:
         [[F.col(c) for c in s] for s in sets],
         "agg_date", "utm_medium", "hour", "is_click", "click_target",
     ).agg(F.grouping_id().alias("_gid"), *summary_aggregates(config.bounce_seconds))
+    if materialized:
+        agg = materialize(agg)
     # grouping_id bits follow the key order (agg_date, utm_medium, hour, is_click, click_target);
     # a set bit means the key is aggregated away.
     gid_summary = 0b00111

@@ -157,3 +157,75 @@ WHERE event_type IN ('PURCHASE', 'PAGE_LEAVE')"""
 SCAN_EVENTS_SQL = f"""
 SELECT {EVENT_COLS}, CAST(occurred_at AS DATE) AS agg_date FROM web_events
 WHERE occurred_at >= TIMESTAMP '2026-02-10 00:00:00' AND occurred_at < TIMESTAMP '2026-02-17 00:00:00'"""
+
+SUMMARY_COLS = ("agg_date, utm_medium, total_count, purchase_count, conversion_rate, total_amount, "
+                "avg_amount, avg_duration_seconds, bounce_count")
+
+
+def kpis_sql(source: str) -> str:
+    """Daily KPIs over a channel summary relation: sums and the unweighted mean rate."""
+    return f"""
+SELECT agg_date, CAST(sum(total_count) AS BIGINT) AS total_count,
+       CAST(sum(purchase_count) AS BIGINT) AS purchase_count,
+       CAST(round(avg(CAST(coalesce(conversion_rate, 0) AS DECIMAL(18,6))), 2) AS DECIMAL(5,2)) AS avg_conversion_rate,
+       CAST(sum(total_amount) AS BIGINT) AS total_amount
+FROM {source} GROUP BY agg_date"""
+
+
+DAILY_KPIS_SQL = kpis_sql("saved_channel_summary")
+
+FRESH_DAILY_KPIS_SQL = f"""WITH {CLEAN_EVENTS_CTE},
+{summary_sql("clean")}
+{kpis_sql("summary")}"""
+
+DENSE_HOURLY_TRAFFIC_SQL = """WITH
+days AS (SELECT DISTINCT agg_date FROM saved_hourly_traffic),
+grid AS (SELECT agg_date, CAST(h AS INTEGER) AS hour FROM days, range(24) r(h)),
+latest AS (SELECT agg_date, hour, arg_max(total_count, id) AS total_count
+           FROM saved_hourly_traffic GROUP BY 1, 2)
+SELECT g.agg_date, g.hour, CAST(coalesce(l.total_count, 0) AS BIGINT) AS total_count
+FROM grid g LEFT JOIN latest l ON l.agg_date = g.agg_date AND l.hour = g.hour"""
+
+
+def top_clicks_sql(source: str) -> str:
+    """Top ten (channel, target) pairs per day over a click relation, labelled."""
+    return f"""
+SELECT agg_date, CAST(rnk AS INTEGER) AS rank,
+       CASE WHEN utm_medium IS NULL OR utm_medium = '' THEN '직접' ELSE utm_medium END
+         || ' / ' || coalesce(target_id, 'null') AS label,
+       utm_medium, target_id, CAST(click_count AS BIGINT) AS click_count
+FROM (SELECT *, row_number() OVER (PARTITION BY agg_date
+        ORDER BY click_count DESC, utm_medium ASC NULLS LAST, target_id ASC NULLS LAST) AS rnk
+      FROM {source}) WHERE rnk <= 10"""
+
+
+TOP_CLICKS_SQL = top_clicks_sql("saved_click_counts")
+
+TOP_CLICKS_FROM_EVENTS_SQL = f"""WITH {CLEAN_EVENTS_CTE},
+clicks AS (SELECT agg_date, utm_medium, target_id, count(*) AS click_count
+           FROM clean WHERE event_type = 'CLICK' GROUP BY 1, 2, 3)
+{top_clicks_sql("clicks")}"""
+
+CHANNEL_SERIES_SQL = """
+SELECT agg_date, CASE WHEN utm_medium IS NULL OR utm_medium = '' THEN '직접유입' ELSE utm_medium END AS label,
+       utm_medium, total_count, coalesce(conversion_rate, CAST(0 AS DECIMAL(5,2))) AS conversion_rate,
+       total_amount, coalesce(avg_duration_seconds, 0) AS avg_duration_seconds
+FROM saved_channel_summary"""
+
+AVAILABLE_DATES_SQL = """
+SELECT strftime(agg_date, '%Y-%m-%d') AS agg_date FROM (
+  SELECT DISTINCT agg_date FROM saved_channel_summary WHERE agg_date IS NOT NULL
+  ORDER BY agg_date DESC LIMIT 30) ORDER BY agg_date DESC"""
+
+SUMMARY_FOR_DAY_SQL = f"""
+SELECT {SUMMARY_COLS}, created_at, updated_at FROM saved_channel_summary
+WHERE agg_date = DATE '2026-02-14'"""
+
+TRAFFIC_FOR_DAY_SQL = """
+SELECT agg_date, hour, total_count FROM saved_hourly_traffic
+WHERE agg_date = DATE '2026-02-10' ORDER BY hour"""
+
+CLICKS_FOR_DAY_SQL = """
+SELECT agg_date, utm_medium, target_id, click_count FROM saved_click_counts
+WHERE agg_date = DATE '2026-02-14'
+ORDER BY click_count DESC, utm_medium ASC NULLS LAST, target_id ASC NULLS LAST"""

@@ -13,12 +13,23 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktide.config import DEFAULT, PAGE_LEAVE, PURCHASE
+from clicktide.operators import approx as A
+from clicktide.operators import behaviour as BH
 from clicktide.operators import bots as B
+from clicktide.operators import labels as LB
+from clicktide.operators import quality as Q
+from clicktide.operators import reports as P
 from clicktide.operators import rollups as R
+from clicktide.plans import pipeline as PL
+from clicktide.schema import SUMMARY_COLUMNS
+from clicktide.sources import documents as S
 from clicktide.sources import events as E
-from clicktide.sources.tables import web_events
+from clicktide.sources.store import ResultStore
+from clicktide.sources.tables import read_table, table_path, web_events
+from clicktide.workspace import new_work_dir
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:
@@ -110,3 +121,285 @@ def events_of_type(spark: SparkSession, root: str) -> DataFrame:
 def scan_events(spark: SparkSession, root: str) -> DataFrame:
     """Events from 2026-02-10 up to, not including, 2026-02-17."""
     return E.scan_events(web_events(spark, root), _dt.date(2026, 2, 10), _dt.date(2026, 2, 17))
+
+
+# --- dashboard reads over the saved tables --------------------------------
+
+def _saved(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_table(spark, root, name)
+
+
+def _saved_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _saved(spark, root, "saved_channel_summary").drop("id")
+
+
+def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures per stored day."""
+    return P.daily_kpis(_saved_summary(spark, root))
+
+
+def dense_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Stored hourly traffic expanded to 24 hours per day."""
+    return P.dense_hourly_traffic(_saved(spark, root, "saved_hourly_traffic"), order_by="id")
+
+
+def top_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most clicked pairs of each stored day."""
+    return P.top_clicks(_saved(spark, root, "saved_click_counts").drop("id", "created_at"), DEFAULT.top_k)
+
+
+def channel_series(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored row, the four chart series with display defaults."""
+    return P.channel_series(_saved_summary(spark, root))
+
+
+def available_dates(spark: SparkSession, root: str) -> DataFrame:
+    """The newest 30 summarised dates, newest first."""
+    return P.available_dates(_saved_summary(spark, root), DEFAULT.date_limit)
+
+
+def summary_for_day(spark: SparkSession, root: str) -> DataFrame:
+    """Stored channel summary rows of 2026-02-14."""
+    return P.summary_for_day(_saved_summary(spark, root), _dt.date(2026, 2, 14))
+
+
+def traffic_for_day(spark: SparkSession, root: str) -> DataFrame:
+    """Stored hourly rows of 2026-02-10 by ascending hour."""
+    return P.traffic_for_day(_saved(spark, root, "saved_hourly_traffic"), _dt.date(2026, 2, 10))
+
+
+def clicks_for_day(spark: SparkSession, root: str) -> DataFrame:
+    """Stored click rows of 2026-02-14, most clicked first."""
+    return P.clicks_for_day(_saved(spark, root, "saved_click_counts"), _dt.date(2026, 2, 14))
+
+
+def dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """The newest stored day's channel rows, hourly traffic and clicks in one row."""
+    return P.dashboard(_saved_summary(spark, root), _saved(spark, root, "saved_hourly_traffic"),
+                       _saved(spark, root, "saved_click_counts"), day=None)
+
+
+def fresh_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline daily figures straight from events."""
+    return P.daily_kpis(R.channel_summary(_clean(spark, root)))
+
+
+def top_clicks_from_events(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most clicked pairs of each day straight from events."""
+    return P.top_clicks(R.click_counts(_clean(spark, root)), DEFAULT.top_k)
+
+
+# --- stored results: replace days, refresh, backfill ----------------------
+
+SAVED_TABLES = {"channel_summary": "saved_channel_summary", "hourly_traffic": "saved_hourly_traffic",
+                "click_counts": "saved_click_counts"}
+
+
+def seeded_store(spark: SparkSession, root: str, tables=tuple(SAVED_TABLES)) -> ResultStore:
+    """A fresh result store below the checkpoint folder holding the saved tables' rows."""
+    store = ResultStore(spark, new_work_dir(spark, "store"))
+    for table in tables:
+        store.load(table, _saved(spark, root, SAVED_TABLES[table]).drop("id"))
+    return store
+
+
+def _replace(spark: SparkSession, root: str, table: str, days: list[_dt.date]) -> DataFrame:
+    store = seeded_store(spark, root, (table,))
+    rolled = R.daily_rollups(B.clean_events(E.events_on_days(web_events(spark, root), days)),
+                             DEFAULT, materialized=True)
+    rows = {"channel_summary": rolled.summary, "hourly_traffic": rolled.hourly,
+            "click_counts": rolled.clicks}[table]
+    store.replace_days(table, rows, days)
+    return store.read(table)
+
+
+def replace_summary_days(spark: SparkSession, root: str) -> DataFrame:
+    """Stored channel summary after replacing 2026-01-12, 2026-02-14 and 2026-02-15."""
+    days = [_dt.date(2026, 1, 12), _dt.date(2026, 2, 14), _dt.date(2026, 2, 15)]
+    return _replace(spark, root, "channel_summary", days)
+
+
+def replace_hourly_days(spark: SparkSession, root: str) -> DataFrame:
+    """Stored hourly traffic after replacing 2026-02-10 and 2026-02-14."""
+    days = [_dt.date(2026, 2, 10), _dt.date(2026, 2, 14)]
+    return _replace(spark, root, "hourly_traffic", days)
+
+
+def replace_click_days(spark: SparkSession, root: str) -> DataFrame:
+    """Stored click counts after replacing 2026-01-12, 2026-02-14 and 2026-02-15."""
+    days = [_dt.date(2026, 1, 12), _dt.date(2026, 2, 14), _dt.date(2026, 2, 15)]
+    return _replace(spark, root, "click_counts", days)
+
+
+WEEKLY_AS_OF = _dt.date(2026, 2, 20)
+
+
+def _weekly(spark: SparkSession, root: str) -> ResultStore:
+    store = seeded_store(spark, root)
+    PL.refresh_window(web_events(spark, root), store, WEEKLY_AS_OF, DEFAULT)
+    return store
+
+
+def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Stored channel summary after the weekly refresh with as_of 2026-02-20."""
+    return _weekly(spark, root).read("channel_summary")
+
+
+def weekly_refresh_traffic_table(spark: SparkSession, root: str) -> DataFrame:
+    """Stored hourly traffic after the weekly refresh with as_of 2026-02-20."""
+    return _weekly(spark, root).read("hourly_traffic")
+
+
+def weekly_refresh_click_table(spark: SparkSession, root: str) -> DataFrame:
+    """Stored click counts after the weekly refresh with as_of 2026-02-20."""
+    return _weekly(spark, root).read("click_counts")
+
+
+def backfill_all_days(spark: SparkSession, root: str) -> DataFrame:
+    """Stored channel summary after recomputing every day that has events."""
+    store = seeded_store(spark, root)
+    PL.backfill(web_events(spark, root), store, DEFAULT)
+    return store.read("channel_summary")
+
+
+def aggregate_events(spark: SparkSession, root: str) -> DataFrame:
+    """Per-day sizes tying bots, clean events and the three rollups together."""
+    return PL.aggregate_events(web_events(spark, root), DEFAULT).day_sizes
+
+
+# --- documents: decode, ingest, upsert, incremental refresh ---------------
+
+def _raw(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "raw_event_docs")
+
+
+def decode_event_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted documents as typed event rows; rejected ones go to a quarantine."""
+    quarantine = new_work_dir(spark, "quarantine")
+    return S.decode_event_docs(_raw(spark, root), mode="quarantine", quarantine_path=quarantine)
+
+
+def quarantine_bad_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that fail decoding, with their reason code."""
+    return S.rejected(S.decode(_raw(spark, root)))
+
+
+def _event_table(spark: SparkSession, root: str) -> S.EventTable:
+    return S.EventTable(spark, new_work_dir(spark, "events"), base_paths=(table_path(root, "web_events"),))
+
+
+def ingest_event_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Decode the incoming documents and append them to the event table; the appended rows."""
+    table = _event_table(spark, root)
+    quarantine = new_work_dir(spark, "quarantine")
+    rows = S.decode_event_docs(_raw(spark, root), mode="quarantine", quarantine_path=quarantine)
+    return S.ingest(rows, table)
+
+
+def upsert_event_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the incoming documents into the event table by id; the appended rows."""
+    table = _event_table(spark, root)
+    rows = S.accepted(S.decode(_raw(spark, root)))
+    return S.upsert(rows, table, DEFAULT.broadcast_max_rows)
+
+
+def incremental_refresh_late_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Append a document batch, then recompute and store only the days it touches."""
+    table = _event_table(spark, root)
+    store = seeded_store(spark, root)
+    rows = S.decode_event_docs(_raw(spark, root), mode="quarantine",
+                               quarantine_path=new_work_dir(spark, "quarantine"))
+    appended = S.ingest(rows, table)
+    days = PL.refresh_touched_days(table.read(), appended, store, DEFAULT)
+    return (store.read("channel_summary").where(F.col("agg_date").isin(*days)).select(*SUMMARY_COLUMNS)
+            if days else store.read("channel_summary").limit(0).select(*SUMMARY_COLUMNS))
+
+
+def late_arrival_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per event day, how many documents arrived late and how late."""
+    decoded = S.decode(_raw(spark, root)).where(F.col("reason").isNull())
+    return Q.late_arrival_stats(decoded)
+
+
+# --- quality and reconciliation -------------------------------------------
+
+def dedupe_events(spark: SparkSession, root: str) -> DataFrame:
+    """One row per event document id."""
+    return Q.dedupe_events(web_events(spark, root))
+
+
+def event_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, counts of rows breaking the event schema's expectations."""
+    return Q.event_quality_report(web_events(spark, root))
+
+
+def result_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Stored channel totals against totals recomputed from events."""
+    return Q.result_drift(_saved_summary(spark, root), R.channel_summary(_clean(spark, root)))
+
+
+# --- behaviour ------------------------------------------------------------
+
+def page_dwell_by_uri(spark: SparkSession, root: str) -> DataFrame:
+    """Dwell time and bounces per day and page."""
+    return BH.page_dwell_by_uri(_clean(spark, root))
+
+
+def page_flow_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Page-to-page moves within sessions."""
+    return BH.page_flow_transitions(_clean(spark, root))
+
+
+def purchasing_users_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct buyers per day and channel."""
+    return BH.purchasing_users_by_channel(_clean(spark, root))
+
+
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions that viewed, clicked and purchased per day and channel."""
+    return BH.session_funnel(_clean(spark, root))
+
+
+def product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases and revenue per day and product."""
+    return BH.product_sales(_clean(spark, root))
+
+
+def session_stats(spark: SparkSession, root: str) -> DataFrame:
+    """One row per session."""
+    return BH.session_stats(_clean(spark, root))
+
+
+# --- approximate summaries ------------------------------------------------
+
+def approx_heavy_ips(spark: SparkSession, root: str) -> DataFrame:
+    """IPs with very many page views per day."""
+    return A.approx_heavy_ips(web_events(spark, root), DEFAULT.min_page_views)
+
+
+def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct visitors per day and channel."""
+    return A.approx_daily_visitors(_clean(spark, root))
+
+
+def approx_dwell_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Dwell-time quantiles per day and channel."""
+    return A.approx_dwell_quantiles(_clean(spark, root))
+
+
+def approx_top_targets(spark: SparkSession, root: str) -> DataFrame:
+    """The most clicked targets per day."""
+    return A.approx_top_targets(_clean(spark, root), DEFAULT.top_k)
+
+
+# --- reviewer labels ------------------------------------------------------
+
+def label_consensus(spark: SparkSession, root: str) -> DataFrame:
+    """One verdict per IP and day from reviewer labels."""
+    return LB.label_consensus(read_table(spark, root, "bot_labels"))
+
+
+def bot_rule_vs_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, agreement of the bot rule with reviewer verdicts."""
+    consensus = LB.label_consensus(read_table(spark, root, "bot_labels"))
+    return LB.bot_rule_vs_labels(consensus, B.detect_bots(web_events(spark, root)))

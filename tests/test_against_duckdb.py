@@ -25,8 +25,21 @@ CASES = {
     "weblog_view": (jobs.weblog_view, Q.WEBLOG_VIEW_SQL),
     "events_of_type": (jobs.events_of_type, Q.EVENTS_OF_TYPE_SQL),
     "scan_events": (jobs.scan_events, Q.SCAN_EVENTS_SQL),
+    "daily_kpis": (jobs.daily_kpis, Q.DAILY_KPIS_SQL),
+    "fresh_daily_kpis": (jobs.fresh_daily_kpis, Q.FRESH_DAILY_KPIS_SQL),
+    "dense_hourly_traffic": (jobs.dense_hourly_traffic, Q.DENSE_HOURLY_TRAFFIC_SQL),
+    "top_clicks": (jobs.top_clicks, Q.TOP_CLICKS_SQL),
+    "top_clicks_from_events": (jobs.top_clicks_from_events, Q.TOP_CLICKS_FROM_EVENTS_SQL),
+    "channel_series": (jobs.channel_series, Q.CHANNEL_SERIES_SQL),
+    "available_dates": (jobs.available_dates, Q.AVAILABLE_DATES_SQL),
+    "summary_for_day": (jobs.summary_for_day, Q.SUMMARY_FOR_DAY_SQL),
+    "traffic_for_day": (jobs.traffic_for_day, Q.TRAFFIC_FOR_DAY_SQL),
+    "clicks_for_day": (jobs.clicks_for_day, Q.CLICKS_FOR_DAY_SQL),
 }
 
+# Queries whose row order is part of the result.
+ORDERED = {"available_dates", "clicks_for_day"}
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -34,4 +47,7 @@ def test_job_matches_duckdb(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     job, sql = CASES[name]
     expected = duck(root).execute(sql).fetchall()
-    assert_same(job(spark, root), expected, f"{name}@{folder}")
+    got = job(spark, root)
+    assert_same(got, expected, f"{name}@{folder}")
+    if name in ORDERED:
+        assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected]
