@@ -32,18 +32,25 @@ BAD_TIME = "bad_time"
 BAD_TYPE = "bad_type"
 
 
-def _field(doc: Column, name: str) -> Column:
-    return F.variant_get(doc, f"$.{name}", "variant")
+def _kind_column(name: str) -> str:
+    return f"_k_{name}"
 
 
-def _given(doc: Column, name: str) -> Column:
-    """True when the field is present and not JSON null."""
-    v = _field(doc, name)
-    return v.isNotNull() & ~F.is_variant_null(v)
+def field_kinds(doc: Column) -> list[Column]:
+    """Per JSON field, its variant type name: NULL when absent, 'VOID' for JSON null.
 
+    Computed once per document in its own projection, so the checks below are
+    plain string comparisons.
+    """
+    names = [n for n, _ in STRING_FIELDS] + [n for n, _ in INTEGER_FIELDS] + [TIME_FIELD[0]]
+    kinds = [F.schema_of_variant(F.variant_get(doc, f"$.{n}", "variant")).alias(_kind_column(n)) for n in names]
+    top = F.when(doc.isNotNull(), F.schema_of_variant(doc).startswith("OBJECT")).otherwise(F.lit(False))
+    return [top.alias("_is_object")] + kinds
 
-def _kind(doc: Column, name: str) -> Column:
-    return F.schema_of_variant(_field(doc, name))
+
+def _given(name: str) -> Column:
+    k = F.col(_kind_column(name))
+    return k.isNotNull() & (k != F.lit("VOID"))
 
 
 def parsed(body: Column | str = "body") -> Column:
@@ -52,10 +59,6 @@ def parsed(body: Column | str = "body") -> Column:
     return F.try_parse_json(b)
 
 
-def is_object(doc: Column) -> Column:
-    return doc.isNotNull() & F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-
-
 def time_text(doc: Column) -> Column:
     return F.try_variant_get(doc, f"$.{TIME_FIELD[0]}", "string")
 
@@ -63,33 +66,26 @@ def time_text(doc: Column) -> Column:
 def wall_clock(text: Column) -> Column:
     """The wall-clock time of valid ISO text (offset dropped, fraction to micros); else NULL."""
     fraction = F.substring(F.regexp_extract(text, ISO_DATE_TIME, 3), 1, 7)
-    local = F.concat(F.regexp_extract(text, ISO_DATE_TIME, 1),
-                     F.coalesce(F.nullif(F.regexp_extract(text, ISO_DATE_TIME, 2), F.lit("")), F.lit(":00"))
-                     .substr(1, 3), fraction)
+    seconds = F.coalesce(F.nullif(F.regexp_extract(text, ISO_DATE_TIME, 2), F.lit("")), F.lit(":00")).substr(1, 3)
+    local = F.concat(F.regexp_extract(text, ISO_DATE_TIME, 1), seconds, fraction)
     return F.when(text.rlike(ISO_DATE_TIME), local.try_cast("timestamp_ntz"))
 
 
-def time_is_bad(doc: Column) -> Column:
-    """occurredAt is given but is not a valid ISO local date-time string."""
-    kind_ok = _kind(doc, TIME_FIELD[0]) == F.lit("STRING")
-    return _given(doc, TIME_FIELD[0]) & ~(kind_ok & wall_clock(time_text(doc)).isNotNull())
+def reject_reason(occurred_at: Column) -> Column:
+    """'not_json', 'bad_time', 'bad_type', or NULL for an accepted document.
 
-
-def type_is_bad(doc: Column) -> Column:
-    """Some field holds a JSON value of the wrong type."""
-    bad = F.lit(False)
+    Reads the columns made by ``field_kinds`` and the decoded time.
+    """
+    time_bad = _given(TIME_FIELD[0]) & ~((F.col(_kind_column(TIME_FIELD[0])) == F.lit("STRING"))
+                                         & occurred_at.isNotNull())
+    type_bad = F.lit(False)
     for name, _ in STRING_FIELDS:
-        bad = bad | (_given(doc, name) & (_kind(doc, name) != F.lit("STRING")))
+        type_bad = type_bad | (_given(name) & (F.col(_kind_column(name)) != F.lit("STRING")))
     for name, _ in INTEGER_FIELDS:
-        bad = bad | (_given(doc, name) & (_kind(doc, name) != F.lit("BIGINT")))
-    return bad
-
-
-def reject_reason(doc: Column) -> Column:
-    """'not_json', 'bad_time', 'bad_type', or NULL for an accepted document."""
-    return (F.when(~is_object(doc), F.lit(NOT_JSON))
-            .when(time_is_bad(doc), F.lit(BAD_TIME))
-            .when(type_is_bad(doc), F.lit(BAD_TYPE)))
+        type_bad = type_bad | (_given(name) & (F.col(_kind_column(name)) != F.lit("BIGINT")))
+    return (F.when(~F.col("_is_object"), F.lit(NOT_JSON))
+            .when(time_bad, F.lit(BAD_TIME))
+            .when(type_bad, F.lit(BAD_TYPE)))
 
 
 def event_fields(doc: Column) -> list[Column]:

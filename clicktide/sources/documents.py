@@ -28,11 +28,12 @@ def decode(raw: DataFrame) -> DataFrame:
     """
     with_doc = raw.select("doc_seq", "batch_id", "ingested_at", "body", D.parsed("body").alias("_doc"))
     doc = F.col("_doc")
-    return with_doc.select(
+    typed = with_doc.select("doc_seq", "batch_id", "ingested_at", "body", *D.field_kinds(doc), *D.event_fields(doc))
+    return typed.select(
         "doc_seq", "batch_id", "ingested_at", "body",
-        D.reject_reason(doc).alias("reason"),
-        *D.event_fields(doc),
-    ).withColumn("agg_date", F.to_date("occurred_at"))
+        D.reject_reason(F.col("occurred_at")).alias("reason"),
+        *[c for c in DECODED_COLUMNS if c not in ("doc_seq", "agg_date")],
+        F.to_date("occurred_at").alias("agg_date"))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -62,6 +63,7 @@ def decode_event_docs(raw: DataFrame, mode: str = "strict", quarantine_path: str
         return accepted(decoded)
     if quarantine_path is None:
         raise ValueError("quarantine mode needs a quarantine_path")
+    decoded = materialize(decoded)
     rejected(decoded).write.mode("append").parquet(quarantine_path)
     return accepted(decoded)
 
@@ -135,11 +137,11 @@ def upsert(rows: DataFrame, table: EventTable, max_broadcast_rows: int = 2_000_0
     carried by an earlier document (lower doc_seq) of the same input; one
     without an id is always appended under a fresh UUID.
     """
+    rows = materialize(rows)
     with_id = rows.where(F.col("id").isNotNull())
     first = (with_id.groupBy("id").agg(F.min_by(F.struct(*rows.columns), F.col("doc_seq")).alias("r"))
              .select("r.*"))
-    first = materialize(first)
-    seen = known_ids(table.read(), first, max_broadcast_rows)
+    seen = materialize(known_ids(table.read(), first, max_broadcast_rows))
     side = F.broadcast(seen) if fits_broadcast(seen, max_broadcast_rows) else seen
     fresh = first.join(side, ["id"], "left_anti")
     new_rows = fresh.unionByName(rows.where(F.col("id").isNull()))

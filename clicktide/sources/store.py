@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -63,23 +64,30 @@ class ResultStore:
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
-            return self.spark.createDataFrame([], schema)
+            return self._empty(table)
 
     def _write_days(self, table: str, rows: DataFrame) -> None:
+        # Results are small per day: cluster them by day so each day folder gets
+        # one file instead of one per upstream task.
         cols = [f.name for f in STORED_SCHEMAS[table].fields]
-        (rows.select(*cols).write.mode("overwrite")
+        (rows.select(*cols).repartition("agg_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("agg_date").parquet(self.path(table)))
 
+    def _empty(self, table: str) -> DataFrame:
+        """A zero-row frame of a stored schema, built on the JVM side."""
+        schema = STORED_SCHEMAS[table]
+        return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
     def _clear_day(self, table: str, day: _dt.date) -> None:
-        cols = [f.name for f in STORED_SCHEMAS[table].fields if f.name != "agg_date"]
-        empty = self.spark.createDataFrame([], STORED_SCHEMAS[table]).select(*cols)
+        empty = self._empty(table).drop("agg_date")
         empty.write.mode("overwrite").parquet(os.path.join(self.path(table), f"agg_date={day.isoformat()}"))
 
     def load(self, table: str, rows: DataFrame) -> None:
         """Write existing stored rows (with their own stamps) as the table's content."""
         cols = [f.name for f in STORED_SCHEMAS[table].fields]
-        rows.select(*cols).write.mode("overwrite").partitionBy("agg_date").parquet(self.path(table))
+        (rows.select(*cols).repartition("agg_date").write.mode("overwrite")
+         .partitionBy("agg_date").parquet(self.path(table)))
 
     def replace_days(self, table: str, rows: DataFrame, days: Iterable[_dt.date],
                      at: _dt.datetime | None = None) -> None:
@@ -96,9 +104,11 @@ class ResultStore:
         written = {r["agg_date"] for r in staged.select("agg_date").distinct().collect()}
         if written:
             self._write_days(table, staged)
-        for day in days:
-            if day not in written:
-                self._clear_day(table, day)
+        empty = [d for d in days if d not in written]
+        if empty:
+            # Each emptied day is one tiny overwrite job; submit them concurrently.
+            with ThreadPoolExecutor(max_workers=min(8, len(empty))) as pool:
+                list(pool.map(lambda d: self._clear_day(table, d), empty))
 
     def replace_all(self, results: dict[str, DataFrame], days: Iterable[_dt.date],
                     at: _dt.datetime | None = None) -> None:
