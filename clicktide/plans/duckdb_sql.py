@@ -229,3 +229,124 @@ CLICKS_FOR_DAY_SQL = """
 SELECT agg_date, utm_medium, target_id, click_count FROM saved_click_counts
 WHERE agg_date = DATE '2026-02-14'
 ORDER BY click_count DESC, utm_medium ASC NULLS LAST, target_id ASC NULLS LAST"""
+
+PAGE_DWELL_BY_URI_SQL = f"""WITH {CLEAN_EVENTS_CTE}
+SELECT agg_date, uri, CAST(count(*) AS BIGINT) AS leave_count,
+       CAST(coalesce(trunc(avg(duration_seconds)), 0) AS BIGINT) AS avg_duration_seconds,
+       CAST(count(*) FILTER (WHERE duration_seconds < 10) AS BIGINT) AS bounce_count
+FROM clean WHERE event_type = 'PAGE_LEAVE' GROUP BY 1, 2"""
+
+PAGE_FLOW_TRANSITIONS_SQL = f"""WITH {CLEAN_EVENTS_CTE},
+views AS (SELECT DISTINCT ON (id) id, session_id, uri, occurred_at, agg_date FROM clean
+          WHERE event_type = 'PAGE_VIEW' AND session_id IS NOT NULL),
+moves AS (SELECT agg_date, uri AS from_uri,
+                 lead(uri) OVER (PARTITION BY session_id ORDER BY occurred_at, id) AS to_uri,
+                 lead(id) OVER (PARTITION BY session_id ORDER BY occurred_at, id) AS nxt
+          FROM views)
+SELECT agg_date, from_uri, to_uri, CAST(count(*) AS BIGINT) AS move_count
+FROM moves WHERE nxt IS NOT NULL GROUP BY 1, 2, 3"""
+
+PURCHASING_USERS_BY_CHANNEL_SQL = f"""WITH {CLEAN_EVENTS_CTE}
+SELECT agg_date, utm_medium, CAST(count(DISTINCT user_id) AS BIGINT) AS buyers,
+       CAST(count(*) AS BIGINT) AS purchase_count
+FROM clean WHERE event_type = 'PURCHASE' GROUP BY 1, 2"""
+
+SESSION_FUNNEL_SQL = f"""WITH {CLEAN_EVENTS_CTE}
+SELECT agg_date, utm_medium, CAST(count(DISTINCT session_id) AS BIGINT) AS sessions,
+       CAST(count(DISTINCT session_id) FILTER (WHERE event_type = 'PAGE_VIEW') AS BIGINT) AS viewed,
+       CAST(count(DISTINCT session_id) FILTER (WHERE event_type = 'CLICK') AS BIGINT) AS clicked,
+       CAST(count(DISTINCT session_id) FILTER (WHERE event_type = 'PURCHASE') AS BIGINT) AS purchased
+FROM clean WHERE session_id IS NOT NULL GROUP BY 1, 2"""
+
+PRODUCT_SALES_SQL = f"""WITH {CLEAN_EVENTS_CTE}
+SELECT agg_date, target_id, CAST(count(*) AS BIGINT) AS purchase_count,
+       CAST(coalesce(sum(amount), 0) AS BIGINT) AS total_amount, CAST(count(amount) AS BIGINT) AS priced_count
+FROM clean WHERE event_type = 'PURCHASE' GROUP BY 1, 2"""
+
+SESSION_STATS_SQL = f"""WITH {CLEAN_EVENTS_CTE},
+docs AS (SELECT DISTINCT ON (id) * FROM clean WHERE session_id IS NOT NULL)
+SELECT session_id, min(occurred_at) AS first_at, max(occurred_at) AS last_at,
+       CAST(count(*) AS BIGINT) AS event_count,
+       CAST(count(*) FILTER (WHERE event_type = 'PAGE_VIEW') AS BIGINT) AS page_views,
+       bool_or(coalesce(event_type = 'PURCHASE', false)) AS purchased,
+       CAST(coalesce(sum(amount) FILTER (WHERE event_type = 'PURCHASE'), 0) AS BIGINT) AS revenue,
+       CAST(date_diff('second', min(occurred_at), max(occurred_at)) AS BIGINT) AS span_seconds
+FROM docs GROUP BY session_id"""
+
+DEDUPE_EVENTS_SQL = f"""SELECT DISTINCT ON (id) {EVENT_COLS} FROM web_events"""
+
+EVENT_QUALITY_REPORT_SQL = """
+SELECT CAST(occurred_at AS DATE) AS agg_date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE ip IS NULL) AS BIGINT) AS null_ip,
+       CAST(count(*) FILTER (WHERE event_type IS NULL OR event_type NOT IN
+            ('PAGE_VIEW', 'PAGE_LEAVE', 'CLICK', 'PURCHASE', 'LOGIN', 'SIGN_UP')) AS BIGINT) AS unknown_type,
+       CAST(count(*) FILTER (WHERE utm_medium IS NULL) AS BIGINT) AS direct,
+       CAST(count(*) FILTER (WHERE event_type = 'PURCHASE' AND amount IS NULL) AS BIGINT) AS purchase_no_amount,
+       CAST(count(*) FILTER (WHERE amount < 0) AS BIGINT) AS negative_amount,
+       CAST(count(*) FILTER (WHERE event_type = 'PAGE_LEAVE' AND duration_seconds IS NULL) AS BIGINT) AS leave_no_duration,
+       CAST(count(*) - count(DISTINCT id) AS BIGINT) AS repeated_id
+FROM web_events GROUP BY 1"""
+
+RESULT_DRIFT_SQL = f"""WITH {CLEAN_EVENTS_CTE},
+{summary_sql("clean")},
+stored AS (SELECT agg_date, utm_medium, total_count FROM saved_channel_summary WHERE utm_medium IS NOT NULL),
+common AS (SELECT DISTINCT agg_date FROM saved_channel_summary
+           INTERSECT SELECT DISTINCT agg_date FROM summary)
+SELECT coalesce(s.agg_date, f.agg_date) AS agg_date, coalesce(s.utm_medium, f.utm_medium) AS utm_medium,
+       CAST(s.total_count AS BIGINT) AS stored_total, CAST(f.total_count AS BIGINT) AS fresh_total,
+       CAST(coalesce(f.total_count, 0) - coalesce(s.total_count, 0) AS BIGINT) AS diff
+FROM stored s FULL OUTER JOIN summary f ON s.agg_date = f.agg_date AND s.utm_medium = f.utm_medium
+WHERE coalesce(s.agg_date, f.agg_date) IN (SELECT agg_date FROM common)"""
+
+LABEL_CONSENSUS_SQL = """
+SELECT agg_date, ip, CAST(count(*) FILTER (WHERE is_bot) AS BIGINT) AS votes_bot,
+       CAST(count(*) FILTER (WHERE NOT is_bot) AS BIGINT) AS votes_human,
+       CAST(count(*) FILTER (WHERE is_bot IS NULL) AS BIGINT) AS undecided,
+       CASE WHEN count(*) FILTER (WHERE is_bot) > count(*) FILTER (WHERE NOT is_bot) THEN true
+            WHEN count(*) FILTER (WHERE is_bot) < count(*) FILTER (WHERE NOT is_bot) THEN false END AS verdict
+FROM bot_labels GROUP BY 1, 2"""
+
+BOT_RULE_VS_LABELS_SQL = f"""WITH {CLEAN_EVENTS_CTE},
+consensus AS ({LABEL_CONSENSUS_SQL}),
+judged AS (SELECT c.agg_date, c.verdict, b.ip IS NOT NULL AS flagged FROM consensus c
+           LEFT JOIN bots b ON b.agg_date = c.agg_date AND b.ip = c.ip WHERE c.verdict IS NOT NULL)
+SELECT agg_date, CAST(count(*) FILTER (WHERE verdict AND flagged) AS BIGINT) AS tp,
+       CAST(count(*) FILTER (WHERE NOT verdict AND flagged) AS BIGINT) AS fp,
+       CAST(count(*) FILTER (WHERE verdict AND NOT flagged) AS BIGINT) AS fn,
+       CAST(count(*) FILTER (WHERE NOT verdict AND NOT flagged) AS BIGINT) AS tn
+FROM judged GROUP BY 1"""
+
+AGGREGATE_EVENTS_SQL = f"""WITH {CLEAN_EVENTS_CTE},
+{summary_sql("clean")},
+raw AS (SELECT agg_date, count(*) AS raw_count FROM timed GROUP BY 1),
+nb AS (SELECT agg_date, count(*) AS n FROM bots GROUP BY 1),
+cl AS (SELECT agg_date, count(*) AS n FROM clean GROUP BY 1),
+ch AS (SELECT agg_date, count(*) AS n FROM summary GROUP BY 1),
+hr AS (SELECT agg_date, count(DISTINCT hour(occurred_at)) AS n FROM clean GROUP BY 1),
+ck AS (SELECT agg_date, count(*) AS n, sum(c) AS total FROM (
+         SELECT agg_date, utm_medium, target_id, count(*) AS c FROM clean WHERE event_type = 'CLICK'
+         GROUP BY 1, 2, 3) GROUP BY 1)
+SELECT r.agg_date, CAST(r.raw_count AS BIGINT) AS raw_count, CAST(coalesce(nb.n, 0) AS BIGINT) AS bot_ip_count,
+       CAST(coalesce(cl.n, 0) AS BIGINT) AS clean_count, CAST(coalesce(ch.n, 0) AS BIGINT) AS channel_rows,
+       CAST(coalesce(hr.n, 0) AS BIGINT) AS hour_rows, CAST(coalesce(ck.n, 0) AS BIGINT) AS click_rows,
+       CAST(coalesce(ck.total, 0) AS BIGINT) AS click_total
+FROM raw r LEFT JOIN nb USING (agg_date) LEFT JOIN cl USING (agg_date) LEFT JOIN ch USING (agg_date)
+LEFT JOIN hr USING (agg_date) LEFT JOIN ck USING (agg_date)"""
+
+
+def _replaced_hourly(days_sql: str) -> str:
+    """Stored hourly table after replacing the days listed by a query returning column d."""
+    return f"""WITH {CLEAN_EVENTS_CTE},
+days AS ({days_sql})
+SELECT agg_date, hour, total_count FROM saved_hourly_traffic WHERE agg_date NOT IN (SELECT d FROM days)
+UNION ALL
+SELECT agg_date, CAST(hour(occurred_at) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS total_count
+FROM clean WHERE agg_date IN (SELECT d FROM days) GROUP BY 1, 2"""
+
+
+REPLACE_HOURLY_DAYS_SQL = _replaced_hourly(
+    "SELECT d FROM (VALUES (DATE '2026-02-10'), (DATE '2026-02-14')) v(d)")
+
+WEEKLY_REFRESH_TRAFFIC_TABLE_SQL = _replaced_hourly(
+    "SELECT DISTINCT CAST(occurred_at AS DATE) AS d FROM web_events "
+    "WHERE occurred_at >= TIMESTAMP '2026-02-13 00:00:00' AND occurred_at < TIMESTAMP '2026-02-20 00:00:00'")

@@ -35,6 +35,20 @@ CASES = {
     "summary_for_day": (jobs.summary_for_day, Q.SUMMARY_FOR_DAY_SQL),
     "traffic_for_day": (jobs.traffic_for_day, Q.TRAFFIC_FOR_DAY_SQL),
     "clicks_for_day": (jobs.clicks_for_day, Q.CLICKS_FOR_DAY_SQL),
+    "page_dwell_by_uri": (jobs.page_dwell_by_uri, Q.PAGE_DWELL_BY_URI_SQL),
+    "page_flow_transitions": (jobs.page_flow_transitions, Q.PAGE_FLOW_TRANSITIONS_SQL),
+    "purchasing_users_by_channel": (jobs.purchasing_users_by_channel, Q.PURCHASING_USERS_BY_CHANNEL_SQL),
+    "session_funnel": (jobs.session_funnel, Q.SESSION_FUNNEL_SQL),
+    "product_sales": (jobs.product_sales, Q.PRODUCT_SALES_SQL),
+    "session_stats": (jobs.session_stats, Q.SESSION_STATS_SQL),
+    "dedupe_events": (jobs.dedupe_events, Q.DEDUPE_EVENTS_SQL),
+    "event_quality_report": (jobs.event_quality_report, Q.EVENT_QUALITY_REPORT_SQL),
+    "result_drift": (jobs.result_drift, Q.RESULT_DRIFT_SQL),
+    "label_consensus": (jobs.label_consensus, Q.LABEL_CONSENSUS_SQL),
+    "bot_rule_vs_labels": (jobs.bot_rule_vs_labels, Q.BOT_RULE_VS_LABELS_SQL),
+    "aggregate_events": (jobs.aggregate_events, Q.AGGREGATE_EVENTS_SQL),
+    "replace_hourly_days": (jobs.replace_hourly_days, Q.REPLACE_HOURLY_DAYS_SQL),
+    "weekly_refresh_traffic_table": (jobs.weekly_refresh_traffic_table, Q.WEEKLY_REFRESH_TRAFFIC_TABLE_SQL),
 }
 
 # Queries whose row order is part of the result.
