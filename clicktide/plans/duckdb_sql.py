@@ -350,3 +350,37 @@ REPLACE_HOURLY_DAYS_SQL = _replaced_hourly(
 WEEKLY_REFRESH_TRAFFIC_TABLE_SQL = _replaced_hourly(
     "SELECT DISTINCT CAST(occurred_at AS DATE) AS d FROM web_events "
     "WHERE occurred_at >= TIMESTAMP '2026-02-13 00:00:00' AND occurred_at < TIMESTAMP '2026-02-20 00:00:00'")
+
+
+# Stored tables after replacing days, without the write-time stamps (which
+# only the writing run knows). Each takes a query returning the days as d.
+LISTED_DAYS = "SELECT d FROM (VALUES (DATE '2026-01-12'), (DATE '2026-02-14'), (DATE '2026-02-15')) v(d)"
+WINDOW_DAYS = ("SELECT DISTINCT CAST(occurred_at AS DATE) AS d FROM web_events "
+               "WHERE occurred_at >= TIMESTAMP '2026-02-13 00:00:00' AND occurred_at < TIMESTAMP '2026-02-20 00:00:00'")
+ALL_DAYS = "SELECT DISTINCT CAST(occurred_at AS DATE) AS d FROM web_events WHERE occurred_at IS NOT NULL"
+
+
+def replaced_summary_sql(days_sql: str) -> str:
+    return f"""WITH {CLEAN_EVENTS_CTE},
+{summary_sql("clean")},
+days AS ({days_sql})
+SELECT {SUMMARY_COLS} FROM saved_channel_summary WHERE agg_date NOT IN (SELECT d FROM days)
+UNION ALL
+SELECT {SUMMARY_COLS} FROM summary WHERE agg_date IN (SELECT d FROM days)"""
+
+
+def replaced_clicks_sql(days_sql: str) -> str:
+    return f"""WITH {CLEAN_EVENTS_CTE},
+days AS ({days_sql})
+SELECT agg_date, utm_medium, target_id, click_count FROM saved_click_counts
+WHERE agg_date NOT IN (SELECT d FROM days)
+UNION ALL
+SELECT agg_date, utm_medium, target_id, CAST(count(*) AS BIGINT) FROM clean
+WHERE event_type = 'CLICK' AND agg_date IN (SELECT d FROM days) GROUP BY 1, 2, 3"""
+
+
+REPLACE_SUMMARY_DAYS_UNSTAMPED_SQL = replaced_summary_sql(LISTED_DAYS)
+REPLACE_CLICK_DAYS_UNSTAMPED_SQL = replaced_clicks_sql(LISTED_DAYS)
+WEEKLY_REFRESH_UNSTAMPED_SQL = replaced_summary_sql(WINDOW_DAYS)
+WEEKLY_REFRESH_CLICK_TABLE_UNSTAMPED_SQL = replaced_clicks_sql(WINDOW_DAYS)
+BACKFILL_ALL_DAYS_UNSTAMPED_SQL = replaced_summary_sql(ALL_DAYS)
