@@ -19,6 +19,7 @@ from clicktide.config import DEFAULT, PAGE_LEAVE, PURCHASE
 from clicktide.operators import approx as A
 from clicktide.operators import behaviour as BH
 from clicktide.operators import bots as B
+from clicktide.operators import classifier as C
 from clicktide.operators import labels as LB
 from clicktide.operators import quality as Q
 from clicktide.operators import reports as P
@@ -403,3 +404,10 @@ def bot_rule_vs_labels(spark: SparkSession, root: str) -> DataFrame:
     """Per day, agreement of the bot rule with reviewer verdicts."""
     consensus = LB.label_consensus(read_table(spark, root, "bot_labels"))
     return LB.bot_rule_vs_labels(consensus, B.detect_bots(web_events(spark, root)))
+
+
+def bot_ip_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """A learned bot score for every IP-day, trained on reviewer verdicts; the model is kept."""
+    consensus = LB.label_consensus(read_table(spark, root, "bot_labels"))
+    model_path = new_work_dir(spark, "bot-model")
+    return C.train_and_score(web_events(spark, root), consensus, model_path)
