@@ -11,6 +11,7 @@ what they read back.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,10 @@ from clicktide.plans import pipeline as PL
 from clicktide.schema import SUMMARY_COLUMNS
 from clicktide.sources import documents as S
 from clicktide.sources import events as E
-from clicktide.sources.store import ResultStore
-from clicktide.sources.tables import read_table, table_path, web_events
+from clicktide.sources.store import RESULT_COLUMNS, ResultStore
+from clicktide.sources.tables import read_events, read_table, table_path, web_events
+from clicktide.streaming import ingest as SI
+from clicktide.streaming import rollups as SR
 from clicktide.workspace import new_work_dir
 
 
@@ -411,3 +414,50 @@ def bot_ip_classifier(spark: SparkSession, root: str) -> DataFrame:
     consensus = LB.label_consensus(read_table(spark, root, "bot_labels"))
     model_path = new_work_dir(spark, "bot-model")
     return C.train_and_score(web_events(spark, root), consensus, model_path)
+
+
+# --- streaming ------------------------------------------------------------
+
+def _doc_source(root: str) -> str:
+    """The raw document table as a streaming file source (a folder or a one-file glob)."""
+    path = table_path(root, "raw_event_docs")
+    return path.replace("raw_event_docs.parquet", "raw_event_docs*.parquet") if path.endswith(".parquet") else path
+
+
+def stream_ingest_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the documents into a fresh event table until caught up; the appended rows."""
+    work = new_work_dir(spark, "stream-ingest")
+    docs = SI.document_stream(spark, _doc_source(root))
+    events = os.path.join(work, "events")
+    SI.run_until_caught_up(SI.start_ingest(docs, events, os.path.join(work, "quarantine"),
+                                           os.path.join(work, "checkpoints")))
+    return read_events(spark, events)
+
+
+def _stream_rollup(spark: SparkSession, root: str, table: str) -> DataFrame:
+    work = new_work_dir(spark, f"stream-{table}")
+    store = ResultStore(spark, os.path.join(work, "store"))
+    docs = SI.document_stream(spark, _doc_source(root))
+    q = SR.start_rollup(docs, table, os.path.join(work, "partials"), store, os.path.join(work, "checkpoint"))
+    SI.run_until_caught_up([q])
+    return store.read(table).select(*RESULT_COLUMNS[table])
+
+
+def stream_channel_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The daily channel summary kept current by a document stream."""
+    return _stream_rollup(spark, root, "channel_summary")
+
+
+def stream_bot_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Bot IPs per day flagged by a document stream."""
+    return _stream_rollup(spark, root, "bots")
+
+
+def stream_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Clean hourly traffic from a document stream, accepting documents up to a week late."""
+    return _stream_rollup(spark, root, "hourly_traffic")
+
+
+def stream_click_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Daily click counts kept current by a document stream."""
+    return _stream_rollup(spark, root, "click_counts")

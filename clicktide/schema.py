@@ -72,7 +72,15 @@ STORED_SUMMARY_SCHEMA = T.StructType(SUMMARY_SCHEMA.fields + [CREATED_AT, UPDATE
 STORED_HOURLY_SCHEMA = HOURLY_SCHEMA
 STORED_CLICK_SCHEMA = T.StructType(CLICK_SCHEMA.fields + [CREATED_AT])
 
+BOT_SCHEMA = T.StructType([
+    T.StructField("agg_date", T.DateType()),
+    T.StructField("ip", T.StringType()),
+    T.StructField("page_view_count", T.LongType()),
+    T.StructField("purchase_count", T.LongType()),
+])
+
 STORED_SCHEMAS = {
+    "bots": BOT_SCHEMA,
     "channel_summary": STORED_SUMMARY_SCHEMA,
     "hourly_traffic": STORED_HOURLY_SCHEMA,
     "click_counts": STORED_CLICK_SCHEMA,

@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 
 from clicktide.workspace import materialize
 from clicktide.schema import (
-    CLICK_COLUMNS, HOURLY_COLUMNS, STORED_SCHEMAS, SUMMARY_COLUMNS,
+    BOT_COLUMNS, CLICK_COLUMNS, HOURLY_COLUMNS, STORED_SCHEMAS, SUMMARY_COLUMNS,
 )
 
 TABLES = ("hourly_traffic", "click_counts", "channel_summary")
 # Result columns and the audit stamps each stored table carries.
 RESULT_COLUMNS = {"channel_summary": SUMMARY_COLUMNS, "hourly_traffic": HOURLY_COLUMNS,
-                  "click_counts": CLICK_COLUMNS}
+                  "click_counts": CLICK_COLUMNS, "bots": BOT_COLUMNS}
 STAMPS = {"channel_summary": ["created_at", "updated_at"], "hourly_traffic": [],
-          "click_counts": ["created_at"]}
+          "click_counts": ["created_at"], "bots": []}
 
 
 def stamp_audit(df: DataFrame, table: str, at: _dt.datetime | None = None) -> DataFrame:
