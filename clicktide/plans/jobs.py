@@ -29,6 +29,7 @@ from clicktide.plans import pipeline as PL
 from clicktide.schema import SUMMARY_COLUMNS
 from clicktide.sources import documents as S
 from clicktide.sources import events as E
+from clicktide.sources.jdbc import JdbcResults
 from clicktide.sources.store import RESULT_COLUMNS, ResultStore
 from clicktide.sources.tables import read_events, read_table, table_path, web_events
 from clicktide.streaming import ingest as SI
@@ -461,3 +462,23 @@ def stream_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
 def stream_click_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily click counts kept current by a document stream."""
     return _stream_rollup(spark, root, "click_counts")
+
+
+# --- relational export ----------------------------------------------------
+
+def export_results_jdbc(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly refresh written to an in-process database; its channel summary read back.
+
+    The database is an in-memory Derby instance inside the Spark driver, so it
+    is visible only to this process (local mode); point ``JdbcResults`` at a
+    database server to run the same export on a cluster.
+    """
+    url = f"jdbc:derby:memory:{os.path.basename(new_work_dir(spark, 'results'))};create=true"
+    db = JdbcResults(spark, url, driver="org.apache.derby.jdbc.EmbeddedDriver")
+    db.create_tables()
+    for table, saved in SAVED_TABLES.items():
+        db.append(table, _saved(spark, root, saved).drop("id"))
+    start = WEEKLY_AS_OF - _dt.timedelta(days=DEFAULT.refresh_days)
+    results = PL.aggregate_events(E.scan_events(web_events(spark, root), start, WEEKLY_AS_OF), DEFAULT)
+    db.replace_days(results.tables(), PL.days_with_events(results))
+    return db.read("channel_summary")

@@ -14,6 +14,7 @@ CASES = {
     "weekly_refresh": (jobs.weekly_refresh, Q.WEEKLY_REFRESH_UNSTAMPED_SQL),
     "weekly_refresh_click_table": (jobs.weekly_refresh_click_table, Q.WEEKLY_REFRESH_CLICK_TABLE_UNSTAMPED_SQL),
     "backfill_all_days": (jobs.backfill_all_days, Q.BACKFILL_ALL_DAYS_UNSTAMPED_SQL),
+    "export_results_jdbc": (jobs.export_results_jdbc, Q.WEEKLY_REFRESH_UNSTAMPED_SQL),
 }
 
 
@@ -26,3 +27,25 @@ def test_stored_job_matches_duckdb(spark, data_dir, folder, name):
     stamps = [c for c in ("created_at", "updated_at") if c in got.columns]
     assert got.where(" OR ".join(f"{c} IS NULL" for c in stamps)).count() == 0
     assert_same(got.drop(*stamps), duck(root).execute(sql).fetchall(), f"{name}@{folder}")
+
+
+def test_database_rerun_leaves_no_duplicates(spark):
+    import datetime as dt
+    import uuid
+
+    from clicktide.config import Config
+    from clicktide.plans import pipeline as PL
+    from clicktide.sources.jdbc import JdbcResults
+    from tests.fixtures import GOLDEN, events_frame
+
+    db = JdbcResults(spark, f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true",
+                     driver="org.apache.derby.jdbc.EmbeddedDriver")
+    db.create_tables()
+    res = PL.aggregate_events(events_frame(spark, GOLDEN), Config(min_page_views=2, min_purchases=1))
+    days = PL.days_with_events(res)
+    db.replace_days(res.tables(), days, at=dt.datetime(2024, 4, 1))
+    first = {t: sorted(map(tuple, db.read(t).collect()), key=str) for t in ("channel_summary", "click_counts")}
+    db.replace_days(res.tables(), days, at=dt.datetime(2024, 4, 1))
+    again = {t: sorted(map(tuple, db.read(t).collect()), key=str) for t in ("channel_summary", "click_counts")}
+    assert first == again and len(first["channel_summary"]) == 5
+    assert db.read("channel_summary").schema["created_at"].dataType.typeName() == "timestamp_ntz"
