@@ -23,17 +23,19 @@ def page_dwell_by_uri(clean: DataFrame, bounce_seconds: int = DEFAULT.bounce_sec
 def page_flow_transitions(clean: DataFrame) -> DataFrame:
     """Per (agg_date, from_uri, to_uri): page-view successions within sessions.
 
-    Views are de-duplicated by id and ordered by (occurred_at, id) within a
-    session; each view with a successor yields one move, dated by the first
-    view's day.
+    Views are ordered by (occurred_at, id) within a session; copies of one
+    document (same id) are adjacent in that order and collapse to one. Each
+    view with a successor yields one move, dated by the first view's day. One
+    shuffle by session_id serves both the de-duplication and the succession.
     """
     views = (clean.where(is_type(PAGE_VIEW) & F.col("session_id").isNotNull())
-             .select("id", "session_id", "uri", "occurred_at", "agg_date")
-             .dropDuplicates(["id"]))
+             .select("id", "session_id", "uri", "occurred_at", "agg_date"))
     w = Window.partitionBy("session_id").orderBy("occurred_at", "id")
-    moves = (views.select("agg_date", F.col("uri").alias("from_uri"),
-                          F.lead("uri").over(w).alias("to_uri"),
-                          F.lead("id").over(w).alias("_next"))
+    firsts = (views.withColumn("_prev", F.lag("id").over(w))
+              .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("id"))))
+    moves = (firsts.select("agg_date", F.col("uri").alias("from_uri"),
+                           F.lead("uri").over(w).alias("to_uri"),
+                           F.lead("id").over(w).alias("_next"))
              .where(F.col("_next").isNotNull()))
     return (moves.groupBy("agg_date", "from_uri", "to_uri")
             .agg(F.count(F.lit(1)).cast("bigint").alias("move_count")))
@@ -79,17 +81,19 @@ def session_stats(clean: DataFrame) -> DataFrame:
     (session_id, id) before the per-session aggregate, so a hot session is
     combined map-side rather than gathered into one task.
     """
+    # Fixed-width measures only, so both steps stay hash aggregates.
     per_doc = (clean.where(F.col("session_id").isNotNull())
                .groupBy("session_id", "id")
-               .agg(F.first("occurred_at").alias("occurred_at"),
-                    F.first("event_type").alias("event_type"),
-                    F.first("amount").alias("amount")))
+               .agg(F.max("occurred_at").alias("occurred_at"),
+                    F.max(is_type(PAGE_VIEW).cast("int")).alias("view"),
+                    F.max(is_type(PURCHASE).cast("int")).alias("purchase"),
+                    F.max(F.when(is_type(PURCHASE), F.col("amount"))).alias("amount")))
     sessions = per_doc.groupBy("session_id").agg(
         F.min("occurred_at").alias("first_at"), F.max("occurred_at").alias("last_at"),
         F.count(F.lit(1)).cast("bigint").alias("event_count"),
-        F.count_if(is_type(PAGE_VIEW)).cast("bigint").alias("page_views"),
-        F.max(is_type(PURCHASE)).alias("purchased"),
-        F.coalesce(F.sum(F.when(is_type(PURCHASE), F.col("amount"))), F.lit(0)).cast("bigint").alias("revenue"))
+        F.sum("view").cast("bigint").alias("page_views"),
+        (F.max("purchase") == F.lit(1)).alias("purchased"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("revenue"))
     return sessions.select(
         "session_id", "first_at", "last_at", "event_count", "page_views", "purchased", "revenue",
         F.timestamp_diff("SECOND", F.col("first_at"), F.col("last_at")).cast("bigint").alias("span_seconds"))

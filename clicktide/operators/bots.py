@@ -219,9 +219,9 @@ def bot_threshold_sweep(ev: DataFrame, page_view_grid=(250, 500, 1000, 2000),
     """Bot IP-days and their rows under every pair of thresholds on a grid.
 
     Each (day, ip) is reduced to the highest grid level it reaches on both
-    counts; a tiny (level, level) histogram then answers every pair as a sum
-    over the levels at or above it. The events are grouped once; nothing is
-    crossed with the events or with the per-IP table.
+    counts; a tiny (level, level) histogram is then spread to every grid pair
+    at or below its levels and summed. The events are grouped once, and no
+    join touches the events or the per-IP table.
     """
     pv_grid, pc_grid = sorted(int(x) for x in page_view_grid), sorted(int(x) for x in purchase_grid)
     per_ip = ip_day_activity(ev).where(F.col("ip").isNotNull())
@@ -231,15 +231,16 @@ def bot_threshold_sweep(ev: DataFrame, page_view_grid=(250, 500, 1000, 2000),
             .where((F.col("pv_level") > 0) & (F.col("pc_level") > 0))
             .groupBy("pv_level", "pc_level")
             .agg(F.count(F.lit(1)).alias("ip_days"), F.sum("rows").alias("rows")))
-    spark = ev.sparkSession
-    grid = spark.createDataFrame(
-        [(p, q, i + 1, j + 1) for i, p in enumerate(pv_grid) for j, q in enumerate(pc_grid)],
-        "min_page_views int, min_purchases int, pv_need int, pc_need int")
-    # hist has at most len(pv_grid) * len(pc_grid) rows, so both sides are tiny.
-    hits = F.broadcast(hist)
-    joined = grid.join(hits, (F.col("pv_level") >= F.col("pv_need")) & (F.col("pc_level") >= F.col("pc_need")),
-                       "left")
-    return (joined.groupBy("min_page_views", "min_purchases")
-            .agg(F.coalesce(F.sum("ip_days"), F.lit(0)).cast("bigint").alias("bot_ip_days"),
-                 F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("bot_rows"))
-            .select("min_page_views", "min_purchases", "bot_ip_days", "bot_rows"))
+    # A cell at levels (a, b) counts for every pair (i <= a, j <= b).
+    spread = (hist.withColumn("pv_need", F.explode(F.sequence(F.lit(1), F.col("pv_level"))))
+              .withColumn("pc_need", F.explode(F.sequence(F.lit(1), F.col("pc_level"))))
+              .groupBy("pv_need", "pc_need")
+              .agg(F.sum("ip_days").alias("bot_ip_days"), F.sum("rows").alias("bot_rows")))
+    pairs = F.array(*[F.struct(F.lit(i + 1).alias("pv_need"), F.lit(j + 1).alias("pc_need"),
+                               F.lit(p).alias("min_page_views"), F.lit(q).alias("min_purchases"))
+                      for i, p in enumerate(pv_grid) for j, q in enumerate(pc_grid)])
+    grid = ev.sparkSession.range(1).select(F.explode(pairs).alias("g")).select("g.*")
+    return (grid.join(F.broadcast(spread), ["pv_need", "pc_need"], "left")
+            .select(F.col("min_page_views").cast("int"), F.col("min_purchases").cast("int"),
+                    F.coalesce("bot_ip_days", F.lit(0)).cast("bigint").alias("bot_ip_days"),
+                    F.coalesce("bot_rows", F.lit(0)).cast("bigint").alias("bot_rows")))
