@@ -19,7 +19,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.workspace import materialize
 from clicktide.schema import (
     BOT_COLUMNS, CLICK_COLUMNS, HOURLY_COLUMNS, STORED_SCHEMAS, SUMMARY_COLUMNS,
 )
@@ -35,8 +34,8 @@ STAMPS = {"channel_summary": ["created_at", "updated_at"], "hourly_traffic": [],
 def stamp_audit(df: DataFrame, table: str, at: _dt.datetime | None = None) -> DataFrame:
     """Add the write-time stamps a stored table carries (created_at, updated_at).
 
-    ``at`` fixes the stamp for repeatable runs; by default it is the query's
-    local wall-clock time.
+    ``at`` fixes the stamp (the write time of the run); by default it is the
+    query's local wall-clock time.
     """
     now: Column = F.localtimestamp() if at is None else F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
     out = df.select(*RESULT_COLUMNS[table])
@@ -66,6 +65,24 @@ class ResultStore:
                 raise
             return self._empty(table)
 
+    def stored_days(self, table: str) -> set[_dt.date]:
+        """Days that have a folder in a stored table (a listing, no data read)."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            return set()
+        days = set()
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("agg_date="):
+                try:
+                    days.add(_dt.date.fromisoformat(name.split("=", 1)[1]))
+                except ValueError:
+                    continue
+        return days
+
     def _write_days(self, table: str, rows: DataFrame) -> None:
         # Results are small per day: cluster them by day so each day folder gets
         # one file instead of one per upstream task.
@@ -99,12 +116,14 @@ class ResultStore:
         days = sorted(set(days))
         if not days:
             return
+        # One literal write time, so recomputing the rows gives the same stamps.
+        at = at or _dt.datetime.now().replace(microsecond=0)
         new = stamp_audit(rows.where(F.col("agg_date").isin(*days)), table, at)
-        staged = materialize(new)
-        written = {r["agg_date"] for r in staged.select("agg_date").distinct().collect()}
+        written = {r["agg_date"] for r in new.select("agg_date").distinct().collect()}
         if written:
-            self._write_days(table, staged)
-        empty = [d for d in days if d not in written]
+            self._write_days(table, new)
+        stored = self.stored_days(table)
+        empty = [d for d in days if d not in written and d in stored]
         if empty:
             # Each emptied day is one tiny overwrite job; submit them concurrently.
             with ThreadPoolExecutor(max_workers=min(8, len(empty))) as pool:
