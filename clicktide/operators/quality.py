@@ -11,13 +11,15 @@ from clicktide.schema import EVENT_COLUMNS
 
 
 def dedupe_events(ev: DataFrame) -> DataFrame:
-    """One row per document id (documents read twice are identical).
+    """One row per document id.
 
-    Events indexed twice under different ids are different documents and stay.
-    The id is a uniform hash key, so the shuffle is even; map-side partial
-    aggregation drops copies that share a task before it.
+    A document read twice appears as identical rows, so dropping whole-row
+    copies leaves one row per id; events indexed twice under different ids are
+    different documents and stay. Grouping on the whole row keeps this a hash
+    aggregate (with map-side removal of copies that share a task) instead of
+    the sort that picking first values per id would need.
     """
-    return ev.select(*EVENT_COLUMNS).dropDuplicates(["id"])
+    return ev.select(*EVENT_COLUMNS).distinct()
 
 
 def event_quality_report(ev: DataFrame) -> DataFrame:
