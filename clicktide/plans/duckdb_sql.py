@@ -16,11 +16,15 @@ DIRECT = "'직접유입'"
 EVENT_COLS = ("id, user_id, session_id, ip, event_type, uri, target_id, amount, "
               "utm_medium, duration_seconds, occurred_at")
 
-# Timed events with their day, the bot table in join form, and clean events.
-CLEAN_EVENTS_CTE = f"""
+def clean_events_cte(source: str = "web_events") -> str:
+    """Timed events of a relation with their day, the bot table in join form, and clean events."""
+    return CLEAN_EVENTS_CTE_TEMPLATE.replace("__SOURCE__", source)
+
+
+CLEAN_EVENTS_CTE_TEMPLATE = f"""
 timed AS (
   SELECT {EVENT_COLS}, CAST(occurred_at AS DATE) AS agg_date
-  FROM web_events WHERE occurred_at IS NOT NULL
+  FROM __SOURCE__ WHERE occurred_at IS NOT NULL
 ),
 heavy_viewers AS (
   SELECT agg_date, ip, count(*) AS page_view_count FROM timed
@@ -44,6 +48,8 @@ clean AS (
     AND NOT (t.ip IS NULL AND EXISTS (SELECT 1 FROM bots b WHERE b.agg_date = t.agg_date))
 )"""
 
+CLEAN_EVENTS_CTE = clean_events_cte("web_events")
+
 DETECT_BOTS_SQL = f"""WITH {CLEAN_EVENTS_CTE}
 SELECT agg_date, ip, CAST(page_view_count AS BIGINT) AS page_view_count,
        CAST(purchase_count AS BIGINT) AS purchase_count FROM bots"""
@@ -384,3 +390,96 @@ REPLACE_CLICK_DAYS_UNSTAMPED_SQL = replaced_clicks_sql(LISTED_DAYS)
 WEEKLY_REFRESH_UNSTAMPED_SQL = replaced_summary_sql(WINDOW_DAYS)
 WEEKLY_REFRESH_CLICK_TABLE_UNSTAMPED_SQL = replaced_clicks_sql(WINDOW_DAYS)
 BACKFILL_ALL_DAYS_UNSTAMPED_SQL = replaced_summary_sql(ALL_DAYS)
+
+
+# Strict decoding of raw_event_docs: reason NULL for an accepted document.
+_ISO = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+_STRING_FIELDS = ["id", "userId", "sessionId", "ip", "eventType", "uri", "targetId", "utmMedium"]
+_INT_FIELDS = ["amount", "durationSeconds"]
+
+
+def _given(field: str) -> str:
+    return f"coalesce(json_type(doc, '$.{field}') <> 'NULL', false)"
+
+
+_TIME_TEXT = "json_extract_string(doc, '$.occurredAt')"
+_WALL = (f"TRY_CAST(regexp_extract({_TIME_TEXT}, '{_ISO}', 1) || "
+         f"coalesce(nullif(substr(regexp_extract({_TIME_TEXT}, '{_ISO}', 2), 1, 3), ''), ':00') || "
+         f"substr(regexp_extract({_TIME_TEXT}, '{_ISO}', 3), 1, 7) AS TIMESTAMP)")
+_TIME_OK = f"(json_type(doc, '$.occurredAt') = 'VARCHAR' AND regexp_matches({_TIME_TEXT}, '{_ISO}') AND {_WALL} IS NOT NULL)"
+_TYPE_BAD = " OR ".join(
+    [f"({_given(f)} AND json_type(doc, '$.{f}') <> 'VARCHAR')" for f in _STRING_FIELDS]
+    + [f"({_given(f)} AND NOT (json_type(doc, '$.{f}') IN ('BIGINT', 'UBIGINT') "
+       f"AND TRY_CAST(json_extract(doc, '$.{f}') AS BIGINT) IS NOT NULL))" for f in _INT_FIELDS])
+
+DECODED_DOCS_CTE = f"""
+parsed AS (
+  SELECT doc_seq, batch_id, ingested_at, body, doc,
+         coalesce(json_type(doc) = 'OBJECT', false) AS is_object
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM raw_event_docs)),
+decoded AS (
+  SELECT doc_seq, batch_id, ingested_at, body,
+         CASE WHEN NOT is_object THEN 'not_json'
+              WHEN {_given("occurredAt")} AND NOT {_TIME_OK} THEN 'bad_time'
+              WHEN {_TYPE_BAD} THEN 'bad_type' END AS reason,
+         CASE WHEN is_object THEN json_extract_string(doc, '$.id') END AS id,
+         CASE WHEN is_object THEN json_extract_string(doc, '$.userId') END AS user_id,
+         CASE WHEN is_object THEN json_extract_string(doc, '$.sessionId') END AS session_id,
+         CASE WHEN is_object THEN json_extract_string(doc, '$.ip') END AS ip,
+         CASE WHEN is_object THEN json_extract_string(doc, '$.eventType') END AS event_type,
+         CASE WHEN is_object THEN json_extract_string(doc, '$.uri') END AS uri,
+         CASE WHEN is_object THEN json_extract_string(doc, '$.targetId') END AS target_id,
+         CASE WHEN is_object THEN TRY_CAST(json_extract(doc, '$.amount') AS BIGINT) END AS amount,
+         CASE WHEN is_object THEN json_extract_string(doc, '$.utmMedium') END AS utm_medium,
+         CASE WHEN is_object THEN TRY_CAST(json_extract(doc, '$.durationSeconds') AS BIGINT) END
+           AS duration_seconds,
+         CASE WHEN is_object AND {_TIME_OK} THEN {_WALL} END AS occurred_at
+  FROM parsed),
+accepted AS (SELECT * FROM decoded WHERE reason IS NULL),
+ingested AS (
+  SELECT id, user_id, session_id, ip, event_type, uri, target_id, amount, utm_medium, duration_seconds,
+         date_trunc('second', occurred_at) AS occurred_at, ingested_at
+  FROM accepted)"""
+
+DECODE_EVENT_DOCS_SQL = f"""WITH {DECODED_DOCS_CTE}
+SELECT doc_seq, id, user_id, session_id, ip, event_type, uri, target_id, amount, utm_medium, duration_seconds,
+       occurred_at, CAST(occurred_at AS DATE) AS agg_date
+FROM accepted"""
+
+QUARANTINE_BAD_DOCS_SQL = f"""WITH {DECODED_DOCS_CTE}
+SELECT doc_seq, batch_id, ingested_at, body, reason FROM decoded WHERE reason IS NOT NULL"""
+
+LATE_ARRIVAL_STATS_SQL = f"""WITH {DECODED_DOCS_CTE}
+SELECT CAST(occurred_at AS DATE) AS agg_date, CAST(count(*) AS BIGINT) AS docs,
+       CAST(count(*) FILTER (WHERE CAST(ingested_at AS DATE) > CAST(occurred_at AS DATE)) AS BIGINT) AS late_docs,
+       CAST(max(date_diff('second', date_trunc('second', occurred_at), ingested_at)) AS BIGINT) AS max_delay_seconds,
+       CAST(count(*) FILTER (WHERE ingested_at > CAST(CAST(occurred_at AS DATE) AS TIMESTAMP) + INTERVAL 7 DAY)
+            AS BIGINT) AS beyond_week
+FROM accepted WHERE occurred_at IS NOT NULL GROUP BY 1"""
+
+STREAM_CHANNEL_SUMMARY_SQL = f"""WITH {DECODED_DOCS_CTE}, {clean_events_cte("ingested")},
+{summary_sql("clean")}
+SELECT * FROM summary"""
+
+STREAM_BOT_DETECTION_SQL = f"""WITH {DECODED_DOCS_CTE}, {clean_events_cte("ingested")}
+SELECT agg_date, ip, CAST(page_view_count AS BIGINT) AS page_view_count,
+       CAST(purchase_count AS BIGINT) AS purchase_count FROM bots"""
+
+STREAM_CLICK_COUNTS_SQL = f"""WITH {DECODED_DOCS_CTE}, {clean_events_cte("ingested")}
+SELECT agg_date, utm_medium, target_id, CAST(count(*) AS BIGINT) AS click_count
+FROM clean WHERE event_type = 'CLICK' GROUP BY 1, 2, 3"""
+
+STREAM_HOURLY_TRAFFIC_SQL = f"""WITH {DECODED_DOCS_CTE},
+within_week AS (SELECT * FROM ingested
+                WHERE CAST(ingested_at AS DATE) <= CAST(occurred_at AS DATE) + INTERVAL 7 DAY),
+{clean_events_cte("within_week")}
+SELECT agg_date, CAST(hour(occurred_at) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS total_count
+FROM clean GROUP BY 1, 2"""
+
+INCREMENTAL_REFRESH_LATE_DOCS_SQL = f"""WITH {DECODED_DOCS_CTE},
+combined AS (SELECT {EVENT_COLS} FROM web_events
+             UNION ALL SELECT {EVENT_COLS} FROM ingested),
+{clean_events_cte("combined")},
+{summary_sql("clean")},
+touched AS (SELECT DISTINCT CAST(occurred_at AS DATE) AS d FROM ingested WHERE occurred_at IS NOT NULL)
+SELECT * FROM summary WHERE agg_date IN (SELECT d FROM touched)"""

@@ -49,6 +49,14 @@ CASES = {
     "aggregate_events": (jobs.aggregate_events, Q.AGGREGATE_EVENTS_SQL),
     "replace_hourly_days": (jobs.replace_hourly_days, Q.REPLACE_HOURLY_DAYS_SQL),
     "weekly_refresh_traffic_table": (jobs.weekly_refresh_traffic_table, Q.WEEKLY_REFRESH_TRAFFIC_TABLE_SQL),
+    "decode_event_docs": (jobs.decode_event_docs, Q.DECODE_EVENT_DOCS_SQL),
+    "quarantine_bad_docs": (jobs.quarantine_bad_docs, Q.QUARANTINE_BAD_DOCS_SQL),
+    "late_arrival_stats": (jobs.late_arrival_stats, Q.LATE_ARRIVAL_STATS_SQL),
+    "incremental_refresh_late_docs": (jobs.incremental_refresh_late_docs, Q.INCREMENTAL_REFRESH_LATE_DOCS_SQL),
+    "stream_channel_summary": (jobs.stream_channel_summary, Q.STREAM_CHANNEL_SUMMARY_SQL),
+    "stream_bot_detection": (jobs.stream_bot_detection, Q.STREAM_BOT_DETECTION_SQL),
+    "stream_click_counts": (jobs.stream_click_counts, Q.STREAM_CLICK_COUNTS_SQL),
+    "stream_hourly_traffic": (jobs.stream_hourly_traffic, Q.STREAM_HOURLY_TRAFFIC_SQL),
 }
 
 # Queries whose row order is part of the result.
