@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.config import CLICK, DEFAULT, PAGE_LEAVE, PAGE_VIEW, PURCHASE
-from clicktide.functions import is_type
+from clicktide.functions import conversion_rate, event_hour, is_type
 
 
 def page_dwell_by_uri(clean: DataFrame, bounce_seconds: int = DEFAULT.bounce_seconds) -> DataFrame:
@@ -97,3 +97,16 @@ def session_stats(clean: DataFrame) -> DataFrame:
     return sessions.select(
         "session_id", "first_at", "last_at", "event_count", "page_views", "purchased", "revenue",
         F.timestamp_diff("SECOND", F.col("first_at"), F.col("last_at")).cast("bigint").alias("span_seconds"))
+
+
+def hourly_conversion(clean: DataFrame) -> DataFrame:
+    """Per (agg_date, hour): clean events, purchases and their conversion rate.
+
+    The rate follows the channel summary's rule (divide in doubles, times 100,
+    round half up to 2 places), so hours where buying drops stand out.
+    """
+    return (clean.groupBy("agg_date", event_hour("occurred_at").alias("hour"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("total_count"),
+                 F.count_if(is_type(PURCHASE)).cast("bigint").alias("purchase_count"))
+            .select("agg_date", F.col("hour").cast("int").alias("hour"), "total_count", "purchase_count",
+                    conversion_rate("purchase_count", "total_count").alias("conversion_rate")))

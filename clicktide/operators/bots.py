@@ -244,3 +244,17 @@ def bot_threshold_sweep(ev: DataFrame, page_view_grid=(250, 500, 1000, 2000),
             .select(F.col("min_page_views").cast("int"), F.col("min_purchases").cast("int"),
                     F.coalesce("bot_ip_days", F.lit(0)).cast("bigint").alias("bot_ip_days"),
                     F.coalesce("bot_rows", F.lit(0)).cast("bigint").alias("bot_rows")))
+
+
+def bot_ip_history(ev: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """Per address ever flagged: how many days, first and last day, rows removed, counts.
+
+    Read from the per-day bot statistics, whose size is (days + bots).
+    """
+    bots = bot_day_stats(ev, config).where(F.col("bot_ip").isNotNull())
+    return (bots.groupBy(F.col("bot_ip").alias("ip"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("flagged_days"),
+                 F.min("agg_date").alias("first_day"), F.max("agg_date").alias("last_day"),
+                 F.sum("rows").cast("bigint").alias("removed_rows"),
+                 F.sum("page_view_count").cast("bigint").alias("page_views"),
+                 F.sum("purchase_count").cast("bigint").alias("purchases")))

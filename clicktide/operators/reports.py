@@ -160,3 +160,26 @@ def dashboard(summary: DataFrame, hourly: DataFrame, clicks: DataFrame,
                     F.coalesce("aggregation", empty_summary).alias("aggregation"),
                     F.coalesce("traffic", empty_traffic).alias("traffic"),
                     F.coalesce("clicks", empty_clicks).alias("clicks")))
+
+
+def channel_week_over_week(summary: DataFrame) -> DataFrame:
+    """Per week (starting Monday) and channel: traffic, purchases and revenue against the week before.
+
+    NULL stored channels are left out. The previous week is matched by date
+    arithmetic, so a channel absent in the week before gets NULL previous values.
+    """
+    weekly = (summary.where(F.col("utm_medium").isNotNull())
+              .groupBy(F.date_trunc("week", "agg_date").cast("date").alias("week_start"), "utm_medium")
+              .agg(F.sum("total_count").cast("bigint").alias("total_count"),
+                   F.sum("purchase_count").cast("bigint").alias("purchase_count"),
+                   F.sum("total_amount").cast("bigint").alias("total_amount")))
+    prev = weekly.select(F.date_add("week_start", 7).alias("week_start"), "utm_medium",
+                         F.col("total_count").alias("prev_total_count"),
+                         F.col("purchase_count").alias("prev_purchase_count"),
+                         F.col("total_amount").alias("prev_total_amount"))
+    out = weekly.join(prev, ["week_start", "utm_medium"], "left")
+    change = F.try_divide((F.col("total_count") - F.col("prev_total_count")).cast("double"),
+                          F.col("prev_total_count").cast("double"))
+    return out.select("week_start", "utm_medium", "total_count", "purchase_count", "total_amount",
+                      "prev_total_count", "prev_purchase_count", "prev_total_amount",
+                      change.alias("traffic_change"))

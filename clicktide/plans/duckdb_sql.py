@@ -483,3 +483,29 @@ combined AS (SELECT {EVENT_COLS} FROM web_events
 {summary_sql("clean")},
 touched AS (SELECT DISTINCT CAST(occurred_at AS DATE) AS d FROM ingested WHERE occurred_at IS NOT NULL)
 SELECT * FROM summary WHERE agg_date IN (SELECT d FROM touched)"""
+
+HOURLY_CONVERSION_SQL = f"""WITH {CLEAN_EVENTS_CTE}
+SELECT agg_date, CAST(hour(occurred_at) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS total_count,
+       CAST(count(*) FILTER (WHERE event_type = 'PURCHASE') AS BIGINT) AS purchase_count,
+       CAST(CAST(round(CAST(count(*) FILTER (WHERE event_type = 'PURCHASE') AS DOUBLE)
+                       / CAST(count(*) AS DOUBLE) * 100, 2) AS VARCHAR) AS DECIMAL(5,2)) AS conversion_rate
+FROM clean GROUP BY 1, 2"""
+
+BOT_IP_HISTORY_SQL = f"""WITH {CLEAN_EVENTS_CTE},
+removed AS (SELECT t.agg_date, t.ip, count(*) AS n FROM timed t
+            JOIN bots b ON b.agg_date = t.agg_date AND b.ip = t.ip GROUP BY 1, 2)
+SELECT b.ip, CAST(count(*) AS BIGINT) AS flagged_days, min(b.agg_date) AS first_day, max(b.agg_date) AS last_day,
+       CAST(sum(r.n) AS BIGINT) AS removed_rows, CAST(sum(b.page_view_count) AS BIGINT) AS page_views,
+       CAST(sum(b.purchase_count) AS BIGINT) AS purchases
+FROM bots b JOIN removed r ON r.agg_date = b.agg_date AND r.ip = b.ip GROUP BY b.ip"""
+
+CHANNEL_WEEK_OVER_WEEK_SQL = """WITH
+weekly AS (SELECT CAST(date_trunc('week', agg_date) AS DATE) AS week_start, utm_medium,
+                  CAST(sum(total_count) AS BIGINT) AS total_count, CAST(sum(purchase_count) AS BIGINT) AS purchase_count,
+                  CAST(sum(total_amount) AS BIGINT) AS total_amount
+           FROM saved_channel_summary WHERE utm_medium IS NOT NULL GROUP BY 1, 2)
+SELECT w.week_start, w.utm_medium, w.total_count, w.purchase_count, w.total_amount,
+       p.total_count AS prev_total_count, p.purchase_count AS prev_purchase_count,
+       p.total_amount AS prev_total_amount,
+       CAST(w.total_count - p.total_count AS DOUBLE) / CAST(p.total_count AS DOUBLE) AS traffic_change
+FROM weekly w LEFT JOIN weekly p ON p.utm_medium = w.utm_medium AND p.week_start = w.week_start - INTERVAL 7 DAY"""

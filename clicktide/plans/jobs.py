@@ -482,3 +482,20 @@ def export_results_jdbc(spark: SparkSession, root: str) -> DataFrame:
     results = PL.aggregate_events(E.scan_events(web_events(spark, root), start, WEEKLY_AS_OF), DEFAULT)
     db.replace_days(results.tables(), PL.days_with_events(results))
     return db.read("channel_summary")
+
+
+# --- further analyses -----------------------------------------------------
+
+def hourly_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Clean events, purchases and conversion per day and hour."""
+    return BH.hourly_conversion(_clean(spark, root))
+
+
+def bot_ip_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per address ever flagged as a bot: its flagged days and removed rows."""
+    return B.bot_ip_history(web_events(spark, root))
+
+
+def channel_week_over_week(spark: SparkSession, root: str) -> DataFrame:
+    """Stored weekly channel totals against the week before."""
+    return P.channel_week_over_week(_saved_summary(spark, root))

@@ -57,13 +57,16 @@ CASES = {
     "stream_bot_detection": (jobs.stream_bot_detection, Q.STREAM_BOT_DETECTION_SQL),
     "stream_click_counts": (jobs.stream_click_counts, Q.STREAM_CLICK_COUNTS_SQL),
     "stream_hourly_traffic": (jobs.stream_hourly_traffic, Q.STREAM_HOURLY_TRAFFIC_SQL),
+    "hourly_conversion": (jobs.hourly_conversion, Q.HOURLY_CONVERSION_SQL),
+    "bot_ip_history": (jobs.bot_ip_history, Q.BOT_IP_HISTORY_SQL),
+    "channel_week_over_week": (jobs.channel_week_over_week, Q.CHANNEL_WEEK_OVER_WEEK_SQL),
 }
 
 # Queries whose row order is part of the result.
 ORDERED = {"available_dates", "clicks_for_day"}
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_duckdb(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
