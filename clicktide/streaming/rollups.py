@@ -33,7 +33,7 @@ from clicktide.operators import bots as B
 from clicktide.operators import rollups as R
 from clicktide.sources import documents as S
 from clicktide.sources.store import ResultStore
-from clicktide.workspace import materialize
+from clicktide.workspace import fits_broadcast, materialize
 
 
 @dataclass(frozen=True)
@@ -98,8 +98,16 @@ def bots_from_partials(partials: DataFrame, config: Config = DEFAULT) -> DataFra
 
 
 def clean_partials(partials: DataFrame, config: Config = DEFAULT) -> DataFrame:
-    """Partial rows with bot IPs (and NULL IPs on bot days) removed."""
-    keys = B.bot_keys(bots_from_partials(partials, config)).alias("k")
+    """Partial rows with bot IPs (and NULL IPs on bot days) removed.
+
+    The bot list is materialized and broadcast only when its size is within
+    the configured limit.
+    """
+    bots = materialize(bots_from_partials(partials, config))
+    keys = B.bot_keys(bots)
+    if fits_broadcast(bots, config.broadcast_max_rows // 2):
+        keys = F.broadcast(keys)
+    keys = keys.alias("k")
     p = partials.alias("p")
     cond = (F.col("p.agg_date") == F.col("k.agg_date")) & F.col("p.ip").eqNullSafe(F.col("k.ip"))
     return p.join(keys, cond, "left_anti")
