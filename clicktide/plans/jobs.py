@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -203,8 +204,9 @@ SAVED_TABLES = {"channel_summary": "saved_channel_summary", "hourly_traffic": "s
 def seeded_store(spark: SparkSession, root: str, tables=tuple(SAVED_TABLES)) -> ResultStore:
     """A fresh result store below the checkpoint folder holding the saved tables' rows."""
     store = ResultStore(spark, new_work_dir(spark, "store"))
-    for table in tables:
-        store.load(table, _saved(spark, root, SAVED_TABLES[table]).drop("id"))
+    # Independent tables: submit the copies as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(lambda t: store.load(t, _saved(spark, root, SAVED_TABLES[t]).drop("id")), tables))
     return store
 
 
