@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktide.config import CLICK, DEFAULT, PAGE_LEAVE, PAGE_VIEW, PURCHASE
 from clicktide.functions import conversion_rate, event_hour, is_type
+from clicktide.workspace import materialize
 
 
 def page_dwell_by_uri(clean: DataFrame, bounce_seconds: int = DEFAULT.bounce_seconds) -> DataFrame:
@@ -20,25 +21,98 @@ def page_dwell_by_uri(clean: DataFrame, bounce_seconds: int = DEFAULT.bounce_sec
                     F.col("bounce_count").cast("bigint")))
 
 
-def page_flow_transitions(clean: DataFrame) -> DataFrame:
+FLOW_SCHEMA = ("kind string, part int, session_id string, id string, agg_date date, "
+               "from_uri string, to_uri string, moves long")
+
+
+def _successions(batches):
+    """Moves between consecutive views of one range partition, plus its first and last view.
+
+    Rows arrive sorted by (session_id, occurred_at, id); copies of a document
+    are adjacent and count once. Moves are counted per Arrow batch; the last
+    view of each batch is carried into the next, so moves across batches are
+    kept. The partition's first and last views are emitted as 'head' and
+    'tail' rows for stitching moves across partitions.
+    """
+    import pandas as pd
+
+    carry = None
+    head = None
+    part = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        part = int(pdf["_part"].iloc[0])
+        if carry is not None:
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        same_doc = (pdf["id"] == pdf["id"].shift(1)) & (pdf["session_id"] == pdf["session_id"].shift(1))
+        if carry is not None:
+            same_doc.iloc[0] = False
+        views = pdf[~same_doc].reset_index(drop=True)
+        if head is None:
+            head = views.iloc[0]
+        nxt_session = views["session_id"].shift(-1)
+        has_next = (views["session_id"] == nxt_session).fillna(False).astype(bool)
+        pairs = pd.DataFrame({
+            "agg_date": views["agg_date"][has_next],
+            "from_uri": views["uri"][has_next],
+            "to_uri": views["uri"].shift(-1)[has_next],
+        })
+        if not pairs.empty:
+            counted = (pairs.groupby(["agg_date", "from_uri", "to_uri"], dropna=False, sort=False)
+                       .size().reset_index(name="moves"))
+            counted["kind"] = "move"
+            counted["part"] = part
+            counted["session_id"] = None
+            counted["id"] = None
+            yield counted[["kind", "part", "session_id", "id", "agg_date", "from_uri", "to_uri", "moves"]]
+        carry = views.iloc[[-1]][["session_id", "occurred_at", "id", "uri", "agg_date", "_part"]]
+    if head is not None:
+        last = carry.iloc[0]
+        yield pd.DataFrame([
+            {"kind": "head", "part": part, "session_id": head["session_id"], "id": head["id"],
+             "agg_date": head["agg_date"], "from_uri": None, "to_uri": head["uri"], "moves": 0},
+            {"kind": "tail", "part": part, "session_id": last["session_id"], "id": last["id"],
+             "agg_date": last["agg_date"], "from_uri": last["uri"], "to_uri": None, "moves": 0},
+        ])
+
+
+def page_flow_transitions(clean: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per (agg_date, from_uri, to_uri): page-view successions within sessions.
 
     Views are ordered by (occurred_at, id) within a session; copies of one
-    document (same id) are adjacent in that order and collapse to one. Each
-    view with a successor yields one move, dated by the first view's day. One
-    shuffle by session_id serves both the de-duplication and the succession.
+    document (same id) count once. Each view with a successor yields one move,
+    dated by the first view's day.
+
+    Skew-proof plan: the views are range-partitioned on (session_id,
+    occurred_at, id), so even a session holding a large share of all views is
+    split over many tasks. Each task walks its sorted rows once in Arrow
+    batches, counting moves and reporting its first and last view; a window
+    over those few head and tail rows (two per partition) adds the moves that
+    cross partition boundaries.
     """
+    spark = clean.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     views = (clean.where(is_type(PAGE_VIEW) & F.col("session_id").isNotNull())
-             .select("id", "session_id", "uri", "occurred_at", "agg_date"))
-    w = Window.partitionBy("session_id").orderBy("occurred_at", "id")
-    firsts = (views.withColumn("_prev", F.lag("id").over(w))
-              .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("id"))))
-    moves = (firsts.select("agg_date", F.col("uri").alias("from_uri"),
-                           F.lead("uri").over(w).alias("to_uri"),
-                           F.lead("id").over(w).alias("_next"))
-             .where(F.col("_next").isNotNull()))
-    return (moves.groupBy("agg_date", "from_uri", "to_uri")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("move_count")))
+             .select("session_id", "occurred_at", "id", "uri", "agg_date"))
+    ordered = (views.repartitionByRange(n, "session_id", "occurred_at", "id")
+               .sortWithinPartitions("session_id", "occurred_at", "id")
+               .withColumn("_part", F.spark_partition_id()))
+    walked = materialize(ordered.mapInPandas(_successions, FLOW_SCHEMA))
+    local = walked.where(F.col("kind") == "move").select("agg_date", "from_uri", "to_uri", "moves")
+    # At most two rows per partition: a single ordered window is cheap here.
+    edges = walked.where(F.col("kind") != "move")
+    order = Window.orderBy("part", F.when(F.col("kind") == "head", 0).otherwise(1))
+    stitched = (edges.select("kind", "session_id", "id", "agg_date", "from_uri",
+                             F.lead("kind").over(order).alias("n_kind"),
+                             F.lead("session_id").over(order).alias("n_session"),
+                             F.lead("id").over(order).alias("n_id"),
+                             F.lead("to_uri").over(order).alias("n_uri"))
+                .where((F.col("kind") == "tail") & (F.col("n_kind") == "head")
+                       & (F.col("session_id") == F.col("n_session")) & (F.col("id") != F.col("n_id")))
+                .select("agg_date", "from_uri", F.col("n_uri").alias("to_uri"), F.lit(1).cast("long").alias("moves")))
+    return (local.unionByName(stitched).groupBy("agg_date", "from_uri", "to_uri")
+            .agg(F.sum("moves").cast("bigint").alias("move_count")))
 
 
 def purchasing_users_by_channel(clean: DataFrame) -> DataFrame:
