@@ -25,56 +25,65 @@ FLOW_SCHEMA = ("kind string, part int, session_id string, id string, agg_date da
                "from_uri string, to_uri string, moves long")
 
 
-def _successions(batches):
-    """Moves between consecutive views of one range partition, plus its first and last view.
-
-    Rows arrive sorted by (session_id, occurred_at, id); copies of a document
-    are adjacent and count once. Moves are counted per Arrow batch; the last
-    view of each batch is carried into the next, so moves across batches are
-    kept. The partition's first and last views are emitted as 'head' and
-    'tail' rows for stitching moves across partitions.
+def successions_walker():
+    """The per-partition walk for ``page_flow_transitions``.
+
+    Built as a nested function so Spark ships it to Python workers by value:
+    the workers need pandas, not this package.
     """
-    import pandas as pd
-
-    carry = None
-    head = None
-    part = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        part = int(pdf["_part"].iloc[0])
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        same_doc = (pdf["id"] == pdf["id"].shift(1)) & (pdf["session_id"] == pdf["session_id"].shift(1))
-        if carry is not None:
-            same_doc.iloc[0] = False
-        views = pdf[~same_doc].reset_index(drop=True)
-        if head is None:
-            head = views.iloc[0]
-        nxt_session = views["session_id"].shift(-1)
-        has_next = (views["session_id"] == nxt_session).fillna(False).astype(bool)
-        pairs = pd.DataFrame({
-            "agg_date": views["agg_date"][has_next],
-            "from_uri": views["uri"][has_next],
-            "to_uri": views["uri"].shift(-1)[has_next],
-        })
-        if not pairs.empty:
-            counted = (pairs.groupby(["agg_date", "from_uri", "to_uri"], dropna=False, sort=False)
-                       .size().reset_index(name="moves"))
-            counted["kind"] = "move"
-            counted["part"] = part
-            counted["session_id"] = None
-            counted["id"] = None
-            yield counted[["kind", "part", "session_id", "id", "agg_date", "from_uri", "to_uri", "moves"]]
-        carry = views.iloc[[-1]][["session_id", "occurred_at", "id", "uri", "agg_date", "_part"]]
-    if head is not None:
-        last = carry.iloc[0]
-        yield pd.DataFrame([
-            {"kind": "head", "part": part, "session_id": head["session_id"], "id": head["id"],
-             "agg_date": head["agg_date"], "from_uri": None, "to_uri": head["uri"], "moves": 0},
-            {"kind": "tail", "part": part, "session_id": last["session_id"], "id": last["id"],
-             "agg_date": last["agg_date"], "from_uri": last["uri"], "to_uri": None, "moves": 0},
-        ])
+
+    def _successions(batches):
+        """Moves between consecutive views of one range partition, plus its first and last view.
+
+        Rows arrive sorted by (session_id, occurred_at, id); copies of a document
+        are adjacent and count once. Moves are counted per Arrow batch; the last
+        view of each batch is carried into the next, so moves across batches are
+        kept. The partition's first and last views are emitted as 'head' and
+        'tail' rows for stitching moves across partitions.
+        """
+        import pandas as pd
+
+        carry = None
+        head = None
+        part = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            part = int(pdf["_part"].iloc[0])
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            same_doc = (pdf["id"] == pdf["id"].shift(1)) & (pdf["session_id"] == pdf["session_id"].shift(1))
+            if carry is not None:
+                same_doc.iloc[0] = False
+            views = pdf[~same_doc].reset_index(drop=True)
+            if head is None:
+                head = views.iloc[0]
+            nxt_session = views["session_id"].shift(-1)
+            has_next = (views["session_id"] == nxt_session).fillna(False).astype(bool)
+            pairs = pd.DataFrame({
+                "agg_date": views["agg_date"][has_next],
+                "from_uri": views["uri"][has_next],
+                "to_uri": views["uri"].shift(-1)[has_next],
+            })
+            if not pairs.empty:
+                counted = (pairs.groupby(["agg_date", "from_uri", "to_uri"], dropna=False, sort=False)
+                           .size().reset_index(name="moves"))
+                counted["kind"] = "move"
+                counted["part"] = part
+                counted["session_id"] = None
+                counted["id"] = None
+                yield counted[["kind", "part", "session_id", "id", "agg_date", "from_uri", "to_uri", "moves"]]
+            carry = views.iloc[[-1]][["session_id", "occurred_at", "id", "uri", "agg_date", "_part"]]
+        if head is not None:
+            last = carry.iloc[0]
+            yield pd.DataFrame([
+                {"kind": "head", "part": part, "session_id": head["session_id"], "id": head["id"],
+                 "agg_date": head["agg_date"], "from_uri": None, "to_uri": head["uri"], "moves": 0},
+                {"kind": "tail", "part": part, "session_id": last["session_id"], "id": last["id"],
+                 "agg_date": last["agg_date"], "from_uri": last["uri"], "to_uri": None, "moves": 0},
+            ])
+
+    return _successions
 
 
 def page_flow_transitions(clean: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -91,14 +100,15 @@ def page_flow_transitions(clean: DataFrame, partitions: int | None = None) -> Da
     over those few head and tail rows (two per partition) adds the moves that
     cross partition boundaries.
     """
-    spark = clean.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     views = (clean.where(is_type(PAGE_VIEW) & F.col("session_id").isNotNull())
              .select("session_id", "occurred_at", "id", "uri", "agg_date"))
-    ordered = (views.repartitionByRange(n, "session_id", "occurred_at", "id")
-               .sortWithinPartitions("session_id", "occurred_at", "id")
+    keys = ("session_id", "occurred_at", "id")
+    # Without a fixed count, adaptive execution may merge neighbouring ranges,
+    # which keeps them in key order.
+    ranged = views.repartitionByRange(partitions, *keys) if partitions else views.repartitionByRange(*keys)
+    ordered = (ranged.sortWithinPartitions(*keys)
                .withColumn("_part", F.spark_partition_id()))
-    walked = materialize(ordered.mapInPandas(_successions, FLOW_SCHEMA))
+    walked = materialize(ordered.mapInPandas(successions_walker(), FLOW_SCHEMA))
     local = walked.where(F.col("kind") == "move").select("agg_date", "from_uri", "to_uri", "moves")
     # At most two rows per partition: a single ordered window is cheap here.
     edges = walked.where(F.col("kind") != "move")

@@ -95,7 +95,9 @@ class EventTable:
         if self._has_appends:
             parts.append(read_events(self.spark, self.path))
         if not parts:
-            return self.spark.createDataFrame([], EVENT_SCHEMA).withColumn("agg_date", F.to_date("occurred_at"))
+            empty = self.spark.range(0).select(
+                *[F.lit(None).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA.fields])
+            return empty.withColumn("agg_date", F.to_date("occurred_at"))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
