@@ -64,3 +64,24 @@ def test_window_edges(spark, store):
     days = PL.refresh_window(events_frame(spark, rows), store, as_of, CFG, at=AT)
     assert days == [dt.date(2024, 3, 3), dt.date(2024, 3, 9)]
     assert sorted({r[0] for r in table(store, "channel_summary")}) == days
+
+
+def test_rerun_after_stop_midway_matches_clean_run(spark, store, monkeypatch):
+    frame = events_frame(spark, GOLDEN)
+    clean_store = ResultStore(spark, tempfile.mkdtemp(prefix="store-"))
+    PL.backfill(frame, clean_store, CFG, at=AT)
+
+    real = ResultStore.replace_days
+
+    def failing(self, table, rows, days, at=None):
+        if table == "channel_summary":
+            raise RuntimeError("stopped before the summary was written")
+        return real(self, table, rows, days, at)
+
+    monkeypatch.setattr(ResultStore, "replace_days", failing)
+    with pytest.raises(RuntimeError):
+        PL.backfill(frame, store, CFG, at=AT)
+    monkeypatch.setattr(ResultStore, "replace_days", real)
+    PL.backfill(frame, store, CFG, at=AT)
+    for name in ("channel_summary", "hourly_traffic", "click_counts"):
+        assert table(store, name) == table(clean_store, name)
