@@ -5,9 +5,9 @@ events and at least ``min_purchases`` PURCHASE events on that same day. All of
 its events of that day are removed. On a day with any bot, events without an
 IP are removed too (a NULL address can never be shown not to be a bot).
 
-Scale notes. Detection is one ``groupBy(agg_date, ip)`` over the two relevant
-event types; map-side partial aggregation collapses a hot address to one row
-per task before the shuffle. Removal never shuffles the event table when the
+Scale notes. Detection is one ``groupBy(agg_date, ip)`` over a scan of three
+columns (ip, event_type, occurred_at); map-side partial aggregation collapses
+a hot address to one row per task before the shuffle. Removal never shuffles the event table when the
 bot table is small: it is materialized, its size is checked, and only then is
 it broadcast. A larger bot table falls back to a shuffle anti-join whose keys
 are salted, so one address holding a third of all rows is spread over many
