@@ -43,7 +43,7 @@ class Config:
     refresh_days: int = 7
     date_limit: int = 30
     top_k: int = 10
-    broadcast_max_rows: int = 2_000_000
+    broadcast_max_rows: int = 1_000_000
     salt_buckets: int = 32
 
     def __post_init__(self) -> None:

@@ -132,7 +132,7 @@ def known_ids(existing: DataFrame, candidates: DataFrame, max_broadcast_rows: in
     return existing.select("id").join(side, ["id"], "left_semi").distinct()
 
 
-def upsert(rows: DataFrame, table: EventTable, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def upsert(rows: DataFrame, table: EventTable, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Merge accepted documents into the event table by id; return the appended rows.
 
     A document with an id is appended only if the id is neither stored nor
