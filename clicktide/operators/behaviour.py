@@ -194,3 +194,36 @@ def hourly_conversion(clean: DataFrame) -> DataFrame:
                  F.count_if(is_type(PURCHASE)).cast("bigint").alias("purchase_count"))
             .select("agg_date", F.col("hour").cast("int").alias("hour"), "total_count", "purchase_count",
                     conversion_rate("purchase_count", "total_count").alias("conversion_rate")))
+
+
+def session_entry_exit_pages(clean: DataFrame) -> DataFrame:
+    """Per (agg_date, uri): sessions entering and leaving the site on that page.
+
+    A session's entry page is its first page view and its exit page its last,
+    by (occurred_at, id); each is dated by that view's day. Sessions are reduced
+    with min/max aggregates, so a long session is combined map-side.
+    """
+    views = (clean.where(is_type(PAGE_VIEW) & F.col("session_id").isNotNull())
+             .select("session_id", F.struct("occurred_at", "id", "uri", "agg_date").alias("v")))
+    per = views.groupBy("session_id").agg(F.min("v").alias("first"), F.max("v").alias("last"))
+    entries = (per.groupBy(F.col("first.agg_date").alias("agg_date"), F.col("first.uri").alias("uri"))
+               .agg(F.count(F.lit(1)).alias("entries")))
+    exits = (per.groupBy(F.col("last.agg_date").alias("agg_date"), F.col("last.uri").alias("uri"))
+             .agg(F.count(F.lit(1)).alias("exits")))
+    e, x = entries.alias("e"), exits.alias("x")
+    cond = (F.col("e.agg_date") == F.col("x.agg_date")) & F.col("e.uri").eqNullSafe(F.col("x.uri"))
+    return e.join(x, cond, "full_outer").select(
+        F.coalesce("e.agg_date", "x.agg_date").alias("agg_date"),
+        F.when(F.col("e.agg_date").isNotNull(), F.col("e.uri")).otherwise(F.col("x.uri")).alias("uri"),
+        F.coalesce("entries", F.lit(0)).cast("bigint").alias("entries"),
+        F.coalesce("exits", F.lit(0)).cast("bigint").alias("exits"))
+
+
+def channel_revenue_per_visitor(clean: DataFrame) -> DataFrame:
+    """Per (agg_date, utm_medium): clean revenue, distinct visitors and revenue per visitor."""
+    return (clean.groupBy("agg_date", "utm_medium")
+            .agg(F.coalesce(F.sum(F.when(is_type(PURCHASE), F.col("amount"))), F.lit(0)).cast("bigint")
+                 .alias("revenue"),
+                 F.count_distinct("user_id").cast("bigint").alias("visitors"))
+            .withColumn("revenue_per_visitor",
+                        F.try_divide(F.col("revenue").cast("double"), F.col("visitors").cast("double"))))

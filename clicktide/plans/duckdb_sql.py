@@ -509,3 +509,24 @@ SELECT w.week_start, w.utm_medium, w.total_count, w.purchase_count, w.total_amou
        p.total_amount AS prev_total_amount,
        CAST(w.total_count - p.total_count AS DOUBLE) / CAST(p.total_count AS DOUBLE) AS traffic_change
 FROM weekly w LEFT JOIN weekly p ON p.utm_medium = w.utm_medium AND p.week_start = w.week_start - INTERVAL 7 DAY"""
+
+SESSION_ENTRY_EXIT_PAGES_SQL = f"""WITH {CLEAN_EVENTS_CTE},
+views AS (SELECT session_id, occurred_at, id, uri, agg_date FROM clean
+          WHERE event_type = 'PAGE_VIEW' AND session_id IS NOT NULL),
+firsts AS (SELECT * FROM views QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY occurred_at, id) = 1),
+lasts AS (SELECT * FROM views
+          QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY occurred_at DESC, id DESC) = 1),
+e AS (SELECT agg_date, uri, count(*) AS n FROM firsts GROUP BY 1, 2),
+x AS (SELECT agg_date, uri, count(*) AS n FROM lasts GROUP BY 1, 2)
+SELECT coalesce(e.agg_date, x.agg_date) AS agg_date, CASE WHEN e.agg_date IS NOT NULL THEN e.uri ELSE x.uri END AS uri,
+       CAST(coalesce(e.n, 0) AS BIGINT) AS entries, CAST(coalesce(x.n, 0) AS BIGINT) AS exits
+FROM e FULL OUTER JOIN x ON e.agg_date = x.agg_date AND e.uri IS NOT DISTINCT FROM x.uri"""
+
+CHANNEL_REVENUE_PER_VISITOR_SQL = f"""WITH {CLEAN_EVENTS_CTE}
+SELECT agg_date, utm_medium,
+       CAST(coalesce(sum(amount) FILTER (WHERE event_type = 'PURCHASE'), 0) AS BIGINT) AS revenue,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS visitors,
+       CASE WHEN count(DISTINCT user_id) > 0 THEN
+         CAST(coalesce(sum(amount) FILTER (WHERE event_type = 'PURCHASE'), 0) AS DOUBLE)
+         / CAST(count(DISTINCT user_id) AS DOUBLE) END AS revenue_per_visitor
+FROM clean GROUP BY 1, 2"""

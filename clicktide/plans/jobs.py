@@ -501,3 +501,13 @@ def bot_ip_history(spark: SparkSession, root: str) -> DataFrame:
 def channel_week_over_week(spark: SparkSession, root: str) -> DataFrame:
     """Stored weekly channel totals against the week before."""
     return P.channel_week_over_week(_saved_summary(spark, root))
+
+
+def session_entry_exit_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages where clean sessions start and end, per day."""
+    return BH.session_entry_exit_pages(_clean(spark, root))
+
+
+def channel_revenue_per_visitor(spark: SparkSession, root: str) -> DataFrame:
+    """Clean revenue per distinct visitor, per day and channel."""
+    return BH.channel_revenue_per_visitor(_clean(spark, root))

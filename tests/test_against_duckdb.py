@@ -60,6 +60,8 @@ CASES = {
     "hourly_conversion": (jobs.hourly_conversion, Q.HOURLY_CONVERSION_SQL),
     "bot_ip_history": (jobs.bot_ip_history, Q.BOT_IP_HISTORY_SQL),
     "channel_week_over_week": (jobs.channel_week_over_week, Q.CHANNEL_WEEK_OVER_WEEK_SQL),
+    "session_entry_exit_pages": (jobs.session_entry_exit_pages, Q.SESSION_ENTRY_EXIT_PAGES_SQL),
+    "channel_revenue_per_visitor": (jobs.channel_revenue_per_visitor, Q.CHANNEL_REVENUE_PER_VISITOR_SQL),
 }
 
 # Queries whose row order is part of the result.

@@ -25,7 +25,8 @@ QUERY_JOBS = sorted(n for n in ("detect_bots exclude_bots heavy_viewer_ips heavy
                                 "event_quality_report result_drift page_dwell_by_uri purchasing_users_by_channel "
                                 "session_funnel product_sales session_stats approx_heavy_ips "
                                 "approx_daily_visitors approx_dwell_quantiles approx_top_targets label_consensus "
-                                "bot_rule_vs_labels hourly_conversion bot_ip_history channel_week_over_week").split())
+                                "bot_rule_vs_labels hourly_conversion bot_ip_history channel_week_over_week "
+                                "session_entry_exit_pages channel_revenue_per_visitor").split())
 
 
 def plan(df) -> str:
