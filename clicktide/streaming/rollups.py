@@ -168,8 +168,11 @@ class PartialTable:
                 return None
             raise
 
-    def merge(self, updates: DataFrame, keys: list[str], days: list[_dt.date]) -> None:
-        """Replace the updated keys' rows on the touched days; other rows stay."""
+    def merge(self, updates: DataFrame, keys: list[str], days: list[_dt.date]) -> DataFrame:
+        """Replace the updated keys' rows on the touched days; other rows stay.
+
+        Returns the touched days' rows as now stored (materialized).
+        """
         current = self.read()
         merged = updates
         if current is not None:
@@ -178,6 +181,7 @@ class PartialTable:
         merged = materialize(merged)
         (merged.repartition("agg_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("agg_date").parquet(self.path))
+        return merged
 
 
 def _anti_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -202,8 +206,7 @@ def start_rollup(docs: DataFrame, table: str, partial_path: str, store: ResultSt
         days = sorted(r["agg_date"] for r in batch.select("agg_date").distinct().collect())
         if not days:
             return
-        partials.merge(batch, keys, days)
-        current = partials.read().where(F.col("agg_date").isin(*days))
+        current = partials.merge(batch, keys, days)
         store.replace_days(table, FINISH[table](current, config), days)
 
     writer = (agg.writeStream.outputMode("update").foreachBatch(on_batch)
