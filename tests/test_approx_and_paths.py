@@ -75,7 +75,8 @@ def test_heavy_ips_are_exact(spark, data_dir):
 
 
 def test_salted_shuffle_equals_broadcast_with_a_hot_address(spark):
-    # A hot address holds a third of the rows; forcing the shuffle path must not change results.
+    # Made-up events: a hot address holds a third of the rows; forcing the shuffle path
+    # must not change results.
     day = dt.datetime(2024, 7, 1, 8, 0, 0)
     rows = []
     for i in range(900):

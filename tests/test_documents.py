@@ -118,6 +118,7 @@ def test_strict_mode_fails_and_quarantine_partitions(spark):
 
 
 def test_ingest_and_upsert(spark):
+    # Made-up documents for the test.
     bodies = ['{"id": "a1", "occurredAt": "2026-03-01T01:00:00.9"}',
               '{"userId": "u", "occurredAt": "2026-03-01T02:00:00"}',
               '{"id": "a1", "occurredAt": "2026-03-01T01:00:00"}',
@@ -140,6 +141,7 @@ def test_ingest_and_upsert(spark):
 
 
 def test_late_arrival_stats(spark):
+    # Made-up decoded documents for the test.
     docs = spark.createDataFrame([
         (dt.date(2026, 3, 1), dt.datetime(2026, 3, 1, 10, 0, 0, 500000), dt.datetime(2026, 3, 1, 11, 0)),
         (dt.date(2026, 3, 1), dt.datetime(2026, 3, 1, 23, 0), dt.datetime(2026, 3, 9, 0, 0, 1)),

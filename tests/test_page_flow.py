@@ -29,6 +29,7 @@ def brute_force(rows):
 
 @pytest.mark.parametrize("partitions", [1, 7, 16])
 def test_hot_session_split_over_partitions(spark, partitions):
+    # Made-up sessions: one holds most views and crosses midnight.
     rnd = random.Random(5)
     start = dt.datetime(2024, 8, 1, 23, 0, 0)
     pages = ["/a", "/b", "/c", None]

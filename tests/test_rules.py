@@ -14,6 +14,7 @@ T = dt.datetime
 
 
 def burst(ip, day, views, purchases, start_id):
+    """Made-up page views and purchases of one address on one day."""
     out, i = [], start_id
     for n in range(views):
         out.append(ev(i, T(day.year, day.month, day.day, 10, 0, 0) + dt.timedelta(seconds=n), ip, "PAGE_VIEW", "ad"))

@@ -58,6 +58,7 @@ def test_absent_day_keeps_old_rows(spark, store):
 
 
 def test_window_edges(spark, store):
+    # Made-up events at as_of - 8, - 7, - 1 and as_of.
     as_of = dt.date(2024, 3, 10)
     rows = [ev(i, T(2024, 3, 10, 5, 0, 0) - dt.timedelta(days=k), "10.0.0.5", "LOGIN", "ad")
             for i, k in enumerate((8, 7, 1, 0))]
