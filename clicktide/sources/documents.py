@@ -141,8 +141,8 @@ def upsert(rows: DataFrame, table: EventTable, max_broadcast_rows: int = 1_000_0
     """
     rows = materialize(rows)
     with_id = rows.where(F.col("id").isNotNull())
-    first = (with_id.groupBy("id").agg(F.min_by(F.struct(*rows.columns), F.col("doc_seq")).alias("r"))
-             .select("r.*"))
+    first = materialize(with_id.groupBy("id").agg(F.min_by(F.struct(*rows.columns), F.col("doc_seq")).alias("r"))
+                        .select("r.*"))
     seen = materialize(known_ids(table.read(), first, max_broadcast_rows))
     side = F.broadcast(seen) if fits_broadcast(seen, max_broadcast_rows) else seen
     fresh = first.join(side, ["id"], "left_anti")
