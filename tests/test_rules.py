@@ -80,3 +80,16 @@ def test_results_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert seen[0] == seen[1] == seen[2]
+
+
+def test_weblog_view_is_queryable_by_sql(spark, data_dir):
+    import os
+
+    from clicktide.plans import jobs
+
+    root = os.path.join(data_dir, "sf0.001")
+    view = jobs.weblog_view(spark, root)
+    counted = spark.sql("SELECT count(*) AS n, count_if(utm_medium IS NULL) AS nulls FROM weblog").first()
+    assert counted["n"] == view.count() and counted["nulls"] == 0
+    raw = spark.read.parquet(os.path.join(root, "web_events.parquet"))
+    assert counted["n"] == raw.count()
