@@ -69,3 +69,19 @@ def test_no_slow_operators(spark, root, name):
     for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython",
                 "FlatMapGroupsInPandas", "MapInPandas"):
         assert bad not in p, (name, bad)
+
+
+def test_weekly_window_reaches_the_scans(spark, root):
+    import datetime as dt
+
+    from clicktide.operators import bots as B
+    from clicktide.operators import rollups as R
+    from clicktide.sources.events import scan_events
+    from clicktide.sources.tables import web_events
+
+    window = scan_events(web_events(spark, root), dt.date(2026, 2, 13), dt.date(2026, 2, 20))
+    p = plan(R.channel_summary(B.clean_events(window)))
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", p)
+    event_scans = [f for f in pushed if "occurred_at" in f]
+    assert event_scans and all("GreaterThanOrEqual(occurred_at" in f and "LessThan(occurred_at" in f
+                               for f in event_scans)
