@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.columns import share_package, slices
 from clicktide.llm.words import ALPHANUMERIC, keys, mix, split_words
+from clicktide.workspace import materialize
 
 _MARKS = np.isin(np.arange(256), np.frombuffer(b"\n.!?", np.uint8))
 _UNITS = ("id long, version long, at int, start int, stop int, n_words int, a long, b long, again boolean")
@@ -66,8 +67,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, doc_id: str = "doc_i
     units = (docs.where(F.col(doc_id).isNotNull())
              .select(F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
              .mapInArrow(_units, _UNITS))
-    shared = (units.groupBy("a", "b").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-              .where("least < most").select("a", "b", "least"))
+    # Materialized, so that the join below shuffles both sides anew and can split a hot digest.
+    shared = materialize(units.groupBy("a", "b").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+                         .where("least < most").select("a", "b", "least"))
     later = (units.join(shared, ["a", "b"], "left").where(F.col("again") | (F.col("id") > F.col("least")))
              .select("id", "version", "at", "start", "stop", "n_words", F.coalesce("least", "id").alias("least")).distinct())
     run = F.col("at") - F.row_number().over(Window.partitionBy("id", "version").orderBy("at"))

@@ -25,7 +25,7 @@ from clicktide.llm.columns import lists, share_package, slices, with_text_column
 from clicktide.llm.components import components
 from clicktide.llm.count_tree import SetJoin
 from clicktide.llm.words import NOT_BLANK, mix, shingles, split_words
-from clicktide.workspace import checkpoint_root
+from clicktide.workspace import checkpoint_root, materialize
 
 #: Shingles compared in one task; larger neighbourhoods are cut into blocks that meet pairwise.
 BLOCK_SHINGLES = 2_000_000
@@ -135,11 +135,12 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0
             .groupBy("a", "b").agg(F.min("id").alias("node"), F.first("n_shingles").alias("n"),
                                    F.first("signatures").alias("signatures")))
     parts = sets.select("node", F.explode("signatures").alias("signature"))
-    shared = (parts.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-              .where("least < most").select("signature", "least"))
+    # Materialized, so that the join below shuffles both sides anew and can split a hot signature.
+    shared = materialize(parts.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most"))
+                         .where("least < most").select("signature", "least"))
     near = components(parts.join(shared, "signature").select(F.col("node").alias("a"), F.col("least").alias("b")))
     groups = components(_verify(docs, near.join(sets.select("node", "n"), "node"), words, num, den))
-    nodes = sets.select("a", "b", "node").join(groups, "node", "left")
+    nodes = materialize(sets.select("a", "b", "node").join(groups, "node", "left"))
     return (profiles.drop("signatures").join(nodes, ["a", "b"], "left")
             .select(F.col("id").alias("doc_id"), "n_shingles",
                     F.when(F.col("id").isNotNull(), F.coalesce("component", "node", "id")).alias("component_id")))
