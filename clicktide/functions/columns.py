@@ -40,7 +40,9 @@ def event_hour(time: Column | str = "occurred_at") -> Column:
 
 def truncate_seconds(time: Column | str) -> Column:
     """Cut a wall-clock time to the whole second, staying zone-less."""
-    return F.date_trunc("second", _col(time)).cast("timestamp_ntz")
+    t = _col(time).cast("timestamp_ntz")
+    zero = F.lit(0)
+    return t - F.make_dt_interval(zero, zero, zero, F.extract(F.lit("SECOND"), t) % 1)
 
 
 def default_channel(channel: Column | str = "utm_medium", label: str = DIRECT_LABEL) -> Column:

@@ -25,7 +25,7 @@ INTEGER_FIELDS = [("amount", "amount"), ("durationSeconds", "duration_seconds")]
 TIME_FIELD = ("occurredAt", "occurred_at")
 
 # ISO local date-time, optional seconds and fraction, optional zone offset.
-ISO_DATE_TIME = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+ISO_DATE_TIME = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
 
 NOT_JSON = "not_json"
 BAD_TIME = "bad_time"
@@ -54,9 +54,16 @@ def _given(name: str) -> Column:
 
 
 def parsed(body: Column | str = "body") -> Column:
-    """The body parsed to a variant, NULL when it is not valid JSON."""
+    """The body parsed to a variant, NULL when it is not exactly one JSON value.
+
+    The parser stops after the first value, so the body must also parse as an
+    array element and as a field: text after the value, another value or an
+    unmatched bracket fails in one of them.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b)
+    alone = (F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), b, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(b))
 
 
 def time_text(doc: Column) -> Column:

@@ -41,7 +41,7 @@ def approx_heavy_ips(ev: DataFrame, threshold: int = DEFAULT.min_page_views) ->
 def approx_daily_visitors(clean: DataFrame) -> DataFrame:
     """Estimated distinct non-NULL user_id per (agg_date, utm_medium), from HLL sketches."""
     return (clean.groupBy("agg_date", "utm_medium")
-            .agg(F.hll_sketch_agg("user_id", HLL_LG_K).alias("_hll"))
+            .agg(F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), HLL_LG_K).alias("_hll"))
             .select("agg_date", "utm_medium", F.hll_sketch_estimate("_hll").cast("bigint").alias("est_visitors")))
 
 

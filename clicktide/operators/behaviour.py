@@ -206,17 +206,11 @@ def session_entry_exit_pages(clean: DataFrame) -> DataFrame:
     views = (clean.where(is_type(PAGE_VIEW) & F.col("session_id").isNotNull())
              .select("session_id", F.struct("occurred_at", "id", "uri", "agg_date").alias("v")))
     per = views.groupBy("session_id").agg(F.min("v").alias("first"), F.max("v").alias("last"))
-    entries = (per.groupBy(F.col("first.agg_date").alias("agg_date"), F.col("first.uri").alias("uri"))
-               .agg(F.count(F.lit(1)).alias("entries")))
-    exits = (per.groupBy(F.col("last.agg_date").alias("agg_date"), F.col("last.uri").alias("uri"))
-             .agg(F.count(F.lit(1)).alias("exits")))
-    e, x = entries.alias("e"), exits.alias("x")
-    cond = (F.col("e.agg_date") == F.col("x.agg_date")) & F.col("e.uri").eqNullSafe(F.col("x.uri"))
-    return e.join(x, cond, "full_outer").select(
-        F.coalesce("e.agg_date", "x.agg_date").alias("agg_date"),
-        F.when(F.col("e.agg_date").isNotNull(), F.col("e.uri")).otherwise(F.col("x.uri")).alias("uri"),
-        F.coalesce("entries", F.lit(0)).cast("bigint").alias("entries"),
-        F.coalesce("exits", F.lit(0)).cast("bigint").alias("exits"))
+    ends = F.array(F.struct("first.agg_date", "first.uri", F.lit(1).alias("entry")),
+                   F.struct("last.agg_date", "last.uri", F.lit(0).alias("entry")))
+    return (per.select(F.inline(ends)).groupBy("agg_date", "uri")
+            .agg(F.sum("entry").cast("bigint").alias("entries"),
+                 F.sum(1 - F.col("entry")).cast("bigint").alias("exits")))
 
 
 def channel_revenue_per_visitor(clean: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clicktide.config import KNOWN_EVENT_TYPES, PAGE_LEAVE, PURCHASE
 from clicktide.functions import is_type, truncate_seconds
 from clicktide.schema import EVENT_COLUMNS
+from clicktide.workspace import materialize
 
 
 def dedupe_events(ev: DataFrame) -> DataFrame:
@@ -72,6 +73,7 @@ def result_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     A stored row with NULL channel matches nothing and is left out. Both sides
     are result tables (days x channels), so the full outer join is small.
     """
+    fresh = materialize(fresh)  # read for its dates and its totals
     s = stored.where(F.col("utm_medium").isNotNull()).select(
         "agg_date", "utm_medium", F.col("total_count").alias("stored_total"))
     f = fresh.select("agg_date", "utm_medium", F.col("total_count").alias("fresh_total"))

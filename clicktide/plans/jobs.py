@@ -32,7 +32,7 @@ from clicktide.sources import documents as S
 from clicktide.sources import events as E
 from clicktide.sources.jdbc import JdbcResults
 from clicktide.sources.store import RESULT_COLUMNS, ResultStore
-from clicktide.sources.tables import read_events, read_table, table_path, web_events
+from clicktide.sources.tables import read_table, table_path, web_events
 from clicktide.streaming import ingest as SI
 from clicktide.streaming import rollups as SR
 from clicktide.workspace import new_work_dir
@@ -179,10 +179,10 @@ def clicks_for_day(spark: SparkSession, root: str) -> DataFrame:
     return P.clicks_for_day(_saved(spark, root, "saved_click_counts"), _dt.date(2026, 2, 14))
 
 
-def dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """The newest stored day's channel rows, hourly traffic and clicks in one row."""
+def dashboard(spark: SparkSession, root: str, day: _dt.date | None = None) -> DataFrame:
+    """A stored day's channel rows, hourly traffic and clicks in one row; by default the newest day's."""
     return P.dashboard(_saved_summary(spark, root), _saved(spark, root, "saved_hourly_traffic"),
-                       _saved(spark, root, "saved_click_counts"), day=None)
+                       _saved(spark, root, "saved_click_counts"), day=day)
 
 
 def fresh_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -241,15 +241,19 @@ def replace_click_days(spark: SparkSession, root: str) -> DataFrame:
 WEEKLY_AS_OF = _dt.date(2026, 2, 20)
 
 
-def _weekly(spark: SparkSession, root: str) -> ResultStore:
-    store = seeded_store(spark, root)
-    PL.refresh_window(web_events(spark, root), store, WEEKLY_AS_OF, DEFAULT)
-    return store
+def _weekly(spark: SparkSession, root: str, as_of: _dt.date = WEEKLY_AS_OF, store: str | None = None) -> ResultStore:
+    results = ResultStore(spark, store) if store else seeded_store(spark, root)
+    PL.refresh_window(web_events(spark, root), results, as_of, DEFAULT)
+    return results
 
 
-def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Stored channel summary after the weekly refresh with as_of 2026-02-20."""
-    return _weekly(spark, root).read("channel_summary")
+def weekly_refresh(spark: SparkSession, root: str, as_of: _dt.date = WEEKLY_AS_OF, store: str | None = None) -> DataFrame:
+    """Stored channel summary after refreshing the seven days before as_of.
+
+    store is the folder of a lasting result store; without it, a new one is
+    filled with the saved results first.
+    """
+    return _weekly(spark, root, as_of, store).read("channel_summary")
 
 
 def weekly_refresh_traffic_table(spark: SparkSession, root: str) -> DataFrame:
@@ -434,7 +438,7 @@ def stream_ingest_docs(spark: SparkSession, root: str) -> DataFrame:
     events = os.path.join(work, "events")
     SI.run_until_caught_up(SI.start_ingest(docs, events, os.path.join(work, "quarantine"),
                                            os.path.join(work, "checkpoints")))
-    return read_events(spark, events)
+    return S.EventTable(spark, events).read()
 
 
 def _stream_rollup(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicktide.functions import documents as D
 from clicktide.functions import truncate_seconds
 from clicktide.schema import DAY_EVENT_COLUMNS, EVENT_SCHEMA
-from clicktide.sources.tables import read_events
+from clicktide.sources.tables import folder_names, read_events
 from clicktide.workspace import fits_broadcast, materialize
 
 DECODED_COLUMNS = ["doc_seq", "id", "user_id", "session_id", "ip", "event_type", "uri", "target_id",
@@ -81,19 +81,25 @@ def as_ingested(rows: DataFrame) -> DataFrame:
 class EventTable:
     """An event table laid out by agg_date, optionally on top of read-only base tables.
 
-    Appends go to ``path``; reads see the base tables plus everything appended.
+    Batch appends go to ``path/appended`` and streams write ``path/streamed``.
+    Reads see the base tables and all that either has stored, by this object or
+    any other.
     """
 
     def __init__(self, spark: SparkSession, path: str, base_paths: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path
         self.base_paths = tuple(base_paths)
-        self._has_appends = False
+
+    @staticmethod
+    def streamed(path: str) -> str:
+        """Where a stream puts the rows of the event table at path."""
+        return f"{path}/streamed"
 
     def read(self) -> DataFrame:
         parts = [read_events(self.spark, p) for p in self.base_paths]
-        if self._has_appends:
-            parts.append(read_events(self.spark, self.path))
+        stored = (f"{self.path}/appended", self.streamed(self.path))
+        parts += [read_events(self.spark, p) for p in stored if any(n.startswith("agg_date=") for n in folder_names(self.spark, p))]
         if not parts:
             empty = self.spark.range(0).select(
                 *[F.lit(None).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA.fields])
@@ -105,8 +111,7 @@ class EventTable:
 
     def append(self, rows: DataFrame) -> None:
         """Append rows atomically per write, laid out by agg_date; errors propagate."""
-        rows.select(*DAY_EVENT_COLUMNS).write.mode("append").partitionBy("agg_date").parquet(self.path)
-        self._has_appends = True
+        rows.select(*DAY_EVENT_COLUMNS).write.mode("append").partitionBy("agg_date").parquet(f"{self.path}/appended")
 
 
 def ingest(rows: DataFrame, table: EventTable) -> DataFrame:

@@ -57,10 +57,18 @@ TABLE_SCHEMAS = {
 }
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder on any storage that Spark reads; none if it does not exist."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(target)] if files.exists(target) else []
+
+
 def table_path(root: str, name: str) -> str:
-    """Location of a named table below a warehouse folder."""
+    """Location of a named table below a warehouse folder: NAME.parquet, or else the folder NAME."""
+    spark = SparkSession.getActiveSession()
     single = os.path.join(root, f"{name}.parquet")
-    return single if os.path.exists(single) or "://" in root else os.path.join(root, name)
+    return single if spark is None or f"{name}.parquet" in folder_names(spark, root) else os.path.join(root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -80,15 +88,16 @@ def with_day(ev: DataFrame) -> DataFrame:
     return ev.select(*cols, F.to_date("occurred_at").alias("agg_date"))
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """Read an event table (one file or a folder laid out by agg_date) with agg_date."""
-    reader = spark.read
-    if not path.endswith(".parquet") and os.path.isdir(path):
-        has_days = any(n.startswith("agg_date=") for n in os.listdir(path))
-        if has_days:
-            schema = T.StructType(EVENT_SCHEMA.fields + [T.StructField("agg_date", T.DateType())])
-            return with_day(reader.schema(schema).parquet(path))
-    return with_day(reader.schema(EVENT_SCHEMA).parquet(path))
+def read_events(spark: SparkSession, path: str, format: str = "parquet", **options: str) -> DataFrame:
+    """Read an event table (one file or a folder laid out by agg_date) with agg_date.
+
+    format and options are those of ``spark.read``, for events kept elsewhere
+    than in Parquet.
+    """
+    schema = EVENT_SCHEMA
+    if not path.endswith(".parquet") and any(n.startswith("agg_date=") for n in folder_names(spark, path)):
+        schema = T.StructType(EVENT_SCHEMA.fields + [T.StructField("agg_date", T.DateType())])
+    return with_day(spark.read.format(format).options(**options).schema(schema).load(path))
 
 
 def web_events(spark: SparkSession, root: str) -> DataFrame:

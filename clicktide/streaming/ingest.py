@@ -29,7 +29,10 @@ def document_stream(spark: SparkSession, landing_path: str, files_per_batch: int
 
 def start_ingest(docs: DataFrame, table_path: str, quarantine_path: str, checkpoint_root: str,
                  available_now: bool = True, processing_time: str | None = None) -> list[StreamingQuery]:
-    """Start the event-table and quarantine sinks over one document stream."""
+    """Start the event-table and quarantine sinks over one document stream.
+
+    Read the rows back with ``EventTable(spark, table_path).read()``.
+    """
     def trig(writer):
         if available_now:
             return writer.trigger(availableNow=True)
@@ -39,7 +42,7 @@ def start_ingest(docs: DataFrame, table_path: str, quarantine_path: str, checkpo
     events = S.as_ingested(decoded.where(decoded["reason"].isNull()))
     events_q = trig(events.writeStream.format("parquet").outputMode("append")
                     .partitionBy("agg_date")
-                    .option("path", table_path)
+                    .option("path", S.EventTable.streamed(table_path))
                     .option("checkpointLocation", os.path.join(checkpoint_root, "events"))).start()
     rejected_q = trig(S.rejected(decoded).writeStream.format("parquet").outputMode("append")
                       .option("path", quarantine_path)

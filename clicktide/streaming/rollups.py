@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.config import CLICK, DEFAULT, PAGE_LEAVE, PAGE_VIEW, PURCHASE, Config
-from clicktide.functions import default_channel, event_hour, is_type
+from clicktide.functions import default_channel, event_hour, is_type, truncate_seconds
 from clicktide.operators import bots as B
 from clicktide.operators import rollups as R
 from clicktide.sources import documents as S
@@ -53,7 +53,7 @@ def stream_rows(docs: DataFrame, config: Config = DEFAULT) -> DataFrame:
     rows = decoded.where(decoded["reason"].isNull()).select(
         "ingested_at", "ip", "event_type", "target_id", "amount", "duration_seconds",
         default_channel("utm_medium", config.direct_label).alias("utm_medium"),
-        F.date_trunc("second", "occurred_at").cast("timestamp_ntz").alias("occurred_at"))
+        truncate_seconds("occurred_at").alias("occurred_at"))
     return rows.where(F.col("occurred_at").isNotNull()).withColumn("agg_date", F.to_date("occurred_at"))
 
 

@@ -54,4 +54,4 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     """True when a materialized table has at most max_rows rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows

@@ -15,7 +15,7 @@ from clicktide.sources.tables import read_table
 STRINGS = {"id": "id", "userId": "user_id", "sessionId": "session_id", "ip": "ip", "eventType": "event_type",
            "uri": "uri", "targetId": "target_id", "utmMedium": "utm_medium"}
 INTS = {"amount": "amount", "durationSeconds": "duration_seconds"}
-ISO = re.compile(r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?$")
+ISO = re.compile(r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?\Z")
 
 
 def py_time(text):
@@ -70,6 +70,11 @@ EDGE_BODIES = [
     '{"id": "i", "utmMedium": "\\uac80\\uc0c9\\uad11\\uace0", "extra": {"nested": [1, 2]}}',
     '{"id": "j", "occurredAt": null, "amount": null}',
     '{"id": "k", "occurredAt": 1700000000}',
+    '{"id": "n", "occurredAt": "2026-03-01T00:00:00\\n"}',
+    '{"id": "a"} x',
+    '{"id": "a"}{"id": "b"}',
+    '{"id": "a"}, {"id": "b"}',
+    '{"id": "a"}]',
     '[1, 2]',
     '',
     '{"id": "l", "userId": "u"',

@@ -12,7 +12,8 @@ from clicktide.operators import bots as B
 from clicktide.operators import rollups as R
 from clicktide.sources import documents as S
 from clicktide.sources.store import ResultStore
-from clicktide.sources.tables import read_events, read_table
+from clicktide.sources.documents import EventTable
+from clicktide.sources.tables import read_table
 from clicktide.streaming import ingest as SI
 from clicktide.streaming import rollups as SR
 
@@ -67,7 +68,7 @@ def streamed(spark, data_dir):
     half = len(days) // 2
     land(raw, landing, days[:half])
     run()
-    first_ids = {r["id"] for r in read_events(spark, os.path.join(work, "events")).collect()}
+    first_ids = {r["id"] for r in EventTable(spark, os.path.join(work, "events")).read().collect()}
     land(raw, landing, days[half:])
     run()
     return raw, work, stores, first_ids
@@ -75,7 +76,7 @@ def streamed(spark, data_dir):
 
 def test_ingest_stream_appends_each_document_once(spark, streamed):
     raw, work, _, first_ids = streamed
-    events = read_events(spark, os.path.join(work, "events"))
+    events = EventTable(spark, os.path.join(work, "events")).read()
     expected = batch_expectations(raw)["events"]
     assert same(events.drop("id"), expected)
     assert first_ids <= {r["id"] for r in events.collect()}
