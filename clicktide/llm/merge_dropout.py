@@ -17,10 +17,11 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from clicktide.llm.columns import lists, with_text_columns
+from clicktide.llm.columns import lists, share_package, with_text_columns
 from clicktide.llm.memo import Memo
 from clicktide.llm.words import mix
 
@@ -53,9 +54,10 @@ class DropoutEncoder:
                 scores[plain], self.ids[plain] = model.get_score(i), i
                 self.bytes[i] = plain.encode()
         self.pieces = sorted(scores, key=lambda piece: -scores[piece])
+        self.joined = {piece[i:i + 2] for piece in self.pieces for i in range(len(piece) - 1)}
         self.ranks = {piece: rank for rank, piece in enumerate(self.pieces)}
         self.dropout, self.seed = int(dropout * 2**32), seed
-        self.variants = [Memo(lambda chunk, v=v: self._chunk(chunk, v), 1_000_000 // VARIANTS)
+        self.variants = [Memo(lambda chunk, v=v: self._word(chunk, v), 600_000)
                          for v in range(VARIANTS if dropout else 1)]
 
     def _chunk(self, chunk: str, variant: int) -> bytes:
@@ -90,6 +92,13 @@ class DropoutEncoder:
                 out += [self.byte_ids[b] for b in piece.encode()]
         return struct.pack(f"<{len(out)}i", *out)
 
+    def _word(self, chunk: str, variant: int) -> bytes:
+        """A chunk's ids; a mark that merges with no letter before it is looked up alone."""
+        if chunk[-1] in ".,;:!?" and len(chunk) > 2 and chunk[-2:] not in self.joined:
+            memo = self.variants[variant]
+            return memo[chunk[:-1]] + memo[chunk[-1]]
+        return self._chunk(chunk, variant)
+
     def encode(self, text: str) -> bytes:
         """Ids of a text, as little-endian 32-bit integers; none for the empty text."""
         if not text:
@@ -99,12 +108,26 @@ class DropoutEncoder:
             return b"".join(map(self.variants[0].__getitem__, chunks))
         text_key = np.uint64(crc32(text.encode(), self.seed & 0xFFFFFFFF))
         turn = mix(np.arange(len(chunks), dtype=np.uint64) + (text_key << np.uint64(32))) % np.uint64(VARIANTS)
-        variants = self.variants
-        return b"".join([variants[v][c] for v, c in zip(turn.tolist(), chunks)])
-
-    def decode(self, ids: list[int]) -> str:
-        """The text that ids were encoded from."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode()[1:]
+        made = [b""] * len(chunks)
+        for v, memo in enumerate(self.variants):
+            own = np.flatnonzero(turn == v).tolist()
+            for i, ids in zip(own, map(memo.__getitem__, map(chunks.__getitem__, own))):
+                made[i] = ids
+        return b"".join(made)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts that lists of ids were encoded from; NULL stays NULL."""
+        sizes = ids.value_lengths().fill_null(0).to_numpy()
+        edges = np.append(0, np.cumsum(sizes))
+        pieces = pa.array(self.bytes, pa.large_binary()).take(ids.flatten())
+        _, offsets, data = pieces.buffers()
+        at = np.frombuffer(offsets, np.int64)[:len(pieces) + 1] if len(pieces) else np.zeros(1, np.int64)
+        data = np.frombuffer(data, np.uint8)[:at[-1]] if data is not None else np.zeros(0, np.uint8)
+        # Every text was encoded with a blank before it, which goes again.
+        data = np.delete(data, at[edges[:-1][sizes > 0]])
+        begin = at[edges] - np.append(0, np.cumsum(sizes > 0))
+        texts = pa.Array.from_buffers(pa.large_string(), len(ids), [None, pa.py_buffer(begin.astype(np.int64)), pa.py_buffer(data)])
+        return pc.if_else(ids.is_valid(), texts.cast(pa.string()), None)
 
 
 @cache
@@ -133,8 +156,6 @@ def encode_pieces(df: DataFrame, model_file: str, dropout: float = 0.1, seed: in
 
 def decode_pieces(df: DataFrame, model_file: str, ids: str = "piece_ids") -> DataFrame:
     """df with decoded, the text of each row's ids; NULL ids give NULL."""
-    from clicktide.llm.columns import share_package
-
     share_package(df)
     kept = [i for i, name in enumerate(df.columns) if name.lower() != "decoded"]
     at = df.columns.index(ids)
@@ -146,7 +167,6 @@ def decode_pieces(df: DataFrame, model_file: str, ids: str = "piece_ids") -> Dat
         for batch in batches:
             for begin in range(0, batch.num_rows, 256):
                 part = batch.slice(begin, 256)
-                texts = [None if row is None else decode(row) for row in part.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(i) for i in kept] + [pa.array(texts, pa.string())], names=names)
+                yield pa.RecordBatch.from_arrays([part.column(i) for i in kept] + [decode(part.column(at))], names=names)
 
     return df.mapInArrow(run, schema)
