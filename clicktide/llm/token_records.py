@@ -17,6 +17,7 @@ rows of the index in any order and seeks to each record's offset.
 
 from __future__ import annotations
 
+import os
 import struct
 from functools import cache
 from typing import BinaryIO
@@ -69,6 +70,7 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_file: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks side by side
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -81,6 +83,16 @@ class WordEncoder:
         ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
         return np.array(ids, f"<u{self.width}").tobytes()
 
+    def prepare(self, texts: list[str | None]) -> None:
+        """Encode the new words of some texts in one call, which costs far less than one by one."""
+        words = {w for w in set().union(*[t.encode().split() for t in texts if t]) if len(w) <= self.by_word.longest}
+        if len(self.by_word) > self.by_word.limit:
+            self.by_word.clear()
+        new = list(words - self.by_word.keys())
+        made = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        kind = {2: "H", 4: "I"}[self.width]
+        self.by_word.update((w, struct.pack(f"<{len(ids)}{kind}", *ids)) for w, ids in zip(new, (e.ids for e in made)))
+
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.by_word.__getitem__, text.encode().split())), f"<u{self.width}")
 
@@ -112,6 +124,7 @@ def write_records(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
         for batch in batches:
             for begin in range(0, batch.num_rows, 256):
                 part = batch.slice(begin, 256).to_pydict()
+                encode.prepare(part["text"])
                 yield pa.RecordBatch.from_arrays([pa.array(
                     [frame(i, np.concatenate([encode.encode(t or ""), end]), encode.width)
                      for i, t in zip(part["doc_id"], part["text"])], pa.binary())], names=["record"])
