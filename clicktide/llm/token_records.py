@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicktide.llm.columns import share_package
+from clicktide.llm.columns import share_package, slices
 from clicktide.llm.memo import Memo
 
 RECORDS_PER_FILE = 4096
@@ -83,18 +83,16 @@ class WordEncoder:
         ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
         return np.array(ids, f"<u{self.width}").tobytes()
 
-    def prepare(self, texts: list[str | None]) -> None:
-        """Encode the new words of some texts in one call, which costs far less than one by one."""
-        words = {w for w in set().union(*[t.encode().split() for t in texts if t]) if len(w) <= self.by_word.longest}
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of each text; all words that are new are encoded in one call, which costs far less than one by one."""
+        split = [(t or "").encode().split() for t in texts]
         if len(self.by_word) > self.by_word.limit:
             self.by_word.clear()
-        new = list(words - self.by_word.keys())
+        new = [w for w in set().union(*split) - self.by_word.keys() if len(w) <= self.by_word.longest]
         made = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         kind = {2: "H", 4: "I"}[self.width]
         self.by_word.update((w, struct.pack(f"<{len(ids)}{kind}", *ids)) for w, ids in zip(new, (e.ids for e in made)))
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.by_word.__getitem__, text.encode().split())), f"<u{self.width}")
+        return [np.frombuffer(b"".join(map(self.by_word.__getitem__, words)), f"<u{self.width}") for words in split]
 
 
 @cache
@@ -119,15 +117,13 @@ def write_records(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
 
     def run(batches):
-        encode = encoder(tokenizer_file)
-        end = np.array([end_id], f"<u{encode.width}")
+        words = encoder(tokenizer_file)
+        end = np.array([end_id], f"<u{words.width}")
         for batch in batches:
-            for begin in range(0, batch.num_rows, 256):
-                part = batch.slice(begin, 256).to_pydict()
-                encode.prepare(part["text"])
+            for part in map(pa.RecordBatch.to_pydict, slices(batch, 1)):
                 yield pa.RecordBatch.from_arrays([pa.array(
-                    [frame(i, np.concatenate([encode.encode(t or ""), end]), encode.width)
-                     for i, t in zip(part["doc_id"], part["text"])], pa.binary())], names=["record"])
+                    [frame(i, np.concatenate([ids, end]), words.width)
+                     for i, ids in zip(part["doc_id"], words.encode(part["text"]))], pa.binary())], names=["record"])
 
     # The text writer puts a string's bytes down as they are and ends each with a line feed.
     (ordered.mapInArrow(run, "record binary")
