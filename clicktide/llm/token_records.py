@@ -75,24 +75,37 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        if self.encode_word(b"a b") != self.encode_word(b"a") + self.encode_word(b"b"):
+        if self._whole(b"a b") != self._whole(b"a") + self._whole(b"b"):
             raise ValueError("this vocabulary keeps white space")
+        self.model = self.tokenizer.model
+        #: Words of ASCII letters need none of the library's text preparation, which costs more than
+        #: the merges, if case is ignored and no added token can stand inside them.
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.direct = not any(t.isalpha() for t in added) and all(
+            self._letters(w) == self._whole(w) for w in (b"a", b"Zebra", b"THE", b"quickbrownfoxjumpsoverthelazydog"))
+        #: Marks that are tokens of their own after a word.
+        self.marks = {m: self._whole(m) for m in (b".", b",", b";", b":", b"!", b"?")
+                      if self._whole(b"abc" + m) == self._whole(b"abc") + self._whole(m)}
         self.by_word = Memo(self.encode_word)
 
+    def _whole(self, text: bytes) -> bytes:
+        return self._pack(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+    def _letters(self, word: bytes) -> bytes:
+        return self._pack([token.id for token in self.model.tokenize(word.lower().decode())])
+
+    def _pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
+
     def encode_word(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return np.array(ids, f"<u{self.width}").tobytes()
+        if self.direct and word.isalpha():
+            return self._letters(word)
+        if self.direct and word[-1:] in self.marks and word[:-1].isalpha():
+            return self._letters(word[:-1]) + self.marks[word[-1:]]
+        return self._whole(word)
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each text; all words that are new are encoded in one call, which costs far less than one by one."""
-        split = [(t or "").encode().split() for t in texts]
-        if len(self.by_word) > self.by_word.limit:
-            self.by_word.clear()
-        new = [w for w in set().union(*split) - self.by_word.keys() if len(w) <= self.by_word.longest]
-        made = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        kind = {2: "H", 4: "I"}[self.width]
-        self.by_word.update((w, struct.pack(f"<{len(ids)}{kind}", *ids)) for w, ids in zip(new, (e.ids for e in made)))
-        return [np.frombuffer(b"".join(map(self.by_word.__getitem__, words)), f"<u{self.width}") for words in split]
+    def encode(self, text: str | None) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.by_word.__getitem__, (text or "").encode().split())), f"<u{self.width}")
 
 
 @cache
@@ -122,8 +135,8 @@ def write_records(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
         for batch in batches:
             for part in map(pa.RecordBatch.to_pydict, slices(batch, 1)):
                 yield pa.RecordBatch.from_arrays([pa.array(
-                    [frame(i, np.concatenate([ids, end]), words.width)
-                     for i, ids in zip(part["doc_id"], words.encode(part["text"]))], pa.binary())], names=["record"])
+                    [frame(i, np.concatenate([words.encode(t), end]), words.width)
+                     for i, t in zip(part["doc_id"], part["text"])], pa.binary())], names=["record"])
 
     # The text writer puts a string's bytes down as they are and ends each with a line feed.
     (ordered.mapInArrow(run, "record binary")
