@@ -84,10 +84,10 @@ class ResultStore:
         return days
 
     def _write_days(self, table: str, rows: DataFrame) -> None:
-        # Results are small per day: cluster them by day so each day folder gets
-        # one file instead of one per upstream task.
+        # Clustered by day, so a day folder gets one file instead of one per upstream
+        # task; a day with very many click targets is split over several.
         cols = [f.name for f in STORED_SCHEMAS[table].fields]
-        (rows.select(*cols).repartition("agg_date").write.mode("overwrite")
+        (rows.select(*cols).hint("rebalance", F.col("agg_date")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("agg_date").parquet(self.path(table)))
 
@@ -103,7 +103,7 @@ class ResultStore:
     def load(self, table: str, rows: DataFrame) -> None:
         """Write existing stored rows (with their own stamps) as the table's content."""
         cols = [f.name for f in STORED_SCHEMAS[table].fields]
-        (rows.select(*cols).repartition("agg_date").write.mode("overwrite")
+        (rows.select(*cols).hint("rebalance", F.col("agg_date")).write.mode("overwrite")
          .partitionBy("agg_date").parquet(self.path(table)))
 
     def replace_days(self, table: str, rows: DataFrame, days: Iterable[_dt.date],

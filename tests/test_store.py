@@ -86,3 +86,18 @@ def test_rerun_after_stop_midway_matches_clean_run(spark, store, monkeypatch):
     PL.backfill(frame, store, CFG, at=AT)
     for name in ("channel_summary", "hourly_traffic", "click_counts"):
         assert table(store, name) == table(clean_store, name)
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, store):
+    clicks = spark.range(0, 40_000, 1, 8).selectExpr(
+        "date'2024-03-01' AS agg_date", "'mail' AS utm_medium", "sha2(cast(id AS string), 256) AS target_id", "id AS click_count")
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "256k")
+    try:
+        store.replace_days("click_counts", clicks, [dt.date(2024, 3, 1)], AT)
+    finally:
+        spark.conf.set(name, before)
+    stored = store.read("click_counts")
+    assert stored.count() == 40_000
+    assert len(stored.inputFiles()) > 1
