@@ -21,7 +21,7 @@ from clicktide.llm.nearest import top_k
 from clicktide.llm.passage_dedup import remove_passages, repeated_passages
 from clicktide.llm.shingle_join import group_near_duplicates
 from clicktide.llm.token_counts import count_tokens
-from clicktide.llm.token_records import read_record, read_records, record_starts, write_records
+from clicktide.llm.token_records import WordEncoder, read_record, read_records, record_starts, write_records
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, score double"
@@ -70,6 +70,14 @@ def test_token_records_round_trip(spark, docs, empty):
         assert read_record(f, rows[5].offset, rows[5].n_bytes)[0] == rows[5].doc_id
 
 
+@pytest.mark.parametrize("text", [
+    "Sun, MOON. rain! it's I'LL a.b ab.. ab.! 3.5 ... x", "<|endoftext|> <|ENDOFTEXT|>. sun<|endoftext|>rain",
+    "É. naïve, ß? İ. Ȧ; e\u0301. \u212a.", "long" * 50 + ".", "", None])
+def test_words_are_encoded_as_in_whole_texts(text):
+    encoder = WordEncoder(f"{TOKENIZERS}/word_bpe_49k.json")
+    assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_token_counts_equal_the_library(docs):
     from tokenizers import Tokenizer
 
