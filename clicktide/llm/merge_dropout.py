@@ -1,15 +1,19 @@
 """Encoding and lossless decoding with a SentencePiece BPE model and merge dropout.
 
 Pieces are merged from an agenda, best score first. Each candidate merge is
-skipped when a keyed hash of it falls below the dropout rate, so one text has
-many segmentations (another per seed), all made of the model's own pieces and
-all decoding to the text itself. Without dropout the ids are those of the
-sentencepiece library.
+skipped with the dropout rate, drawn anew for every occurrence of a word from
+the seed, the text and the word's place in it. So a word, like a text, has many
+segmentations, all made of the model's own pieces and all decoding to the text
+itself. Without dropout the ids are those of the sentencepiece library.
+
+What is drawn is how many merges succeed before the next one is skipped. A word
+is merged anew only when its skips have not been seen before.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import re
 import struct
 from functools import cache
@@ -22,11 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from clicktide.llm.columns import lists, share_package, with_text_columns
-from clicktide.llm.memo import Memo
 from clicktide.llm.words import mix
 
-#: Different segmentations that one word can have within a run.
-VARIANTS = 2
+#: Segmentations that a worker remembers.
+STORED = 1_500_000
 _BLANK = "▁"
 _CHUNK = re.compile(r" *[^ \n]+|\n| +")
 
@@ -56,14 +59,20 @@ class DropoutEncoder:
         self.pieces = sorted(scores, key=lambda piece: -scores[piece])
         self.joined = {piece[i:i + 2] for piece in self.pieces for i in range(len(piece) - 1)}
         self.ranks = {piece: rank for rank, piece in enumerate(self.pieces)}
-        self.dropout, self.seed = int(dropout * 2**32), seed
-        self.variants = [Memo(lambda chunk, v=v: self._word(chunk, v), 600_000)
-                         for v in range(VARIANTS if dropout else 1)]
-
-    def _chunk(self, chunk: str, variant: int) -> bytes:
-        """Ids of one word with its leading blanks, as little-endian 32-bit integers."""
-        rank_of, pieces, limit, end = self.ranks.get, self.pieces, self.dropout, len(chunk)
-        key = crc32(chunk.encode(), self.seed * VARIANTS + variant & 0xFFFFFFFF) if limit else 0
+        self.seed = seed
+        #: Merges between skips are log(u) times this, for u drawn from (0, 1].
+        self.spacing = 0.0 if dropout >= 1 else 1 / math.log1p(-dropout) if dropout > 0 else -math.inf
+        #: By word, or (word or such a pair, merges before the next skip): merges tried, and ids.
+        self.known: dict[str | tuple, tuple[int, bytes]] = {}
+
+    def _merge(self, chunk: str, gap: int, state: int) -> tuple[str | tuple, int, bytes]:
+        """One word with its leading blanks, merged with the skips that gap and state give.
+
+        Returns the skips as a key of known, the merges tried since the last
+        one, and the ids as little-endian 32-bit integers.
+        """
+        rank_of, pieces, end = self.ranks.get, self.pieces, len(chunk)
+        key, tried = chunk, 0
         agenda = [rank << 32 | i for i in range(end - 1) if (rank := rank_of(chunk[i:i + 2])) is not None]
         heapq.heapify(agenda)
         at = [*chunk, ""]  # the last item stands after the end and, as at[-1], before the start
@@ -74,8 +83,11 @@ class DropoutEncoder:
             left, j = at[i], after[i]
             if not left or not at[j] or left + at[j] != both:
                 continue
-            if limit and ((key ^ best) * 0x9E3779B97F4A7C15 >> 20) & 0xFFFFFFFF < limit:
+            if tried == gap:
+                key, tried = (key, gap), 0
+                gap, state = self._next(state)
                 continue
+            tried += 1
             at[i], at[j] = both, ""
             after[i] = k = after[j]
             before[k] = i
@@ -90,29 +102,46 @@ class DropoutEncoder:
                 out.append(known)
             else:
                 out += [self.byte_ids[b] for b in piece.encode()]
-        return struct.pack(f"<{len(out)}i", *out)
+        return key, tried, struct.pack(f"<{len(out)}i", *out)
+
+    def _next(self, state: int) -> tuple[int, int]:
+        """Merges up to the next skip, and the state to draw the one after it from."""
+        state = (state ^ state >> 29) * 0xBF58476D1CE4E5B9 + 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF
+        return int(math.log(((state >> 11) + 1) / 2**53) * self.spacing), state
 
-    def _word(self, chunk: str, variant: int) -> bytes:
+    def _word(self, chunk: str, gap: int, state: int) -> bytes:
         """A chunk's ids; a mark that merges with no letter before it is looked up alone."""
         if chunk[-1] in ".,;:!?" and len(chunk) > 2 and chunk[-2:] not in self.joined:
-            memo = self.variants[variant]
-            return memo[chunk[:-1]] + memo[chunk[-1]]
-        return self._chunk(chunk, variant)
+            return self._word(chunk[:-1], gap, state) + self._word(chunk[-1], gap, state)
+        key, first, later = chunk, gap, state
+        while (found := self.known.get(key)) is not None:
+            if gap >= found[0]:
+                return found[1]
+            key = key, gap
+            gap, state = self._next(state)
+        key, tried, ids = self._merge(chunk, first, later)
+        if len(chunk) <= 64:
+            if len(self.known) >= STORED:
+                self.known.clear()
+            self.known[key] = tried, ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Ids of a text, as little-endian 32-bit integers; none for the empty text."""
         if not text:
             return b""
         chunks = _CHUNK.findall(" " + text)
-        if len(self.variants) == 1:
-            return b"".join(map(self.variants[0].__getitem__, chunks))
-        text_key = np.uint64(crc32(text.encode(), self.seed & 0xFFFFFFFF))
-        turn = mix(np.arange(len(chunks), dtype=np.uint64) + (text_key << np.uint64(32))) % np.uint64(VARIANTS)
-        made = [b""] * len(chunks)
-        for v, memo in enumerate(self.variants):
-            own = np.flatnonzero(turn == v).tolist()
-            for i, ids in zip(own, map(memo.__getitem__, map(chunks.__getitem__, own))):
-                made[i] = ids
+        if self.spacing == -math.inf:
+            gaps = states = [1 << 62] * len(chunks)
+        else:
+            text_key = np.uint64(crc32(text.encode(), self.seed & 0xFFFFFFFF))
+            drawn = mix(np.arange(len(chunks), dtype=np.uint64) + (text_key << np.uint64(32)))
+            gaps = (np.log(((drawn >> np.uint64(11)) + np.uint64(1)) / 2**53) * self.spacing).astype(np.int64).tolist()
+            states = drawn.tolist()
+        made, known, word, new = [], self.known.get, self._word, (1 << 63, b"")
+        for chunk, gap, state in zip(chunks, gaps, states):
+            tried, ids = known(chunk, new)
+            made.append(ids if gap >= tried else word(chunk, gap, state))
         return b"".join(made)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:

@@ -7,6 +7,7 @@ import os
 import random
 import tempfile
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from clicktide.llm import language, toxicity
 from clicktide.llm.components import components
 from clicktide.llm.decontaminate import find_overlaps
 from clicktide.llm.line_dedup import dedup_lines
-from clicktide.llm.merge_dropout import decode_pieces, encode_pieces
+from clicktide.llm.merge_dropout import DropoutEncoder, decode_pieces, encode_pieces
 from clicktide.llm.nearest import top_k
 from clicktide.llm.passage_dedup import remove_passages, repeated_passages
 from clicktide.llm.shingle_join import group_near_duplicates
@@ -102,6 +103,19 @@ def test_pieces_vary_and_decode_to_the_text(docs):
     assert any(other[r.doc_id, r.text] != r.piece_ids for r in found)
 
 
+def test_each_occurrence_of_a_word_is_merged_anew():
+    encoder = DropoutEncoder(f"{TOKENIZERS}/piece_bpe_32k.model", 0.1, 0)
+    plain = DropoutEncoder(f"{TOKENIZERS}/piece_bpe_32k.model", 0.0, 0)
+    for word in ("sun", "international"):
+        whole, (merges, _) = plain.encode(word), plain.known[" " + word]
+        forms = Counter(encoder.encode(f"{word} {i}")[:len(whole)] for i in range(20_000))
+        assert len(forms) > 2
+        assert 0.9 ** merges - 0.02 < forms[whole] / 20_000 < 0.95  # other merges can make up for a skipped one
+    text = " ".join(["international"] * 50)
+    again = DropoutEncoder(f"{TOKENIZERS}/piece_bpe_32k.model", 0.1, 0)
+    assert again.encode(text) == encoder.encode(text)  # whatever was encoded before
+
+
 def test_lines_stay_in_the_smallest_document(docs, empty):
     found = {(r.doc_id, r.text): r for r in dedup_lines(docs).collect()}
     with_footer = [i for (i, t) in found if t and "footer" in t]
