@@ -26,17 +26,26 @@ INDEX_BYTES = 32 << 20
 
 def winnow(words: Words, span: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of the fingerprints of all runs of span words."""
-    at, value = grams(words, GRAM)
-    width = span - GRAM + 1
+    _, place, at, value = runs(words, span)
+    place = np.unique(place)
+    return at[place], value[place]
+
+
+def runs(words: Words, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First word of every run of span words inside a text, and the number of its
+    fingerprint among all hashes; then those hashes' first words and values."""
+    gram = min(GRAM, span)
+    at, value = grams(words, gram)
+    width = span - gram + 1
     n = len(at) - width + 1
     if n <= 0:
-        return at[:0], value[:0]
+        return at[:0], at[:0], at, value
     least, place = value[:n].copy(), np.arange(n)
     for j in range(1, width):
         lower = value[j:j + n] < least
         least[lower], place[lower] = value[j:j + n][lower], np.flatnonzero(lower) + j
-    place = np.unique(place[at[width - 1:] - at[:n] == width - 1])  # windows inside one text
-    return at[place], value[place]
+    inside = at[width - 1:] - at[:n] == width - 1  # windows inside one text
+    return at[:n][inside], place[inside], at, value
 
 
 class BenchmarkIndex:

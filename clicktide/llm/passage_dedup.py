@@ -1,9 +1,13 @@
 """Removing passages that other documents, or earlier places, already hold.
 
-Texts are cut into units at line ends and sentence marks. A unit is known by a
-128-bit digest of its words, so case, spacing and punctuation do not matter. The
-earliest occurrence of a digest, by document and place, stays; neighbouring
-later occurrences make up a repeated passage.
+A passage is sought as runs of min_words words, at any place of a text: wherever
+an earlier document holds such a run, its words are repeated, and neighbouring
+runs make up the whole passage. Only words count, so case, spacing, punctuation
+and sentence ends do not matter.
+
+Most runs occur once. So the texts' fingerprints are compared first, which are
+few, and chosen so that equal runs have equal ones. Only runs whose fingerprint
+occurs again are then compared themselves, by 128-bit digests.
 """
 
 from __future__ import annotations
@@ -14,69 +18,105 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.llm.columns import share_package, slices
-from clicktide.llm.words import ALPHANUMERIC, keys, mix, split_words
+from clicktide.llm.decontaminate import runs, winnow
+from clicktide.llm.words import ALPHANUMERIC, Words, keys, mix, split_words
 from clicktide.workspace import materialize
 
-_MARKS = np.isin(np.arange(256), np.frombuffer(b"\n.!?", np.uint8))
-_UNITS = ("id long, version long, at int, start int, stop int, n_words int, a long, b long, again boolean")
-
-
-def _units(batches):
-    """Every unit: its place, character offsets, word count, digest, and if the text held it before."""
-    names = [c.split()[0] for c in _UNITS.split(", ")]
-    for batch in batches:
-        for part in slices(batch, 2):
-            words = split_words(part.column(2), ALPHANUMERIC)
-            if not len(words.hash):
-                continue
-            marks = np.append(0, np.cumsum(_MARKS[words.data]))
-            new = np.append(True, (marks[words.start[1:]] > marks[words.stop[:-1]]) | (np.diff(words.row) > 0))
-            first = np.flatnonzero(new)
-            last = np.append(first[1:], len(new)) - 1
-            size = last - first + 1
-            place = np.arange(len(new)) - np.repeat(first, size)
-            a, b = (mix(np.add.reduceat(words.hash * keys(int(size.max()), seed)[place], first) + size.astype(np.uint64)).view(np.int64)
-                    for seed in (101, 202))
-            row = words.row[first]
-            character = np.append(0, np.cumsum((words.data & 0xC0) != 0x80))
-            origin = character[words.offsets[:-1]][row]
-            order = np.lexsort((np.arange(len(row)), a, row))
-            again = np.zeros(len(row), bool)
-            again[order[1:]] = (row[order[1:]] == row[order[:-1]]) & (a[order[1:]] == a[order[:-1]])
-            at = np.arange(len(row)) - np.searchsorted(row, row)
-            columns = [part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)),
-                       *(pa.array(x, pa.int32()) for x in (at, character[words.start[first]] - origin,
-                                                           character[words.stop[last]] - origin, size)),
-                       pa.array(a), pa.array(b), pa.array(again)]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+_PRINTS = "id long, version long, at int, print long"
+_RUNS = "id long, version long, at int, start int, stop int, a long, b long, again boolean"
+
+
+def _batch(part: pa.RecordBatch, row: np.ndarray, schema: str, *columns: pa.Array) -> pa.RecordBatch:
+    """Columns of a schema after the id and version of each one's text."""
+    own = pa.array(row)
+    return pa.RecordBatch.from_arrays([part.column(0).take(own), part.column(1).take(own), *columns],
+                                      names=[c.split()[0] for c in schema.split(", ")])
+
+
+def _first_words(words: Words) -> np.ndarray:
+    sizes = words.counts()
+    return np.cumsum(sizes) - sizes
+
+
+def _fingerprints(span: int):
+    """Every fingerprint and the place of its first word in the text."""
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch, 2):
+                words = split_words(part.column(2), ALPHANUMERIC)
+                at, value = winnow(words, span)
+                row = words.row[at]
+                yield _batch(part, row, _PRINTS, pa.array(at - _first_words(words)[row], pa.int32()), pa.array(value.view(np.int64)))
+    return run
+
+
+def _repeatable_runs(span: int):
+    """Runs whose fingerprint is listed: place, character offsets, digest, and if the text held it before."""
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch, 2):
+                words = split_words(part.column(2), ALPHANUMERIC)
+                begin = _first_words(words)
+                listed = np.zeros(len(words.hash), bool)
+                sizes = part.column(3).value_lengths().to_numpy()
+                listed[np.repeat(begin, sizes) + part.column(3).flatten().to_numpy()] = True
+                first, place, at, _ = runs(words, span)
+                first = first[listed[at[place]]]
+                a, b = np.zeros((2, len(first)), np.uint64)
+                for j, (key_a, key_b) in enumerate(zip(keys(span, 101), keys(span, 202))):
+                    value = words.hash[first + j]
+                    a += value * key_a
+                    b += value * key_b
+                a, b = mix(a).view(np.int64), mix(b).view(np.int64)
+                row = words.row[first]
+                # Equal runs of a text follow each other here; one that overlaps the first is no repeat.
+                order = np.lexsort((first, a, row))
+                new = np.ones(len(order), bool)
+                new[1:] = (row[order[1:]] != row[order[:-1]]) | (a[order[1:]] != a[order[:-1]])
+                earliest = first[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+                again = np.zeros(len(order), bool)
+                again[order] = first[order] - earliest >= span
+                character = np.append(0, np.cumsum((words.data & 0xC0) != 0x80))
+                origin = character[words.offsets[:-1]][row]
+                yield _batch(part, row, _RUNS, *(pa.array(x, pa.int32()) for x in (
+                    first - begin[row], character[words.start[first]] - origin, character[words.stop[first + span - 1]] - origin)),
+                    pa.array(a), pa.array(b), pa.array(again))
+    return run
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 20, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Passages to remove: doc_id, version, start, stop, n_words and first_doc_id.
 
-    A passage is a run of units that each occur earlier, in a smaller doc_id or
-    before in the same text, of min_words words or more. start and stop are
-    character offsets in the original text, and first_doc_id is the smallest
-    document that holds a unit of it. version is a hash of the text: rows that
-    share a doc_id count as one document, yet each keeps its own offsets. Rows
-    without a doc_id and texts without words have no passages.
+    All words that lie in a run of min_words words which occurs earlier, in a
+    smaller doc_id or before in the same text, belong to a passage; runs that
+    overlap or touch make up one. start and stop are character offsets in the
+    original text, and first_doc_id is the smallest document that holds a run of
+    it. version is a hash of the text: rows that share a doc_id count as one
+    document, yet each keeps its own offsets. Rows without a doc_id and texts
+    of fewer words have no passages.
 
-    Digests are counted with partial sums before the shuffle; texts do not move.
+    Fingerprints and digests are counted with partial sums before the shuffle;
+    texts move only to meet the places of their repeated fingerprints.
     """
     share_package(docs)
-    units = (docs.where(F.col(doc_id).isNotNull())
-             .select(F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
-             .mapInArrow(_units, _UNITS))
-    # Materialized, so that the join below shuffles both sides anew and can split a hot digest.
-    shared = materialize(units.groupBy("a", "b").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+    texts = (docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull())
+             .select(F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text")))
+    prints = texts.mapInArrow(_fingerprints(min_words), _PRINTS)
+    # Materialized, so that the joins below shuffle both sides anew and can split a hot key.
+    common = materialize(prints.groupBy("print").count().where("count > 1").select("print"))
+    places = materialize(prints.join(common, "print").groupBy("id", "version").agg(F.collect_set("at").alias("places")))
+    found = (texts.join(places, ["id", "version"]).select("id", "version", "text", "places")
+             .mapInArrow(_repeatable_runs(min_words), _RUNS))
+    shared = materialize(found.groupBy("a", "b").agg(F.min("id").alias("least"), F.max("id").alias("most"))
                          .where("least < most").select("a", "b", "least"))
-    later = (units.join(shared, ["a", "b"], "left").where(F.col("again") | (F.col("id") > F.col("least")))
-             .select("id", "version", "at", "start", "stop", "n_words", F.coalesce("least", "id").alias("least")).distinct())
-    run = F.col("at") - F.row_number().over(Window.partitionBy("id", "version").orderBy("at"))
-    return (later.withColumn("run", run).groupBy("id", "version", "run")
-            .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("n_words").alias("n_words"),
-                 F.min("least").alias("first_doc_id"))
-            .where(F.col("n_words") >= min_words)
+    later = (found.join(shared, ["a", "b"], "left").where(F.col("again") | (F.col("id") > F.col("least")))
+             .select("id", "version", "at", "start", "stop", F.coalesce("least", "id").alias("least")))
+    order = Window.partitionBy("id", "version").orderBy("at")
+    apart = F.coalesce(F.col("at") - F.lag("at").over(order) > min_words, F.lit(True))
+    return (later.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(order))
+            .groupBy("id", "version", "passage")
+            .agg(F.min("start").alias("start"), F.max("stop").alias("stop"),
+                 (F.max("at") - F.min("at") + min_words).cast("long").alias("n_words"), F.min("least").alias("first_doc_id"))
             .select(F.col("id").alias("doc_id"), "version", "start", "stop", "n_words", "first_doc_id"))
 
 

@@ -134,6 +134,33 @@ def test_repeated_passages_are_cut_by_their_offsets(spark):
     assert kept == {1: shared, 2: "Só begins. . It ends here.", 3: rows[2][1], 4: None}
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    draw = random.Random(3)
+    own = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    held = own(60)
+    held[9] += "."
+    held[30] += "."
+    inner = held[10:31]  # a whole sentence of the passage, held alone by the first document
+    texts = [own(9) + inner[-8:] + own(30), own(40) + held + own(5), own(7) + held[3:55] + own(9), held[:19] + own(3) + held[40:],
+             own(3) + inner[:12] + own(25), ["same"] * 70, own(10) + held[:25] + held[30:52] + own(4), own(12)]
+    same = own(22)
+    texts.append(same + own(5) + same)
+    found = {}
+    rows = [(i, " ".join(t), 0.0) for i, t in enumerate(texts)]
+    for r in repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect():
+        part = rows[r.doc_id][1][r.start:r.stop].split()
+        assert len(part) == r.n_words
+        found.setdefault(r.doc_id, set()).update(range(at := len(rows[r.doc_id][1][:r.start].split()), at + len(part)))
+    expected, seen = {}, set()
+    for i, t in enumerate([w.strip(".") for w in t] for t in texts):
+        runs = [tuple(t[j:j + 20]) for j in range(len(t) - 19)]
+        for j, run in enumerate(runs):
+            if run in seen or run in runs[:max(0, j - 19)]:
+                expected.setdefault(i, set()).update(range(j, j + 20))
+        seen.update(runs)
+    assert found == expected and set(range(7, 59)) == found[2]
+
+
 def test_benchmark_passages(spark, docs, empty):
     source = passage(2, 200).split()
     items = spark.createDataFrame([(1, " ".join(source[50:70]).upper()), (2, "another TEXT"), (3, None), (None, "x"), (4, "absent words")],
