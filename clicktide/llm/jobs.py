@@ -64,7 +64,8 @@ def shared_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 vectors of highest inner product for every twentieth vec_id, in steps of 1/64."""
-    steps = read(spark, root, "embeddings").select(
+    # floor() gives integers, also for components that are not finite.
+    steps = read(spark, root, "embeddings").where(nearest.is_finite(F.col("embedding"))).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double")).alias("vector"))
     found = nearest.top_k(steps, steps.where(F.col("vec_id") % 20 == 0), k=20)
     return found.withColumn("score", F.col("score").cast("long"))

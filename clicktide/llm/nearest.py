@@ -11,7 +11,7 @@ import heapq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.llm.columns import share_package
@@ -119,6 +119,11 @@ def _pack(rows: DataFrame, block: str, tree: bool) -> DataFrame:
     return rows.groupBy(block, "dims").applyInArrow(pack, "block long, dims int, ids binary, vectors binary, kind string")
 
 
+def is_finite(vector: Column) -> Column:
+    """Whether an array holds neither NULL nor non-finite values."""
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id", vector: str = "vector") -> DataFrame:
     """query_id, rank (from 1), vec_id and score of each query's k best vectors.
 
@@ -133,9 +138,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "ve
     """
     def clean(df):
         v = F.col(vector).cast("array<double>")
-        finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return (df.select(F.col(vec_id).cast("long").alias("id"), v.alias("vector"), F.size(v).alias("dims"))
-                .where(F.col("id").isNotNull() & (F.col("dims") > 0) & finite).distinct())
+                .where(F.col("id").isNotNull() & (F.col("dims") > 0) & is_finite(F.col("vector"))).distinct())
 
     rows, asked = clean(vectors), clean(queries)
     shards = 1 + vectors.count() // SHARD_ROWS

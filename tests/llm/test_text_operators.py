@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clicktide.llm import language, toxicity
+from clicktide.llm import jobs, language, toxicity
 from clicktide.llm.components import components
 from clicktide.llm.decontaminate import find_overlaps
 from clicktide.llm.line_dedup import dedup_lines
@@ -213,6 +213,15 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert [found[q, k + 1] for k in range(5)] == [(i, score[i]) for i in order]
 
 
+def test_vectors_that_are_not_finite_are_no_neighbours(spark):
+    root = tempfile.mkdtemp(prefix="vectors-")
+    odd = [[float("inf"), 1.0], [float("nan"), 1.0], [None, 1.0], [1.0, float("-inf")]]
+    rows = [(i, [1.0, i / 64]) for i in range(30)] + [(i + 37, v) for i, v in enumerate(odd)]  # 40 also asks
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{root}/embeddings.parquet")
+    found = jobs.nearest_vectors(spark, root).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(q, i) for q in (0, 20) for i in (range(1, 21) if q == 0 else [*range(29, 20, -1), *range(19, 8, -1)])]
+
+
 def test_languages_and_toxicity_on_held_out_documents(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
