@@ -110,22 +110,29 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
         sample_bytes: int = SAMPLE_BYTES, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Learn the non-NULL languages of labelled texts.
 
-    From each language about sample_rows texts are drawn by a hash of the text,
-    and from each a piece at a place that the hash gives, sample_bytes in all at
-    most: this bounds the model, whatever the input's size.
+    Each language's sample_rows different texts of smallest hash are drawn, and
+    from each a piece at a place that the hash gives, sample_bytes in all at
+    most: this bounds the model, whatever the input's size. Copies of a text
+    count once.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("draw"))
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    chosen, length = F.lit(False), F.lit(0)
+    sizes = {r["lang"]: r["count"] for r in rows.select("lang", "draw").distinct().groupBy("lang").count().collect()}
+    near, length = F.lit(False), F.lit(0)
     for name, size in sizes.items():
         is_this = F.col("lang") == name
-        chosen |= is_this & (F.pmod("draw", F.lit(1_000_000)) < int(1_000_000 * min(1, sample_rows / size)))
+        # Hashes are spread evenly, so about twice as many texts as are drawn lie below this one.
+        highest = min((2 * sample_rows + 100) * 2**64 // size - 2**63, 2**63 - 1)
+        near |= is_this & (F.col("draw") <= highest)
         length = F.when(is_this, sample_bytes // min(sample_rows, size)).otherwise(length)
     begin = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - length, F.lit(1))) + 1
-    pieces = rows.where(chosen).select("lang", "draw", F.substring("text", begin.cast("int"), length).alias("piece"))
-    samples = dict.fromkeys(sizes, b"")
-    for row in pieces.orderBy("draw", "piece").collect():
+    pieces = (rows.where(near).select("lang", "draw", F.substring("text", begin.cast("int"), length).alias("piece"))
+              .groupBy("lang", "draw").agg(F.min("piece").alias("piece")))
+    samples, drawn = dict.fromkeys(sizes, b""), dict.fromkeys(sizes, 0)
+    for row in sorted(pieces.collect(), key=lambda r: r["draw"]):
+        drawn[row["lang"]] += 1
+        if drawn[row["lang"]] > sample_rows:
+            continue
         data = FOLD[np.frombuffer(row["piece"].encode(), np.uint8)]
         letters = np.where(_LETTERS[data], data, 32).astype(np.uint8).tobytes()
         samples[row["lang"]] = (samples[row["lang"]] + b" " + letters)[:sample_bytes]

@@ -233,6 +233,18 @@ def test_languages_and_toxicity_on_held_out_documents(spark, data_dir):
     assert flagged[1] > 0.6 and flagged[0] < 0.05
 
 
+def test_language_samples_of_many_texts_and_copies(spark):
+    many = spark.range(1_200_000).select(F.format_string("sun moon %d", "id").alias("text"), F.lit("en").alias("lang"))
+    model = language.fit(many, sample_rows=1)
+    assert len(model.automata[0].step) > 2
+    names = [f"{a}{b}" for a in WORDS[:5] for b in WORDS[5:]]
+    copies = spark.createDataFrame([(t, "en") for t in [*names, *["copied text"] * 5000]], "text string, lang string")
+    automaton = language.fit(copies).automata[0]
+    for name in names:
+        data = np.frombuffer(name.encode(), np.uint8)
+        assert automaton.phrases(data, np.array([0]), np.array([len(data)])).tolist() == [1]
+
+
 def test_models_without_examples(spark, empty):
     texts = spark.createDataFrame([(1, "some text", 0.0), (2, None, 0.0), (3, "123", 0.0)], SCHEMA)
     model = toxicity.fit(empty, spark.createDataFrame([], "doc_id long, toxic int"))
