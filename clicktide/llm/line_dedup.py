@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.workspace import materialize
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -49,7 +51,9 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     else:
         shared = (lines.select("digest", "id").distinct().groupBy("digest")
                   .agg(F.min("id").alias("keeper"), F.count("id").alias("n")).where(F.col("n") >= min_documents))
-    dropped = (lines.join(shared.select("digest", "keeper"), "digest").where(F.col("id") > F.col("keeper"))
+    # Materialized, so that the join shuffles both sides anew and can split a hot digest.
+    shared = materialize(shared.select("digest", "keeper"))
+    dropped = (lines.join(shared, "digest").where(F.col("id") > F.col("keeper"))
                .groupBy("id", "version").agg(F.array_sort(F.collect_set("at")).alias("_cuts")))
 
     cut = dropped.withColumnsRenamed({"id": "_cut_id", "version": "_cut_version"})

@@ -124,6 +124,23 @@ def test_lines_stay_in_the_smallest_document(docs, empty):
     assert dedup_lines(empty).count() == 0
 
 
+def test_a_hot_line_is_dealt_to_several_join_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        text = F.concat_ws("\n", F.lit("the very same line"), F.format_string("own line number %d", F.col("id") % 15_000))
+        found = dedup_lines(spark.range(0, 20_000, 1, 16).select(F.col("id").alias("doc_id"), text.alias("text")))
+        assert sum(r.n_dropped for r in found.collect()) == 19_999 + 5_000
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def test_repeated_passages_are_cut_by_their_offsets(spark):
     shared = passage(7, 60) + "."
     rows = [(1, shared, 0.0), (2, "Só begins. " + shared + " It ends here.", 0.0), (3, passage(8, 80), 0.0), (4, None, 0.0)]
