@@ -10,10 +10,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clicktide.llm import jobs, language, toxicity
+from clicktide.llm import jobs, language, merge_dropout, toxicity
 from clicktide.llm.components import components
 from clicktide.llm.decontaminate import find_overlaps
 from clicktide.llm.line_dedup import dedup_lines
@@ -103,17 +104,28 @@ def test_pieces_vary_and_decode_to_the_text(docs):
     assert any(other[r.doc_id, r.text] != r.piece_ids for r in found)
 
 
+def pieces(dropout: float, *texts: str) -> list[list[int]]:
+    return DropoutEncoder(f"{TOKENIZERS}/piece_bpe_32k.model", dropout, 0).encode(pa.array(texts)).to_pylist()
+
+
 def test_each_occurrence_of_a_word_is_merged_anew():
-    encoder = DropoutEncoder(f"{TOKENIZERS}/piece_bpe_32k.model", 0.1, 0)
-    plain = DropoutEncoder(f"{TOKENIZERS}/piece_bpe_32k.model", 0.0, 0)
     for word in ("sun", "international"):
-        whole, (merges, _) = plain.encode(word), plain.known[" " + word]
-        forms = Counter(encoder.encode(f"{word} {i}")[:len(whole)] for i in range(20_000))
+        whole, = pieces(0.0, word)
+        merges = len(" " + word) - len(whole)
+        forms = Counter(tuple(ids[:len(whole)]) for ids in pieces(0.1, *(f"{word} {i}" for i in range(20_000))))
         assert len(forms) > 2
-        assert 0.9 ** merges - 0.02 < forms[whole] / 20_000 < 0.95  # other merges can make up for a skipped one
+        assert 0.9 ** merges - 0.02 < forms[tuple(whole)] / 20_000 < 0.95  # other merges can make up for a skipped one
     text = " ".join(["international"] * 50)
-    again = DropoutEncoder(f"{TOKENIZERS}/piece_bpe_32k.model", 0.1, 0)
-    assert again.encode(text) == encoder.encode(text)  # whatever was encoded before
+    assert pieces(0.1, text, text)[1] == pieces(0.1, "before", text)[1]  # whatever else is encoded with it
+
+
+def test_agendas_worked_off_together_equal_single_heaps(monkeypatch):
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("aeinorst é漢\n", k=draw.randrange(200))) for _ in range(300)] + ODD
+    together = {rate: pieces(rate, *texts) for rate in (0.0, 0.1, 0.5, 1.0)}
+    monkeypatch.setattr(merge_dropout, "TOGETHER", 0)
+    for rate, found in together.items():
+        assert pieces(rate, *texts) == found
 
 
 def test_lines_stay_in_the_smallest_document(docs, empty):
