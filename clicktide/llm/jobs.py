@@ -34,7 +34,7 @@ def write_token_records(spark: SparkSession, root: str) -> DataFrame:
     """Token records of all documents, written and read back, with each record's place among all ids."""
     path = new_work_dir(spark, "token-records")
     token_records.write_records(read(spark, root, "documents"), path, tokenizer("word_bpe_49k.json"), end_id=2)
-    return (token_records.record_starts(token_records.read_records(spark, path).drop("ids"))
+    return (token_records.record_starts(token_records.read_index(spark, path))
             .select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset", "n_bytes"))
 
 

@@ -31,7 +31,9 @@ from pyspark.sql import functions as F
 from clicktide.llm.columns import share_package, slices
 from clicktide.llm.memo import Memo
 
+#: A file ends after so many records or bytes, whichever comes first.
 RECORDS_PER_FILE = 4096
+FILE_BYTES = 16 << 20
 
 
 def masked_crc(data: bytes) -> int:
@@ -132,20 +134,39 @@ def write_records(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
     def run(batches):
         words = encoder(tokenizer_file)
         end = np.array([end_id], f"<u{words.width}")
+        records, size = [], 0
+
+        def file():
+            """A row with all bytes of one file but its last line feed, which the text writer adds."""
+            return pa.RecordBatch.from_arrays([pa.array([b"".join(records)[:-1]], pa.binary())], names=["records"])
+
         for batch in batches:
             for part in map(pa.RecordBatch.to_pydict, slices(batch, 1)):
-                yield pa.RecordBatch.from_arrays([pa.array(
-                    [frame(i, np.concatenate([words.encode(t), end]), words.width)
-                     for i, t in zip(part["doc_id"], part["text"])], pa.binary())], names=["record"])
-
-    # The text writer puts a string's bytes down as they are and ends each with a line feed.
-    (ordered.mapInArrow(run, "record binary")
-     .select(F.expr("cast(substring(record, 1, length(record) - 1) as string)").alias("value"))
-     .write.option("maxRecordsPerFile", records_per_file).text(f"{path}/data"))
+                for i, t in zip(part["doc_id"], part["text"]):
+                    records.append(frame(i, np.concatenate([words.encode(t), end]), words.width))
+                    size += len(records[-1])
+                    if len(records) >= records_per_file or size >= FILE_BYTES:
+                        yield file()
+                        records, size = [], 0
+        if records:
+            yield file()
+
+    # The text writer puts a string's bytes down as they are.
+    (ordered.mapInArrow(run, "records binary").select(F.col("records").cast("string").alias("value"))
+     .write.option("maxRecordsPerFile", 1).text(f"{path}/data"))
     spark = docs.sparkSession
     read_records(spark, path).drop("ids").write.parquet(f"{path}/index")
 
 
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """The index of a folder of records: all that read_records gives but the ids.
+
+    It was made by reading the finished files back, so its counts and checksums
+    are those of what is stored.
+    """
+    return spark.read.parquet(f"{path}/index")
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """All records: file, offset, n_bytes, doc_id, n_tokens, ids_crc32 and ids.
 
