@@ -32,19 +32,19 @@ def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """The batch cut into runs of rows holding about SLICE_BYTES of text each."""
+def slices(batch: pa.RecordBatch, column: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch cut into runs of rows holding about size bytes of text each."""
     if not batch.num_rows:
         return
     _, offsets = as_bytes(batch.column(column))
-    piece = offsets[:-1] // SLICE_BYTES
+    piece = offsets[:-1] // size
     edges = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
     for a, b in zip(edges, edges[1:]):
         yield batch.slice(a, b - a)
 
 
 def with_text_columns(df: DataFrame, text: str, fields: list[T.StructField],
-                      start: Callable[[], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
+                      start: Callable[[], Callable[[pa.Array], list[pa.Array]]], slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """df with columns computed from its text column.
 
     start runs once per task and returns the function from a slice of texts to
@@ -61,7 +61,7 @@ def with_text_columns(df: DataFrame, text: str, fields: list[T.StructField],
     def run(batches):
         compute = start()
         for batch in batches:
-            for part in slices(batch, at):
+            for part in slices(batch, at, slice_bytes):
                 yield pa.RecordBatch.from_arrays(
                     [part.column(i) for i in kept] + compute(part.column(at)), names=names)
 

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.llm import decontaminate, language, line_dedup, merge_dropout, nearest, passage_dedup
-from clicktide.llm import shingle_join, token_counts, token_records, toxicity
+from clicktide.llm import decontaminate, fill_middle, language, line_dedup, merge_dropout, nearest, packing
+from clicktide.llm import passage_dedup, periodic_runs, shingle_join, token_counts, token_records, toxicity
 from clicktide.workspace import new_work_dir
 
 
@@ -106,3 +106,34 @@ def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose sets of 3-word shingles are 90 % alike."""
     return shingle_join.group_near_duplicates(read(spark, root, "documents"), words=3, similarity=0.9)
+
+
+def digest(text):
+    """Hexadecimal SHA-256 of a text column's UTF-8 bytes."""
+    return F.sha2(F.col(text).cast("binary") if isinstance(text, str) else text.cast("binary"), 256)
+
+
+def middle_filling(spark: SparkSession, root: str) -> DataFrame:
+    """Documents cut between lines and rearranged for filling the middle, with digests of output and restored text."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    return fill_middle.fill_middle(docs, seed=7).select(
+        "doc_id", F.col("n_units").alias("n"), F.col("fim_form").alias("form"), "prefix_chars", "middle_chars",
+        digest("fim_text").alias("output_sha256"), digest(fill_middle.restored()).alias("restored_sha256"))
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document stands in sequences of 1024 tokens, similar documents side by side."""
+    pieces = packing.pack_documents(read(spark, root, "documents"), tokenizer("byte_bpe_50k.json"), end_id=0)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def loop_report(docs: DataFrame) -> DataFrame:
+    """Per document, its periodic runs, the most repetitive one, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    best = F.aggregate("periodic_runs", F.get("periodic_runs", F.lit(0)), lambda a, b: F.when(more(b, a), b).otherwise(a))
+    listed = F.transform("periodic_runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("best", best).select(
+        "doc_id", F.size("periodic_runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        digest(F.array_join(listed, "")).alias("runs_sha256"), digest("collapsed_text").alias("collapsed_sha256")))

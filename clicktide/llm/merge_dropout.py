@@ -28,6 +28,8 @@ from clicktide.llm.words import mix
 
 #: Longest stretch merged together with others; a longer one gets a heap of its own.
 TOGETHER = 128
+#: Text encoded at once; the agendas take some 200 times as much memory.
+SLICE_BYTES = 1 << 18
 _BLANK = "▁"
 _NONE, _APART = -1, -2
 _IDLE = np.iinfo(np.int64).max
@@ -247,7 +249,7 @@ def encode_pieces(df: DataFrame, model_file: str, dropout: float = 0.1, seed: in
         encode = encoder(model_file, dropout, seed).encode
         return lambda texts: [encode(texts)]
 
-    return with_text_columns(df, text, [T.StructField("piece_ids", T.ArrayType(T.IntegerType()))], start)
+    return with_text_columns(df, text, [T.StructField("piece_ids", T.ArrayType(T.IntegerType()))], start, SLICE_BYTES)
 
 
 def decode_pieces(df: DataFrame, model_file: str, ids: str = "piece_ids") -> DataFrame:
