@@ -163,31 +163,55 @@ def test_repeated_passages_are_cut_by_their_offsets(spark):
     assert kept == {1: shared, 2: "Só begins. . It ends here.", 3: rows[2][1], 4: None}
 
 
+def sentences(words):
+    """(first, stop) of the sentences of words, whose last words end in a full stop."""
+    ends = [i + 1 for i, w in enumerate(words) if w.endswith(".") or i == len(words) - 1]
+    return list(zip([0, *ends], ends))
+
+
 def test_repeated_passages_equal_brute_force(spark):
     draw = random.Random(3)
-    own = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
-    held = own(60)
-    held[9] += "."
-    held[30] += "."
-    inner = held[10:31]  # a whole sentence of the passage, held alone by the first document
-    texts = [own(9) + inner[-8:] + own(30), own(40) + held + own(5), own(7) + held[3:55] + own(9), held[:19] + own(3) + held[40:],
-             own(3) + inner[:12] + own(25), ["same"] * 70, own(10) + held[:25] + held[30:52] + own(4), own(12)]
-    same = own(22)
-    texts.append(same + own(5) + same)
-    found = {}
+    own = lambda n: [f"w{draw.randrange(10**6)}" + "." * (draw.random() < 0.15) for _ in range(n)]
+    held = [own(60) for _ in range(12)]
+    texts = []
+    for _ in range(60):
+        text = own(draw.randrange(30))
+        for _ in range(draw.randrange(4)):
+            part = draw.choice(held)
+            a = draw.randrange(len(part) - 5)
+            text += part[a:draw.randrange(a + 5, len(part) + 1)] + own(draw.randrange(30))
+        texts.append(text)
+    texts[40] += texts[40][:25]
     rows = [(i, " ".join(t), 0.0) for i, t in enumerate(texts)]
-    for r in repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect():
-        part = rows[r.doc_id][1][r.start:r.stop].split()
-        assert len(part) == r.n_words
-        found.setdefault(r.doc_id, set()).update(range(at := len(rows[r.doc_id][1][:r.start].split()), at + len(part)))
-    expected, seen = {}, set()
-    for i, t in enumerate([w.strip(".") for w in t] for t in texts):
-        runs = [tuple(t[j:j + 20]) for j in range(len(t) - 19)]
-        for j, run in enumerate(runs):
-            if run in seen or run in runs[:max(0, j - 19)]:
-                expected.setdefault(i, set()).update(range(j, j + 20))
-        seen.update(runs)
-    assert found == expected and set(range(7, 59)) == found[2]
+    found = {}
+    for r in repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect():
+        at, part = len(rows[r.doc_id][1][:r.start].split()), rows[r.doc_id][1][r.start:r.stop].split()
+        assert len(part) == r.n_words >= 20 and r.first_doc_id <= r.doc_id
+        found.setdefault(r.doc_id, set()).update(range(at, at + len(part)))
+    # Every sentence against its earliest occurrence, grown on both sides while the words are equal.
+    bare, earliest, expected = [[w.strip(".") for w in t] for t in texts], {}, {}
+    for i, t in enumerate(texts):
+        grown = set()
+        for a, b in sentences(t):
+            if b - a < 4:
+                continue
+            first = earliest.setdefault(tuple(bare[i][a:b]), (i, a))
+            if first != (i, a):
+                j, c = first
+                d = c + b - a
+                while a and c and bare[i][a - 1] == bare[j][c - 1]:
+                    a, c = a - 1, c - 1
+                while b < len(t) and d < len(texts[j]) and bare[i][b] == bare[j][d]:
+                    b, d = b + 1, d + 1
+                grown.update(range(a, b))
+        runs = [x for x in sorted(grown) if x - 1 not in grown]
+        for x in runs:
+            y = x
+            while y in grown:
+                y += 1
+            if y - x >= 20:
+                expected.setdefault(i, set()).update(range(x, y))
+    assert found == expected and len(found) > 15
 
 
 def test_benchmark_passages(spark, docs, empty):
