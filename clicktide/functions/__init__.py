@@ -10,9 +10,10 @@ from clicktide.functions.columns import (
     is_type,
     ntz,
     truncate_seconds,
+    wall_micros,
 )
 
 __all__ = [
     "channel_label", "click_label", "conversion_rate", "day_of", "default_channel",
-    "event_hour", "is_type", "ntz", "truncate_seconds",
+    "event_hour", "is_type", "ntz", "truncate_seconds", "wall_micros",
 ]

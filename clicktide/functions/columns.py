@@ -45,6 +45,13 @@ def truncate_seconds(time: Column | str) -> Column:
     return t - F.make_dt_interval(zero, zero, zero, F.extract(F.lit("SECOND"), t) % 1)
 
 
+def wall_micros(time: Column | str) -> Column:
+    """Microseconds of a wall-clock time since 1970, as if every day had 24 hours."""
+    t = _col(time)
+    seconds = F.unix_date(F.to_date(t)).cast("long") * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+
 def default_channel(channel: Column | str = "utm_medium", label: str = DIRECT_LABEL) -> Column:
     """Replace only a NULL channel with the direct-traffic label; '' stays."""
     return F.coalesce(_col(channel), F.lit(label))

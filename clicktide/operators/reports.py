@@ -76,12 +76,16 @@ def top_clicks(clicks: DataFrame, k: int = DEFAULT.top_k, direct: str = DIRECT_S
 
 def channel_series(summary: DataFrame, label: str = DIRECT_LABEL) -> DataFrame:
     """Per stored row: display label, and the four chart series with display defaults."""
-    return summary.select(
-        "agg_date", channel_label("utm_medium", label).alias("label"), "utm_medium",
-        "total_count",
-        F.coalesce(F.col("conversion_rate"), F.lit(0).cast("decimal(5,2)")).alias("conversion_rate"),
-        "total_amount",
-        F.coalesce(F.col("avg_duration_seconds"), F.lit(0).cast("bigint")).alias("avg_duration_seconds"))
+    name, *values = _series(label)
+    return summary.select("agg_date", name, "utm_medium", *values)
+
+
+def _series(label: str) -> list:
+    """A channel's display label and its four chart values."""
+    return [channel_label("utm_medium", label).alias("label"), F.col("total_count"),
+            F.coalesce(F.col("conversion_rate"), F.lit(0).cast("decimal(5,2)")).alias("conversion_rate"),
+            F.col("total_amount"),
+            F.coalesce(F.col("avg_duration_seconds"), F.lit(0).cast("bigint")).alias("avg_duration_seconds")]
 
 
 def available_dates(summary: DataFrame, limit: int = DEFAULT.date_limit) -> DataFrame:
@@ -162,6 +166,50 @@ def dashboard(summary: DataFrame, hourly: DataFrame, clicks: DataFrame,
                     F.coalesce("clicks", empty_clicks).alias("clicks")))
 
 
+def dashboard_pages(summary: DataFrame, hourly: DataFrame, clicks: DataFrame, day: _dt.date | None = None,
+                    label: str = DIRECT_LABEL) -> DataFrame:
+    """All that the dashboard page shows, one row for each summarised day or for the given one.
+
+    The day's headline figures; traffic, 24 hourly counts; channels, one entry
+    per stored row in the order of their ids (of their names, where rows have no
+    id); and top_clicks, the most clicked pairs. A day that the hourly or click
+    table lacks has an empty list there.
+    """
+    if day is not None:
+        summary, hourly, clicks = (_on_day(df, day) for df in (summary, hourly, clicks))
+    row = F.struct(*[c for c in ("id", "utm_medium") if c in summary.columns][:1], F.struct(*_series(label)).alias("shown"))
+    channels = summary.groupBy("agg_date").agg(F.array_sort(F.collect_list(row))["shown"].alias("channels"))
+    traffic = (dense_hourly_traffic(hourly).groupBy("agg_date")
+               .agg(F.array_sort(F.collect_list(F.struct("hour", "total_count")))["total_count"].alias("traffic")))
+    top = (top_clicks(clicks).groupBy("agg_date")
+           .agg(F.array_sort(F.collect_list(F.struct("rank", F.struct("label", "click_count").alias("shown"))))["shown"].alias("top_clicks")))
+    return (daily_kpis(summary).join(traffic, "agg_date", "left").join(channels, "agg_date").join(top, "agg_date", "left")
+            .select("agg_date", "total_count", "purchase_count", "avg_conversion_rate", "total_amount",
+                    F.coalesce("traffic", F.array().cast("array<bigint>")).alias("traffic"), "channels",
+                    F.coalesce("top_clicks", F.array().cast(top.schema["top_clicks"].dataType)).alias("top_clicks")))
+
+
+def refresh_audit(summary: DataFrame, hourly: DataFrame, clicks: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per stored day and result table: last_written_at and the refresh that wrote it.
+
+    Channel rows and clicks carry the time of their writing; it belongs to the
+    run that lists the day and was under way then, of several to the one that
+    started last. Hourly rows carry none, so for them the log of runs tells. What
+    no run accounts for has a NULL refresh_id.
+    """
+    listed = runs.select("refresh_id", "started_at", "ended_at", "hourly_written_at", F.explode(F.array_distinct("days")).alias("agg_date"))
+    written = [stored.groupBy("agg_date").agg(F.max(stamp).alias("last_written_at")).withColumn("result_table", F.lit(name))
+               for name, stored, stamp in (("channel_summary", summary, "updated_at"), ("click_counts", clicks, "created_at"))]
+    under_way = F.col("last_written_at").between(F.col("started_at"), F.col("ended_at"))
+    stamped = (written[0].unionByName(written[1]).join(listed, "agg_date", "left").groupBy("agg_date", "result_table", "last_written_at")
+               .agg(F.max(F.when(under_way, F.struct("started_at", "refresh_id")))["refresh_id"].alias("refresh_id")))
+    last = F.max(F.when(F.col("hourly_written_at").isNotNull(), F.struct("hourly_written_at", "refresh_id")))
+    logged = (hourly.select("agg_date").distinct().join(listed, "agg_date", "left").groupBy("agg_date").agg(last.alias("last"))
+              .select("agg_date", F.lit("hourly_traffic").alias("result_table"), F.col("last.hourly_written_at").alias("last_written_at"), "last.refresh_id"))
+    columns = ["agg_date", "result_table", "last_written_at", "refresh_id"]
+    return stamped.select(columns).unionByName(logged.select(columns))
+
+
 def channel_week_over_week(summary: DataFrame) -> DataFrame:
     """Per week (starting Monday) and channel: traffic, purchases and revenue against the week before.
 

@@ -461,7 +461,11 @@ STREAM_CHANNEL_SUMMARY_SQL = f"""WITH {DECODED_DOCS_CTE}, {clean_events_cte("ing
 {summary_sql("clean")}
 SELECT * FROM summary"""
 
-STREAM_BOT_DETECTION_SQL = f"""WITH {DECODED_DOCS_CTE}, {clean_events_cte("ingested")}
+# Documents that arrive at most seven days after their date.
+WITHIN_WEEK_CTE = """within_week AS (SELECT * FROM ingested
+                WHERE CAST(ingested_at AS DATE) <= CAST(occurred_at AS DATE) + INTERVAL 7 DAY)"""
+
+STREAM_BOT_DETECTION_SQL = f"""WITH {DECODED_DOCS_CTE}, {WITHIN_WEEK_CTE}, {clean_events_cte("within_week")}
 SELECT agg_date, ip, CAST(page_view_count AS BIGINT) AS page_view_count,
        CAST(purchase_count AS BIGINT) AS purchase_count FROM bots"""
 
@@ -469,9 +473,7 @@ STREAM_CLICK_COUNTS_SQL = f"""WITH {DECODED_DOCS_CTE}, {clean_events_cte("ingest
 SELECT agg_date, utm_medium, target_id, CAST(count(*) AS BIGINT) AS click_count
 FROM clean WHERE event_type = 'CLICK' GROUP BY 1, 2, 3"""
 
-STREAM_HOURLY_TRAFFIC_SQL = f"""WITH {DECODED_DOCS_CTE},
-within_week AS (SELECT * FROM ingested
-                WHERE CAST(ingested_at AS DATE) <= CAST(occurred_at AS DATE) + INTERVAL 7 DAY),
+STREAM_HOURLY_TRAFFIC_SQL = f"""WITH {DECODED_DOCS_CTE}, {WITHIN_WEEK_CTE},
 {clean_events_cte("within_week")}
 SELECT agg_date, CAST(hour(occurred_at) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS total_count
 FROM clean GROUP BY 1, 2"""
@@ -530,3 +532,87 @@ SELECT agg_date, utm_medium,
          CAST(coalesce(sum(amount) FILTER (WHERE event_type = 'PURCHASE'), 0) AS DOUBLE)
          / CAST(count(DISTINCT user_id) AS DOUBLE) END AS revenue_per_visitor
 FROM clean GROUP BY 1, 2"""
+
+
+def _turn_sql(as_of: str) -> str:
+    """Summary rows of the week before as_of, over the events and the documents that arrived before it."""
+    return f"""SELECT {SUMMARY_COLS} FROM (WITH {DECODED_DOCS_CTE},
+combined AS (SELECT {EVENT_COLS} FROM web_events
+             UNION ALL SELECT {EVENT_COLS} FROM ingested WHERE ingested_at < TIMESTAMP '{as_of} 00:00:00'),
+{clean_events_cte("combined")},
+{summary_sql("clean")}
+SELECT * FROM summary WHERE agg_date >= DATE '{as_of}' - INTERVAL 7 DAY AND agg_date < DATE '{as_of}')"""
+
+
+def _turn_days_sql(as_of: str) -> str:
+    """Days of the week before as_of that have an event by then."""
+    return f"""SELECT CAST(occurred_at AS DATE) AS d FROM (WITH {DECODED_DOCS_CTE}
+SELECT occurred_at FROM web_events
+UNION ALL SELECT occurred_at FROM ingested WHERE ingested_at < TIMESTAMP '{as_of} 00:00:00')
+WHERE occurred_at >= DATE '{as_of}' - INTERVAL 7 DAY AND occurred_at < DATE '{as_of}'"""
+
+
+_TURNS = ("2026-02-26", "2026-03-05", "2026-03-12")
+SUCCESSIVE_WEEKLY_REFRESHES_UNSTAMPED_SQL = f"""
+SELECT {SUMMARY_COLS} FROM saved_channel_summary
+WHERE agg_date NOT IN ({" UNION ALL ".join(map(_turn_days_sql, _TURNS))})
+UNION ALL {" UNION ALL ".join(map(_turn_sql, _TURNS))}"""
+
+BURST_IPS_SQL = """WITH loads AS (
+  SELECT CAST(occurred_at AS DATE) AS agg_date, ip, occurred_at, count(*) OVER (
+           PARTITION BY ip ORDER BY occurred_at RANGE BETWEEN INTERVAL 59999999 MICROSECOND PRECEDING AND CURRENT ROW) AS load
+  FROM web_events WHERE event_type = 'PAGE_VIEW' AND ip IS NOT NULL AND occurred_at IS NOT NULL)
+SELECT agg_date, ip, CAST(max(load) AS BIGINT) AS peak_views, first(occurred_at ORDER BY load DESC, occurred_at) AS peak_at,
+       CAST(count(*) AS BIGINT) AS burst_views
+FROM loads WHERE load >= 30 GROUP BY 1, 2"""
+
+PURCHASE_ATTRIBUTION_SQL = f"""WITH {CLEAN_EVENTS_CTE},
+bought AS (SELECT *, row_number() OVER () AS k FROM clean WHERE event_type = 'PURCHASE'),
+found AS (SELECT b.k, first(c.utm_medium ORDER BY c.occurred_at DESC, c.utm_medium) AS channel
+          FROM bought b JOIN clean c ON c.user_id = b.user_id AND c.utm_medium <> '직접유입'
+            AND c.occurred_at BETWEEN b.occurred_at - INTERVAL 7 DAY AND b.occurred_at
+          WHERE b.utm_medium = '직접유입' GROUP BY b.k)
+SELECT b.agg_date, coalesce(f.channel, b.utm_medium) AS utm_medium, CAST(count(*) AS BIGINT) AS purchase_count,
+       CAST(coalesce(sum(b.amount), 0) AS BIGINT) AS total_amount, CAST(count(f.channel) AS BIGINT) AS recovered_count
+FROM bought b LEFT JOIN found f ON f.k = b.k GROUP BY 1, 2"""
+
+CHANNEL_RETENTION_SQL = f"""WITH {CLEAN_EVENTS_CTE},
+seen AS (SELECT DISTINCT agg_date, utm_medium, user_id FROM clean WHERE user_id IS NOT NULL),
+back AS (SELECT DISTINCT s.agg_date, s.user_id FROM seen s JOIN seen l ON l.user_id = s.user_id
+         AND l.agg_date > s.agg_date AND l.agg_date <= s.agg_date + INTERVAL 7 DAY)
+SELECT s.agg_date, s.utm_medium, CAST(count(*) AS BIGINT) AS visitors, CAST(count(b.user_id) AS BIGINT) AS returned,
+       CAST(count(b.user_id) AS DOUBLE) / count(*) AS return_rate
+FROM seen s LEFT JOIN back b ON b.agg_date = s.agg_date AND b.user_id = s.user_id GROUP BY 1, 2"""
+
+PRODUCT_INTEREST_SQL = f"""WITH {CLEAN_EVENTS_CTE},
+viewed AS (SELECT DISTINCT session_id, substr(split_part(uri, '?', 1), 7) AS product FROM clean
+           WHERE event_type = 'PAGE_VIEW' AND session_id IS NOT NULL AND split_part(uri, '?', 1) LIKE '/item/_%'),
+bought AS (SELECT DISTINCT session_id, target_id AS product FROM clean
+           WHERE event_type = 'PURCHASE' AND session_id IS NOT NULL AND target_id IS NOT NULL)
+SELECT coalesce(v.product, b.product) AS product, CAST(count(v.session_id) AS BIGINT) AS viewing_sessions,
+       CAST(count(b.session_id) AS BIGINT) AS buying_sessions,
+       CAST(count(*) FILTER (WHERE v.session_id = b.session_id) AS BIGINT) AS converted_sessions,
+       CAST(count(*) FILTER (WHERE v.session_id = b.session_id) AS DOUBLE) / nullif(count(v.session_id), 0) AS conversion_share
+FROM viewed v FULL JOIN bought b ON b.session_id = v.session_id AND b.product = v.product GROUP BY 1"""
+
+REFRESH_AUDIT_SQL = """WITH
+written AS (SELECT agg_date, 'channel_summary' AS result_table, max(updated_at) AS at FROM saved_channel_summary GROUP BY 1
+            UNION ALL SELECT agg_date, 'click_counts', max(created_at) FROM saved_click_counts GROUP BY 1)
+SELECT w.agg_date, w.result_table, w.at AS last_written_at,
+       (SELECT first(refresh_id ORDER BY started_at DESC, refresh_id DESC) FROM refresh_runs r
+        WHERE list_contains(r.days, w.agg_date) AND w.at BETWEEN r.started_at AND r.ended_at) AS refresh_id
+FROM written w
+UNION ALL
+SELECT h.agg_date, 'hourly_traffic', max(r.hourly_written_at), first(r.refresh_id ORDER BY r.hourly_written_at DESC, r.refresh_id DESC)
+FROM (SELECT DISTINCT agg_date FROM saved_hourly_traffic) h
+LEFT JOIN refresh_runs r ON list_contains(r.days, h.agg_date) AND r.hourly_written_at IS NOT NULL GROUP BY 1"""
+
+DASHBOARD_PAGES_SQL = f"""WITH kpis AS ({DAILY_KPIS_SQL}), hours AS ({DENSE_HOURLY_TRAFFIC_SQL}), top AS ({TOP_CLICKS_SQL}),
+traffic AS (SELECT agg_date, list(total_count ORDER BY hour) AS traffic FROM hours GROUP BY 1),
+clicked AS (SELECT agg_date, list(struct_pack(label, click_count) ORDER BY rank) AS top_clicks FROM top GROUP BY 1),
+channels AS (SELECT agg_date, list(struct_pack(
+    label := CASE WHEN coalesce(utm_medium, '') = '' THEN '직접유입' ELSE utm_medium END, total_count := total_count,
+    conversion_rate := coalesce(conversion_rate, 0), total_amount := total_amount,
+    avg_duration_seconds := coalesce(avg_duration_seconds, 0)) ORDER BY id) AS channels FROM saved_channel_summary GROUP BY 1)
+SELECT k.*, coalesce(t.traffic, []) AS traffic, c.channels, coalesce(p.top_clicks, []) AS top_clicks
+FROM kpis k JOIN channels c USING (agg_date) LEFT JOIN traffic t USING (agg_date) LEFT JOIN clicked p USING (agg_date)"""

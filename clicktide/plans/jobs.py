@@ -2,7 +2,7 @@
 
 The folder holds the project's tables as Parquet (``web_events``,
 ``raw_event_docs``, ``saved_channel_summary``, ``saved_hourly_traffic``,
-``saved_click_counts``, ``bot_labels``). Each job reads what it needs, runs
+``saved_click_counts``, ``refresh_runs``, ``bot_labels``). Each job reads what it needs, runs
 the library's operators with the standard parameters and returns a DataFrame.
 Jobs that store results write below the session's checkpoint folder and return
 what they read back.
@@ -26,10 +26,13 @@ from clicktide.operators import labels as LB
 from clicktide.operators import quality as Q
 from clicktide.operators import reports as P
 from clicktide.operators import rollups as R
+from clicktide.operators import visitors as V
 from clicktide.plans import pipeline as PL
 from clicktide.schema import SUMMARY_COLUMNS
 from clicktide.sources import documents as S
+from clicktide.sources import event_table as ET
 from clicktide.sources import events as E
+from clicktide.sources.index_export import read_index_export
 from clicktide.sources.jdbc import JdbcResults
 from clicktide.sources.store import RESULT_COLUMNS, ResultStore
 from clicktide.sources.tables import read_table, table_path, web_events
@@ -185,6 +188,17 @@ def dashboard(spark: SparkSession, root: str, day: _dt.date | None = None) -> Da
                        _saved(spark, root, "saved_click_counts"), day=day)
 
 
+def dashboard_pages(spark: SparkSession, root: str, day: _dt.date | None = None) -> DataFrame:
+    """Everything the dashboard page shows, for a stored day or for all of them."""
+    return P.dashboard_pages(*[_saved(spark, root, SAVED_TABLES[t]) for t in ("channel_summary", "hourly_traffic", "click_counts")], day=day)
+
+
+def refresh_audit(spark: SparkSession, root: str) -> DataFrame:
+    """When each stored day was last written in each result table, and by which refresh."""
+    return P.refresh_audit(*[_saved(spark, root, SAVED_TABLES[t]) for t in ("channel_summary", "hourly_traffic", "click_counts")],
+                           _saved(spark, root, "refresh_runs"))
+
+
 def fresh_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Headline daily figures straight from events."""
     return P.daily_kpis(R.channel_summary(_clean(spark, root)))
@@ -201,9 +215,9 @@ SAVED_TABLES = {"channel_summary": "saved_channel_summary", "hourly_traffic": "s
                 "click_counts": "saved_click_counts"}
 
 
-def seeded_store(spark: SparkSession, root: str, tables=tuple(SAVED_TABLES)) -> ResultStore:
-    """A fresh result store below the checkpoint folder holding the saved tables' rows."""
-    store = ResultStore(spark, new_work_dir(spark, "store"))
+def seeded_store(spark: SparkSession, root: str, tables=tuple(SAVED_TABLES), path: str | None = None) -> ResultStore:
+    """A result store holding the saved tables' rows, at path or in a fresh folder below the checkpoint folder."""
+    store = ResultStore(spark, path or new_work_dir(spark, "store"))
     # Independent tables: submit the copies as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         list(pool.map(lambda t: store.load(t, _saved(spark, root, SAVED_TABLES[t]).drop("id")), tables))
@@ -295,37 +309,63 @@ def quarantine_bad_docs(spark: SparkSession, root: str) -> DataFrame:
     return S.rejected(S.decode(_raw(spark, root)))
 
 
-def _event_table(spark: SparkSession, root: str) -> S.EventTable:
-    return S.EventTable(spark, new_work_dir(spark, "events"), base_paths=(table_path(root, "web_events"),))
+def _event_table(spark: SparkSession, root: str, path: str | None = None) -> ET.EventTable:
+    return ET.EventTable(spark, path or new_work_dir(spark, "events"), base_paths=(table_path(root, "web_events"),))
 
 
-def ingest_event_docs(spark: SparkSession, root: str) -> DataFrame:
-    """Decode the incoming documents and append them to the event table; the appended rows."""
-    table = _event_table(spark, root)
-    quarantine = new_work_dir(spark, "quarantine")
-    rows = S.decode_event_docs(_raw(spark, root), mode="quarantine", quarantine_path=quarantine)
-    return S.ingest(rows, table)
+def ingest_event_docs(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Decode the incoming documents and append them to the event table; the appended rows.
 
+    store is the folder of a lasting event table, here as in upsert_event_docs.
+    """
+    return ET.ingest_documents(_raw(spark, root), _event_table(spark, root, store))
 
-def upsert_event_docs(spark: SparkSession, root: str) -> DataFrame:
+
+def upsert_event_docs(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Merge the incoming documents into the event table by id; the appended rows."""
-    table = _event_table(spark, root)
     rows = S.accepted(S.decode(_raw(spark, root)))
-    return S.upsert(rows, table, DEFAULT.broadcast_max_rows)
+    return ET.upsert(rows, _event_table(spark, root, store), DEFAULT.broadcast_max_rows)
+
+
+def import_events(spark: SparkSession, location: str | None, store: str, format: str = "json", **options: str) -> DataFrame:
+    """Load an export of events into the event table at store, each id once; the whole table."""
+    table = ET.EventTable(spark, store)
+    ET.import_events(read_index_export(spark, location, format, **options), table)
+    return table.read()
 
 
 def incremental_refresh_late_docs(spark: SparkSession, root: str) -> DataFrame:
     """Append a document batch, then recompute and store only the days it touches."""
     table = _event_table(spark, root)
     store = seeded_store(spark, root)
-    rows = S.decode_event_docs(_raw(spark, root), mode="quarantine",
-                               quarantine_path=new_work_dir(spark, "quarantine"))
-    appended = S.ingest(rows, table)
+    appended = ET.ingest_documents(_raw(spark, root), table)
     days = PL.refresh_touched_days(table.read(), appended, store, DEFAULT)
     return (store.read("channel_summary").where(F.col("agg_date").isin(*days)).select(*SUMMARY_COLUMNS)
             if days else store.read("channel_summary").limit(0).select(*SUMMARY_COLUMNS))
 
 
+def ingest_and_refresh(spark: SparkSession, root: str, as_of: _dt.date = WEEKLY_AS_OF, store: str | None = None) -> DataFrame:
+    """Append the documents that arrived before as_of, refresh the week before it; the stored channel summary.
+
+    store is the folder of a lasting service: its event table and its results,
+    which begin with the saved ones. Run it week after week with the same store.
+    """
+    home = store or new_work_dir(spark, "service")
+    results = ResultStore(spark, os.path.join(home, "results"))
+    if not results.stored_days("channel_summary"):
+        seeded_store(spark, root, path=results.root)
+    PL.ingest_and_refresh(_raw(spark, root), _event_table(spark, root, os.path.join(home, "events")), results, as_of, DEFAULT)
+    return results.read("channel_summary")
+
+
+def successive_weekly_refreshes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Stored channel summary after the turns of 2026-02-26, 2026-03-05 and 2026-03-12 on one store."""
+    home = store or new_work_dir(spark, "service")
+    for as_of in (_dt.date(2026, 2, 26), _dt.date(2026, 3, 5), _dt.date(2026, 3, 12)):
+        summary = ingest_and_refresh(spark, root, as_of, home)
+    return summary
+
+
 def late_arrival_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per event day, how many documents arrived late and how late."""
     decoded = S.decode(_raw(spark, root)).where(F.col("reason").isNull())
@@ -438,7 +478,7 @@ def stream_ingest_docs(spark: SparkSession, root: str) -> DataFrame:
     events = os.path.join(work, "events")
     SI.run_until_caught_up(SI.start_ingest(docs, events, os.path.join(work, "quarantine"),
                                            os.path.join(work, "checkpoints")))
-    return S.EventTable(spark, events).read()
+    return ET.EventTable(spark, events).read()
 
 
 def _stream_rollup(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -515,3 +555,25 @@ def session_entry_exit_pages(spark: SparkSession, root: str) -> DataFrame:
 def channel_revenue_per_visitor(spark: SparkSession, root: str) -> DataFrame:
     """Clean revenue per distinct visitor, per day and channel."""
     return BH.channel_revenue_per_visitor(_clean(spark, root))
+
+
+# --- visitors and addresses through time ------------------------------------
+
+def burst_ips(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses with 30 page views or more within 60 seconds, per day."""
+    return V.burst_ips(web_events(spark, root))
+
+
+def purchase_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases credited to the channel that last brought the visitor within 7 days."""
+    return V.purchase_attribution(_clean(spark, root))
+
+
+def channel_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each day's and channel's visitors who return within 7 days."""
+    return V.channel_retention(_clean(spark, root))
+
+
+def product_interest(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions that viewed, bought, and did both, per product."""
+    return V.product_interest(_clean(spark, root))

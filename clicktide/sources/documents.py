@@ -1,15 +1,14 @@
-"""Raw JSON event documents: decode, quarantine, ingest and upsert into the event table."""
+"""Raw JSON event documents: decode them, set bad ones aside, and shape the rest as stored events."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions import documents as D
 from clicktide.functions import truncate_seconds
 from clicktide.schema import DAY_EVENT_COLUMNS, EVENT_SCHEMA
-from clicktide.sources.tables import folder_names, read_events
-from clicktide.workspace import fits_broadcast, materialize
+from clicktide.workspace import materialize
 
 DECODED_COLUMNS = ["doc_seq", "id", "user_id", "session_id", "ip", "event_type", "uri", "target_id",
                    "amount", "utm_medium", "duration_seconds", "occurred_at", "agg_date"]
@@ -25,15 +24,18 @@ def decode(raw: DataFrame) -> DataFrame:
 
     Keeps doc_seq, batch_id, ingested_at and body; ``reason`` is NULL for an
     accepted document. Works on batch and streaming frames alike.
+
+    The decoded columns come out of a generator of one row. A filter on them
+    stays above it, where plain columns would let Spark move it below and decode
+    every document again for each field that the filter tests.
     """
     with_doc = raw.select("doc_seq", "batch_id", "ingested_at", "body", D.parsed("body").alias("_doc"))
     doc = F.col("_doc")
     typed = with_doc.select("doc_seq", "batch_id", "ingested_at", "body", *D.field_kinds(doc), *D.event_fields(doc))
-    return typed.select(
-        "doc_seq", "batch_id", "ingested_at", "body",
-        D.reject_reason(F.col("occurred_at")).alias("reason"),
-        *[c for c in DECODED_COLUMNS if c not in ("doc_seq", "agg_date")],
-        F.to_date("occurred_at").alias("agg_date"))
+    decoded = F.struct(D.reject_reason(F.col("occurred_at")).alias("reason"),
+                       *[c for c in DECODED_COLUMNS if c not in ("doc_seq", "agg_date")],
+                       F.to_date("occurred_at").alias("agg_date"))
+    return typed.select("doc_seq", "batch_id", "ingested_at", "body", F.inline(F.array(decoded)))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -63,93 +65,20 @@ def decode_event_docs(raw: DataFrame, mode: str = "strict", quarantine_path: str
         return accepted(decoded)
     if quarantine_path is None:
         raise ValueError("quarantine mode needs a quarantine_path")
-    decoded = materialize(decoded)
+    # Both outputs share one decoding; of accepted documents no body is kept for it.
+    decoded = materialize(decoded.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))))
     rejected(decoded).write.mode("append").parquet(quarantine_path)
     return accepted(decoded)
 
 
-def as_ingested(rows: DataFrame) -> DataFrame:
-    """Event rows as stored: a fresh random UUID where no id was given, whole seconds."""
+def as_ingested(rows: DataFrame, *kept: str) -> DataFrame:
+    """Event rows as stored: a fresh random UUID where no id was given, whole seconds.
+
+    kept names columns of rows to carry along.
+    """
     t = truncate_seconds("occurred_at")
     return rows.select(
         F.coalesce(F.col("id"), F.expr("uuid()")).alias("id"),
         *[c for c in EVENT_SCHEMA.names if c not in ("id", "occurred_at")],
-        t.alias("occurred_at"), F.to_date(t).alias("agg_date"),
-    ).select(*DAY_EVENT_COLUMNS)
-
-
-class EventTable:
-    """An event table laid out by agg_date, optionally on top of read-only base tables.
-
-    Batch appends go to ``path/appended`` and streams write ``path/streamed``.
-    Reads see the base tables and all that either has stored, by this object or
-    any other.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, base_paths: tuple[str, ...] = ()):
-        self.spark = spark
-        self.path = path
-        self.base_paths = tuple(base_paths)
-
-    @staticmethod
-    def streamed(path: str) -> str:
-        """Where a stream puts the rows of the event table at path."""
-        return f"{path}/streamed"
-
-    def read(self) -> DataFrame:
-        parts = [read_events(self.spark, p) for p in self.base_paths]
-        stored = (f"{self.path}/appended", self.streamed(self.path))
-        parts += [read_events(self.spark, p) for p in stored if any(n.startswith("agg_date=") for n in folder_names(self.spark, p))]
-        if not parts:
-            empty = self.spark.range(0).select(
-                *[F.lit(None).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA.fields])
-            return empty.withColumn("agg_date", F.to_date("occurred_at"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.select(*DAY_EVENT_COLUMNS)
-
-    def append(self, rows: DataFrame) -> None:
-        """Append rows atomically per write, laid out by agg_date; errors propagate."""
-        rows.select(*DAY_EVENT_COLUMNS).write.mode("append").partitionBy("agg_date").parquet(f"{self.path}/appended")
-
-
-def ingest(rows: DataFrame, table: EventTable) -> DataFrame:
-    """Append decoded rows to the event table and return exactly the rows written.
-
-    Ids are assigned and times cut before the rows are materialized, so the
-    returned frame holds the same ids that were stored. No de-duplication.
-    """
-    staged = materialize(as_ingested(rows))
-    table.append(staged)
-    return staged
-
-
-def known_ids(existing: DataFrame, candidates: DataFrame, max_broadcast_rows: int) -> DataFrame:
-    """Ids among ``candidates`` that already occur in ``existing``.
-
-    The candidate ids (one batch of documents) are broadcast into a scan of the
-    event table's id column when their count is within the limit, so the large
-    table is filtered in place instead of shuffled.
-    """
-    ids = candidates.select("id").where(F.col("id").isNotNull()).distinct()
-    side = F.broadcast(ids) if fits_broadcast(ids, max_broadcast_rows) else ids
-    return existing.select("id").join(side, ["id"], "left_semi").distinct()
-
-
-def upsert(rows: DataFrame, table: EventTable, max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Merge accepted documents into the event table by id; return the appended rows.
-
-    A document with an id is appended only if the id is neither stored nor
-    carried by an earlier document (lower doc_seq) of the same input; one
-    without an id is always appended under a fresh UUID.
-    """
-    rows = materialize(rows)
-    with_id = rows.where(F.col("id").isNotNull())
-    first = materialize(with_id.groupBy("id").agg(F.min_by(F.struct(*rows.columns), F.col("doc_seq")).alias("r"))
-                        .select("r.*"))
-    seen = materialize(known_ids(table.read(), first, max_broadcast_rows))
-    side = F.broadcast(seen) if fits_broadcast(seen, max_broadcast_rows) else seen
-    fresh = first.join(side, ["id"], "left_anti")
-    new_rows = fresh.unionByName(rows.where(F.col("id").isNull()))
-    return ingest(new_rows, table)
+        t.alias("occurred_at"), F.to_date(t).alias("agg_date"), *kept,
+    ).select(*DAY_EVENT_COLUMNS, *kept)

@@ -47,6 +47,15 @@ BOT_LABEL_SCHEMA = T.StructType([
     T.StructField("labelled_at", T.TimestampNTZType()),
 ])
 
+REFRESH_RUN_SCHEMA = T.StructType([
+    T.StructField("refresh_id", T.LongType()),
+    T.StructField("as_of", T.DateType()),
+    T.StructField("days", T.ArrayType(T.DateType())),
+    T.StructField("started_at", T.TimestampNTZType()),
+    T.StructField("hourly_written_at", T.TimestampNTZType()),
+    T.StructField("ended_at", T.TimestampNTZType()),
+])
+
 TABLE_SCHEMAS = {
     "web_events": EVENT_SCHEMA,
     "raw_event_docs": RAW_DOC_SCHEMA,
@@ -54,6 +63,7 @@ TABLE_SCHEMAS = {
     "saved_hourly_traffic": SAVED_HOURLY_SCHEMA,
     "saved_click_counts": SAVED_CLICK_SCHEMA,
     "bot_labels": BOT_LABEL_SCHEMA,
+    "refresh_runs": REFRESH_RUN_SCHEMA,
 }
 
 

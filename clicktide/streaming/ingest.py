@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.schema import RAW_DOC_SCHEMA
 from clicktide.sources import documents as S
+from clicktide.sources.event_table import EventTable
 
 
 def document_stream(spark: SparkSession, landing_path: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -42,7 +43,7 @@ def start_ingest(docs: DataFrame, table_path: str, quarantine_path: str, checkpo
     events = S.as_ingested(decoded.where(decoded["reason"].isNull()))
     events_q = trig(events.writeStream.format("parquet").outputMode("append")
                     .partitionBy("agg_date")
-                    .option("path", S.EventTable.streamed(table_path))
+                    .option("path", EventTable.streamed(table_path))
                     .option("checkpointLocation", os.path.join(checkpoint_root, "events"))).start()
     rejected_q = trig(S.rejected(decoded).writeStream.format("parquet").outputMode("append")
                       .option("path", quarantine_path)

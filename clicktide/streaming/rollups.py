@@ -1,28 +1,28 @@
 """Streaming daily rollups that stay exact however documents are batched.
 
 Bots are judged per day over the whole stream, so a clean rollup cannot be
-final while its day still receives documents. Each stream therefore keeps a
-stateful aggregate at (agg_date, ip, ...) granularity with the two bot counts
-alongside its own measure. In update mode each micro-batch emits the current
-totals of the keys it touched; ``foreachBatch`` merges them into a partial
-table laid out by agg_date (replacing those keys, so a retried batch writes
-the same rows) and then recomputes the touched days of the result: bots from
-the partial sums, their removal, and the final grouping, which replaces those
-days in the result store.
-
-Late data: by default every document counts toward its own day however late
-it arrives. With ``late_days`` set, a document whose ingest date is more than
-``late_days`` after its agg_date is dropped, and the state of a day is evicted
-by the watermark once ingestion has moved past that window.
+final while its day still receives documents. Each micro-batch is therefore
+reduced to partial sums per (agg_date, ip, ...), with the two bot counts
+alongside the rollup's own measures, and these are stored as a folder of their
+own. Then the days that the batch touched are computed anew from the sums of all
+batches: bots, their removal and the final grouping, which replaces those days
+in the result store.
+
+The stream keeps no state: what it knows lies in the partial table, which a
+restart finds again. A batch that is repeated after a stop finds its folder
+finished and only replaces its days once more. From time to time all batches so
+far are added up into one folder, from which reading goes on.
+
+Late data: a rollup with ``late_days`` drops documents that arrive more than so
+many days after their date. Once documents have arrived from beyond that window,
+a day is closed: the next time that batches are added up, its sums are left out.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,19 +32,23 @@ from clicktide.functions import default_channel, event_hour, is_type, truncate_s
 from clicktide.operators import bots as B
 from clicktide.operators import rollups as R
 from clicktide.sources import documents as S
+from clicktide.sources.event_table import COMMITTED
 from clicktide.sources.store import ResultStore
+from clicktide.sources.tables import folder_names
 from clicktide.workspace import fits_broadcast, materialize
 
+#: Batches after which their partial sums are added up.
+COMPACT_EVERY = 50
+
 
 @dataclass(frozen=True)
 class RollupSpec:
-    """What one streaming rollup keys on and measures, and how it finishes."""
+    """What one streaming rollup keys on and measures, and how late its documents may be."""
 
     name: str
     keys: tuple[str, ...]
     measures: tuple[str, ...] = ()
     late_days: int | None = None
-    extra: dict = field(default_factory=dict)
 
 
 def stream_rows(docs: DataFrame, config: Config = DEFAULT) -> DataFrame:
@@ -70,23 +74,15 @@ def _measures(config: Config) -> dict[str, Column]:
     }
 
 
-def partial_aggregate(rows: DataFrame, spec: RollupSpec, config: Config = DEFAULT) -> DataFrame:
-    """The stateful streaming aggregate of one rollup, keyed by (agg_date, ip, ...)."""
+def partial_sums(rows: DataFrame, spec: RollupSpec, config: Config = DEFAULT) -> DataFrame:
+    """One batch's sums per (agg_date, ip, ...), and until when its documents arrived."""
     keyed = rows.withColumn("hour", event_hour("occurred_at")).withColumn(
         "click_target", F.when(is_type(CLICK), F.col("target_id"))).withColumn("is_click", is_type(CLICK))
-    keys = list(spec.keys)
     if spec.late_days is not None:
-        ingest_day = F.to_date("ingested_at")
-        keyed = keyed.where(ingest_day <= F.date_add("agg_date", spec.late_days))
-        # Expiry of a day's state, tied to the ingestion clock: a day closes late_days + 1
-        # days after the earlier of its date and its documents' ingest date.
-        keyed = keyed.withColumn(
-            "expires_at", F.date_add(F.least("agg_date", ingest_day), spec.late_days + 1).cast("timestamp"))
-        keyed = keyed.withWatermark("expires_at", f"{spec.late_days + 1} days")
-        keys.append("expires_at")
+        keyed = keyed.where(F.to_date("ingested_at") <= F.date_add("agg_date", spec.late_days))
     m = _measures(config)
-    wanted = ["rows", "page_views", "purchases", *spec.measures]
-    return keyed.groupBy(*keys).agg(*[m[name].alias(name) for name in wanted])
+    return keyed.groupBy(*spec.keys).agg(*[m[name].alias(name) for name in ("rows", "page_views", "purchases", *spec.measures)],
+                                         F.max(F.to_date("ingested_at")).alias("arrived"))
 
 
 def bots_from_partials(partials: DataFrame, config: Config = DEFAULT) -> DataFrame:
@@ -147,77 +143,81 @@ SPECS = {
                                   ("amount_sum", "amount_n", "duration_sum", "duration_n", "bounces")),
     "hourly_traffic": RollupSpec("hourly_traffic", ("agg_date", "ip", "hour"), late_days=7),
     "click_counts": RollupSpec("click_counts", ("agg_date", "ip", "utm_medium", "is_click", "click_target")),
-    "bots": RollupSpec("bots", ("agg_date", "ip")),
+    "bots": RollupSpec("bots", ("agg_date", "ip"), late_days=7),
 }
 FINISH = {"channel_summary": finish_summary, "hourly_traffic": finish_hourly,
           "click_counts": finish_clicks, "bots": finish_bots}
 
 
+def _day(day: _dt.date) -> Column:
+    return F.lit(day.isoformat()).cast("date")
+
+
 class PartialTable:
-    """Latest streaming totals per key, laid out by agg_date."""
+    """Partial sums of a stream's batches, each in a folder by agg_date.
+
+    ``sums=batch-N`` holds those of one batch. ``sums=upto-N-open-D`` holds those of all
+    batches up to N, for the days from D on; earlier days are closed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, spec: RollupSpec):
+        self.spark, self.path, self.spec = spark, path, spec
+
+    def _finished(self, kind: str) -> dict[int, str]:
+        """Names of the finished folders of a kind by number."""
+        names = [n for n in folder_names(self.spark, self.path) if n.startswith(f"sums={kind}-")]
+        return {int(n.split("-")[1]): n for n in names if COMMITTED in folder_names(self.spark, f"{self.path}/{n}")}
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    def first_open_day(self) -> _dt.date:
+        """The first day that still takes documents."""
+        whole = self._finished("upto")
+        return _dt.date.fromisoformat(whole[max(whole)].split("-open-")[1]) if whole else _dt.date.min
+
+    def add(self, number: int, sums: DataFrame) -> list[_dt.date]:
+        """Store a batch's sums, unless an earlier attempt has; the days that it touches."""
+        path = f"{self.path}/sums=batch-{number}"
+        if number not in self._finished("batch"):
+            sums.where(F.col("agg_date") >= _day(self.first_open_day())).write.mode("overwrite").partitionBy("agg_date").parquet(path)
+        return sorted(_dt.date.fromisoformat(n.split("=")[1]) for n in folder_names(self.spark, path) if n.startswith("agg_date="))
 
     def read(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return None
-            raise
-
-    def merge(self, updates: DataFrame, keys: list[str], days: list[_dt.date]) -> DataFrame:
-        """Replace the updated keys' rows on the touched days; other rows stay.
-
-        Returns the touched days' rows as now stored (materialized).
-        """
-        current = self.read()
-        merged = updates
-        if current is not None:
-            kept = _anti_on_keys(current.where(F.col("agg_date").isin(*days)), updates, keys)
-            merged = kept.unionByName(updates)
-        merged = materialize(merged)
-        (merged.repartition("agg_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("agg_date").parquet(self.path))
-        return merged
-
-
-def _anti_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    l, r = left.alias("l"), right.select(*keys).alias("r")
-    cond = None
-    for k in keys:
-        c = F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}"))
-        cond = c if cond is None else cond & c
-    return l.join(r, cond, "left_anti").select(*left.columns)
+        """The sums of all batches, some keys in several rows; None before the first."""
+        whole, batches = self._finished("upto"), self._finished("batch")
+        last = max(whole, default=-1)
+        names = ([whole[last]] if whole else []) + [name for number, name in sorted(batches.items()) if number > last]
+        paths = [f"{self.path}/{n}" for n in names]
+        filled = [p for p in paths if any(n.startswith("agg_date=") for n in folder_names(self.spark, p))]
+        return self.spark.read.option("basePath", self.path).parquet(*filled).drop("sums") if filled else None
+
+    def compact(self) -> None:
+        """Add up all batches so far, leaving out the days that no document can reach any more."""
+        rows, last = self.read(), max(self._finished("batch"), default=-1)
+        if rows is None or last in self._finished("upto"):
+            return
+        first = self.first_open_day()
+        if self.spec.late_days is not None:
+            arrived = rows.agg(F.max("arrived")).first()[0]
+            first = max(first, arrived - _dt.timedelta(days=self.spec.late_days))
+        measures = [c for c in rows.columns if c not in (*self.spec.keys, "arrived")]
+        (rows.where(F.col("agg_date") >= _day(first)).groupBy(*self.spec.keys)
+         .agg(*[F.sum(c).alias(c) for c in measures], F.max("arrived").alias("arrived"))
+         .write.mode("overwrite").partitionBy("agg_date").parquet(f"{self.path}/sums=upto-{last}-open-{first.isoformat()}"))
 
 
 def start_rollup(docs: DataFrame, table: str, partial_path: str, store: ResultStore, checkpoint: str,
-                 config: Config = DEFAULT, available_now: bool = True) -> StreamingQuery:
+                 config: Config = DEFAULT, available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start one streaming rollup; each batch updates the touched days of ``table`` in the store."""
     spec = SPECS[table]
-    partials = PartialTable(docs.sparkSession, partial_path)
-    agg = partial_aggregate(stream_rows(docs, config), spec, config)
-    keys = list(spec.keys) + (["expires_at"] if spec.late_days is not None else [])
+    partials = PartialTable(docs.sparkSession, partial_path, spec)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        days = sorted(r["agg_date"] for r in batch.select("agg_date").distinct().collect())
-        if not days:
-            return
-        current = partials.merge(batch, keys, days)
-        store.replace_days(table, FINISH[table](current, config), days)
-
-    writer = (agg.writeStream.outputMode("update").foreachBatch(on_batch)
-              .option("checkpointLocation", checkpoint))
+        days = partials.add(batch_id, partial_sums(stream_rows(batch, config), spec, config))
+        if days:
+            touched = partials.read().where(F.col("agg_date").isin(days))
+            store.replace_days(table, FINISH[table](touched, config), days)
+        if batch_id % compact_every == compact_every - 1:
+            partials.compact()
+
+    writer = docs.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def final_result(spark: SparkSession, table: str, partial_path: str, config: Config = DEFAULT) -> DataFrame:
-    """The rollup over everything the stream has consumed, read from its partial table."""
-    current = PartialTable(spark, partial_path).read()
-    if current is None:
-        raise ValueError("the stream has not written any partial rows yet")
-    return FINISH[table](current, config)

@@ -9,7 +9,7 @@ import os
 from collections import Counter
 
 TABLES = ["web_events", "raw_event_docs", "saved_channel_summary", "saved_hourly_traffic",
-          "saved_click_counts", "bot_labels"]
+          "saved_click_counts", "refresh_runs", "bot_labels"]
 
 
 def duck(root: str):
@@ -34,6 +34,8 @@ def _norm(v):
         return decimal.Decimal(v).quantize(decimal.Decimal("0.01")) if v == v else "nan"
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
+    if isinstance(v, dict):
+        v = list(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

@@ -61,6 +61,12 @@ CASES = {
     "bot_ip_history": (jobs.bot_ip_history, Q.BOT_IP_HISTORY_SQL),
     "channel_week_over_week": (jobs.channel_week_over_week, Q.CHANNEL_WEEK_OVER_WEEK_SQL),
     "session_entry_exit_pages": (jobs.session_entry_exit_pages, Q.SESSION_ENTRY_EXIT_PAGES_SQL),
+    "burst_ips": (jobs.burst_ips, Q.BURST_IPS_SQL),
+    "purchase_attribution": (jobs.purchase_attribution, Q.PURCHASE_ATTRIBUTION_SQL),
+    "channel_retention": (jobs.channel_retention, Q.CHANNEL_RETENTION_SQL),
+    "product_interest": (jobs.product_interest, Q.PRODUCT_INTEREST_SQL),
+    "refresh_audit": (jobs.refresh_audit, Q.REFRESH_AUDIT_SQL),
+    "dashboard_pages": (jobs.dashboard_pages, Q.DASHBOARD_PAGES_SQL),
     "channel_revenue_per_visitor": (jobs.channel_revenue_per_visitor, Q.CHANNEL_REVENUE_PER_VISITOR_SQL),
 }
 

@@ -10,6 +10,7 @@ import pytest
 
 from clicktide.operators import quality as Q
 from clicktide.sources import documents as S
+from clicktide.sources import event_table as ET
 from clicktide.sources.tables import read_table
 
 STRINGS = {"id": "id", "userId": "user_id", "sessionId": "session_id", "ip": "ip", "eventType": "event_type",
@@ -131,14 +132,14 @@ def test_ingest_and_upsert(spark):
     raw = spark.createDataFrame([(i, 0, dt.datetime(2026, 3, 1), b) for i, b in enumerate(bodies)],
                                 "doc_seq long, batch_id long, ingested_at timestamp_ntz, body string")
     rows = S.accepted(S.decode(raw))
-    table = S.EventTable(spark, tempfile.mkdtemp(prefix="events-"))
-    seed = S.ingest(rows.where("id = 'known'"), table)
+    table = ET.EventTable(spark, tempfile.mkdtemp(prefix="events-"))
+    seed = ET.ingest(rows.where("id = 'known'"), table)
     assert seed.count() == 1
-    first = S.upsert(rows, table).collect()
+    first = ET.upsert(rows, table).collect()
     ids = sorted(r["id"] for r in first)
     assert len(first) == 2 and "a1" in ids and "known" not in ids
     assert all(r["occurred_at"].microsecond == 0 for r in first)
-    second = S.upsert(rows, table).collect()
+    second = ET.upsert(rows, table).collect()
     assert [r["id"] for r in second if r["id"] == "a1"] == []
     assert len(second) == 1
     stored = table.read()

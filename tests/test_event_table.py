@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clicktide.operators.approx import approx_daily_visitors
 from clicktide.operators.behaviour import session_entry_exit_pages
 from clicktide.sources import documents as S
+from clicktide.sources import event_table as ET
 from clicktide.sources.events import events_on_days
 from clicktide.sources.jdbc import CHANNEL_LENGTH, TARGET_LENGTH, check_lengths
 from clicktide.streaming import ingest as SI
@@ -30,15 +31,15 @@ def test_reopened_table_sees_appended_and_streamed_rows(spark):
     work = tempfile.mkdtemp(prefix="events-")
     path = os.path.join(work, "table")
     rows = accepted(spark, '{"id": "a", "occurredAt": "2026-03-01T01:00:00"}')
-    assert S.upsert(rows, S.EventTable(spark, path)).count() == 1
-    assert S.EventTable(spark, path).read().count() == 1
-    assert S.upsert(rows, S.EventTable(spark, path)).count() == 0
+    assert ET.upsert(rows, ET.EventTable(spark, path)).count() == 1
+    assert ET.EventTable(spark, path).read().count() == 1
+    assert ET.upsert(rows, ET.EventTable(spark, path)).count() == 0
 
     landing = os.path.join(work, "landing")
     raw_docs(spark, '{"id": "b", "occurredAt": "2026-03-02T01:00:00"}').write.parquet(landing)
     SI.run_until_caught_up(SI.start_ingest(SI.document_stream(spark, landing), path, os.path.join(work, "bad"),
                                            os.path.join(work, "checkpoints")))
-    assert {r["id"] for r in S.EventTable(spark, path).read().collect()} == {"a", "b"}
+    assert {r["id"] for r in ET.EventTable(spark, path).read().collect()} == {"a", "b"}
 
 
 def test_wall_clock_survives_a_clock_change(spark):

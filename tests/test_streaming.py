@@ -12,7 +12,7 @@ from clicktide.operators import bots as B
 from clicktide.operators import rollups as R
 from clicktide.sources import documents as S
 from clicktide.sources.store import ResultStore
-from clicktide.sources.documents import EventTable
+from clicktide.sources.event_table import EventTable
 from clicktide.sources.tables import read_table
 from clicktide.streaming import ingest as SI
 from clicktide.streaming import rollups as SR
@@ -38,7 +38,7 @@ def batch_expectations(raw):
     return {
         "channel_summary": R.channel_summary(clean, CFG),
         "click_counts": R.click_counts(clean),
-        "bots": B.detect_bots(rows, CFG.min_page_views, CFG.min_purchases),
+        "bots": B.detect_bots(S.as_ingested(week), CFG.min_page_views, CFG.min_purchases),
         "hourly_traffic": R.hourly_traffic(B.clean_events(S.as_ingested(week), CFG)),
         "events": rows.drop("id"),
     }
@@ -62,7 +62,7 @@ def streamed(spark, data_dir):
                              os.path.join(work, "ck", "ingest"))
         for t in TABLES:
             qs.append(SR.start_rollup(docs, t, os.path.join(work, "partials", t), stores[t],
-                                      os.path.join(work, "ck", t), CFG))
+                                      os.path.join(work, "ck", t), CFG, compact_every=3))
         SI.run_until_caught_up(qs)
 
     half = len(days) // 2
@@ -90,3 +90,17 @@ def test_rollup_stream_equals_batch(spark, streamed, table):
     got = stores[table].read(table)
     got = got.drop(*[c for c in ("created_at", "updated_at") if c in got.columns])
     assert same(got, batch_expectations(raw)[table])
+
+
+def test_documents_of_closed_days_are_too_late(spark):
+    # Made-up documents for the test: the third arrives eight days after its date.
+    day = lambda d: dt.datetime(2026, 3, d, 12)
+    view = '{"ip": "1", "eventType": "%s", "occurredAt": "2026-03-01T01:00:00"}'
+    work = tempfile.mkdtemp(prefix="late-")
+    store = ResultStore(spark, os.path.join(work, "store"))
+    for i, (arrives, kind) in enumerate([(1, "PAGE_VIEW"), (8, "PURCHASE"), (9, "PAGE_VIEW"), (9, "PURCHASE")]):
+        (spark.createDataFrame([(i, i, day(arrives), view % kind)], "doc_seq long, batch_id long, ingested_at timestamp_ntz, body string")
+         .coalesce(1).write.mode("append").parquet(os.path.join(work, "landing")))
+        SI.run_until_caught_up([SR.start_rollup(SI.document_stream(spark, os.path.join(work, "landing")), "bots", os.path.join(work, "partials"), store,
+                                                os.path.join(work, "ck"), Config(min_page_views=1, min_purchases=1), compact_every=1)])
+    assert [tuple(r) for r in store.read("bots").collect()] == [(dt.date(2026, 3, 1), "1", 1, 1)]
