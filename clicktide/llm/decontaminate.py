@@ -2,9 +2,13 @@
 
 Of every window of consecutive k-word hashes the smallest is a fingerprint, in
 documents and benchmark items alike. Two texts that share `span` words in a row
-therefore share a fingerprint inside them; each shared fingerprint is extended
-word by word to the whole common passage, and passages of `span` words or more
-count.
+therefore share a fingerprint inside them. Each shared fingerprint is extended to
+the runs of `span` words that it stands for, and those that an item holds are
+hits; neighbouring hits make up whole passages.
+
+Work grows with the lengths of the texts, not with the number of places where
+their fingerprints meet: a text that repeats one word meets an item that does the
+same once for each of its own words.
 """
 
 from __future__ import annotations
@@ -49,63 +53,58 @@ def runs(words: Words, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 
 class BenchmarkIndex:
-    """Fingerprints and words of some benchmark items."""
+    """Fingerprints and runs of some benchmark items."""
 
     def __init__(self, item_ids: list, texts: list, span: int):
         self.span = span
         self.item_ids = np.array(item_ids, np.int64)
         words = split_words(pa.array(texts, pa.string()), ALPHANUMERIC)
-        self.words, self.item = words.hash, words.row
-        at, value = winnow(words, span)
-        order = np.argsort(value, kind="stable")
-        self.at, self.value = at[order], value[order]
-        #: Items of fewer than span words are sought whole: by length, their hashes and items.
-        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self.prints = np.unique(winnow(words, span)[1])
         sizes = words.counts()
-        for n in np.unique(sizes[(sizes > 0) & (sizes < span)]).tolist():
+        #: By length of run, their hashes and the items that hold each: those of span words, and whole shorter items.
+        self.runs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        for n in {span, *np.unique(sizes[(sizes > 0) & (sizes < span)]).tolist()}:
+            first, value = grams(words, n)
+            item = words.row[first]
+            if n < span:
+                first, value, item = (x[sizes[item] == n] for x in (first, value, item))
+            held = np.unique(np.stack([value.view(np.int64), item], 1), axis=0)
+            value, edges = np.unique(held[:, 0], return_index=True)
+            self.runs[n] = value, np.append(edges, len(held)), held[:, 1]
+
+    def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """First word and word after the last of every run that items hold, and
+        (text, item) for all texts with such runs."""
+        starts, stops, items = [], [], []
+        for n, (known, edges, item) in self.runs.items():
             first, value = grams(words, n)
-            own = sizes[words.row[first]] == n
-            order = np.argsort(value[own], kind="stable")
-            self.short[n] = value[own][order], words.row[first][own][order]
-
-    @staticmethod
-    def _join(value: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Index pairs of equal hashes; known is sorted."""
-        low = np.searchsorted(known, value)
-        found = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == value) if len(known) else low[:0]
-        low = low[found]
-        times = np.searchsorted(known, value[found], "right") - low
-        begin = np.cumsum(times) - times
-        return np.repeat(found, times), np.arange(times.sum()) - np.repeat(begin - low, times)
-
-    def passages(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First word, word after the last, and item number of every shared passage."""
-        at, value = winnow(words, self.span)
-        ours, theirs = self._join(value, self.value)
-        a, b = at[ours], self.at[theirs]
-        start = a - self._reach(words, a - 1, b - 1, -1)
-        stop = a + GRAM + self._reach(words, a + GRAM, b + GRAM, 1)
-        long = stop - start >= self.span
-        found = [(start[long], stop[long], self.item[b[long]])]
-        for n, (known, item) in self.short.items():
-            at, value = grams(words, n)
-            ours, theirs = self._join(value, known)
-            found.append((at[ours], at[ours] + n, item[theirs]))
-        return tuple(np.concatenate(part) for part in zip(*found))
-
-    def _reach(self, words: Words, a: np.ndarray, b: np.ndarray, step: int) -> np.ndarray:
-        """How many words on from a and b, one text's and one item's, stay equal."""
-        reach, live = np.zeros(len(a), np.int64), np.arange(len(a))
-        a, b = a.copy(), b.copy()
-        row, item = words.row[a - step], self.item[b - step]
-        while len(live):
-            inside = (a >= 0) & (b >= 0) & (a < len(words.hash)) & (b < len(self.words))
-            same = np.zeros(len(live), bool)
-            i = np.flatnonzero(inside)
-            same[i] = (words.hash[a[i]] == self.words[b[i]]) & (words.row[a[i]] == row[i]) & (self.item[b[i]] == item[i])
-            live, a, b, row, item = live[same], a[same] + step, b[same] + step, row[same], item[same]
-            reach[live] += 1
-        return reach
+            if n == self.span:  # only runs whose fingerprint is shared can be held by an item
+                begin, place, _, prints = runs(words, n)
+                shared = np.isin(prints[place], self.prints)
+                kept = np.isin(first, begin[shared])
+                first, value = first[kept], value[kept]
+            value = value.view(np.int64)
+            at = np.minimum(np.searchsorted(known, value), max(len(known) - 1, 0))
+            held = known[at] == value if len(known) else np.zeros(len(value), bool)
+            starts.append(first[held])
+            stops.append(first[held] + n)
+            pair = np.unique(np.stack([words.row[first[held]], at[held]], 1), axis=0)
+            size = edges[pair[:, 1] + 1] - edges[pair[:, 1]] if len(pair) else pair[:, 0]
+            own = np.repeat(edges[pair[:, 1]] - np.cumsum(size) + size, size) + np.arange(size.sum()) if len(pair) else size
+            items.append((np.repeat(pair[:, 0], size), item[own]))
+        return np.concatenate(starts), np.concatenate(stops), items
+
+
+def passages(row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of words merged where they overlap or touch within a text; row is that of each word."""
+    depth = np.zeros(len(row) + 1, np.int64)
+    np.add.at(depth, start, 1)
+    np.add.at(depth, stop, -1)
+    hit = np.cumsum(depth)[:-1] > 0
+    edge = np.append(True, row[1:] != row[:-1])[:len(row)]
+    first = np.flatnonzero(hit & (edge | ~np.append(False, hit[:-1])[:len(row)]))
+    last = np.flatnonzero(hit & (np.append(edge[1:], True)[:len(row)] | ~np.append(hit[1:], False)[:len(row)]))
+    return first, last + 1
 
 
 _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("stop", T.IntegerType())]))
@@ -118,8 +117,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, span: int = 13, text: s
 
     Words are runs of letters and digits with A-Z lower-cased. A word is hit if
     it lies in a run of span words that an item holds too; an item of fewer
-    words is sought whole. hit_spans are the shared passages as word positions
-    [start, stop), which may overlap; item_ids are the items they come from.
+    words is sought whole. hit_spans are the stretches of hit words as positions
+    [start, stop); with several indexes they may overlap. item_ids are the items they come from.
     NULL, empty and wordless texts have no hits, and NULL ids or wordless items
     none to give. Columns of docs with these names are replaced.
 
@@ -158,7 +157,8 @@ def _scan(docs: DataFrame, index, text: str, spans: str, ids: str) -> DataFrame:
         def compute(texts: pa.Array) -> list[pa.Array]:
             words = split_words(texts, ALPHANUMERIC)
             sizes = words.counts()
-            first, stop, item = known.passages(words)
+            start, stop, items = known.hits(words)
+            first, stop = passages(words.row, start, stop)
             row = words.row[first]
             begin = (np.cumsum(sizes) - sizes)[row]
 
@@ -169,10 +169,11 @@ def _scan(docs: DataFrame, index, text: str, spans: str, ids: str) -> DataFrame:
                 return pa.array(edges, pa.int32()), [table[:, i + 1] for i in range(len(values))]
 
             edges, (a, b) = grouped(row, first - begin, stop - begin)
-            passages = pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays(
+            stretches = pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays(
                 [pa.array(a, pa.int32()), pa.array(b, pa.int32())], ["start", "stop"]))
-            edges, (found,) = grouped(row, known.item_ids[item])
-            return [pa.array(sizes, pa.int64()), passages, pa.ListArray.from_arrays(edges, pa.array(found, pa.int64()))]
+            owner, item = (np.concatenate(x) for x in zip(*items))
+            edges, (found,) = grouped(owner, known.item_ids[item])
+            return [pa.array(sizes, pa.int64()), stretches, pa.ListArray.from_arrays(edges, pa.array(found, pa.int64()))]
         return compute
 
     return with_text_columns(docs, text, [T.StructField("n_words", T.LongType()), T.StructField(spans, _SPANS),

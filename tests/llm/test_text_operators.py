@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 import os
 import random
 import tempfile
+import time
 import zlib
 from collections import Counter
 
@@ -225,6 +226,34 @@ def test_benchmark_passages(spark, docs, empty):
     assert find_overlaps(empty, items).count() == 0
 
 
+def test_benchmark_hits_equal_brute_force(spark):
+    draw = random.Random(9)
+    own = lambda n: draw.choices(WORDS[:4], k=n)
+    items = [own(draw.choice([3, 12, 13, 14, 40])) for _ in range(30)] + [["same"] * 20, ["same"] * 5, []]
+    texts = [own(draw.randrange(40)) + draw.choice(items) + own(draw.randrange(40)) for _ in range(60)] + [["same"] * 40, ["same"] * 4, []]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join(t), 0.0) for i, t in enumerate(texts)], SCHEMA)
+    for index_bytes in (1 << 20, 400):
+        for r in find_overlaps(docs, table, index_bytes=index_bytes).collect():
+            t, hit, found = texts[r.doc_id], set(), set()
+            for i, item in enumerate(items):
+                n = min(13, len(item))
+                held = {tuple(item[j:j + n]) for j in range(len(item) - n + 1)} if n else set()
+                for j in range(len(t) - n + 1):
+                    if tuple(t[j:j + n]) in held:
+                        hit.update(range(j, j + n))
+                        found.add(i)
+            assert (r.n_words, r.n_hit, r.item_ids) == (len(t), len(hit), sorted(found))
+            assert {i for s in r.hit_spans for i in range(s.start, s.stop)} == hit
+
+
+def test_one_repeated_word_against_an_item_of_the_same(spark):
+    items = spark.createDataFrame([(1, "same " * 2000)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "same " * 200_000, 0.0)], SCHEMA)
+    begin = time.monotonic()
+    assert find_overlaps(docs, items).first().n_hit == 200_000 and time.monotonic() - begin < 20
+
+
 def test_near_duplicates_equal_brute_force(spark, empty):
     draw = random.Random(5)
     texts = []
@@ -286,13 +315,27 @@ def test_languages_and_toxicity_on_held_out_documents(spark, data_dir):
     assert flagged[1] > 0.6 and flagged[0] < 0.05
 
 
+def test_phrases_equal_brute_force():
+    draw = random.Random(3)
+    for _ in range(50):
+        sample, text = ("".join(draw.choices("abc ", k=n)) for n in (60, 40))
+        phrases, at = 0, 0
+        while at < len(text):
+            n = 1
+            while at + n < len(text) and text[at:at + n + 1] in sample:
+                n += 1
+            phrases, at = phrases + 1, at + n
+        automaton = language.SuffixAutomaton(sample.encode())
+        assert automaton.phrases(np.frombuffer(text.encode(), np.uint8), np.array([0]), np.array([len(text)])).tolist() == [phrases]
+
+
 def test_language_samples_of_many_texts_and_copies(spark):
     many = spark.range(1_200_000).select(F.format_string("sun moon %d", "id").alias("text"), F.lit("en").alias("lang"))
     model = language.fit(many, sample_rows=1)
     assert len(model.automata[0].step) > 2
     names = [f"{a}{b}" for a in WORDS[:5] for b in WORDS[5:]]
     copies = spark.createDataFrame([(t, "en") for t in [*names, *["copied text"] * 5000]], "text string, lang string")
-    automaton = language.fit(copies).automata[0]
+    automaton = language.fit(copies, sample_rows=100).automata[0]
     for name in names:
         data = np.frombuffer(name.encode(), np.uint8)
         assert automaton.phrases(data, np.array([0]), np.array([len(data)])).tolist() == [1]
