@@ -1,29 +1,41 @@
 """Language of texts by cross-parsing them against labelled text.
 
-Each language's sample becomes a suffix automaton. A text is cut, word by word,
-into the longest phrases that occur in the sample, as a measure of its cross
-entropy with that language: the language that needs the fewest phrases per
-letter wins.
+Each language's sample becomes a suffix automaton. A text's letters, with one
+blank between words, are cut into the longest phrases that occur in the sample,
+as a measure of its cross entropy with that language: the language that needs the
+fewest phrases per letter wins. Phrases run across words. All texts of a slice
+are parsed side by side in stretches of STRETCH letters, so a phrase ends at the
+edge of a stretch, in every language alike.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktide.llm.columns import with_text_columns
-from clicktide.llm.words import ALPHANUMERIC, FOLD, Words, split_words
+from clicktide.llm.columns import as_bytes, with_text_columns
+from clicktide.llm.words import ALPHANUMERIC, FOLD
 
-#: Bytes of labelled text, and the documents they come from, in each automaton.
-SAMPLE_BYTES = 40_000
-SAMPLE_ROWS = 100
+#: Different labelled texts in each automaton.
+SAMPLE_ROWS = 25
+STRETCH = 512
 _LETTERS = ALPHANUMERIC.copy()
 _LETTERS[48:58] = False
 
 
+def spaced_letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts' letters with A-Z lower-cased, and one blank for all that stands between words; their new offsets."""
+    data = FOLD[data]
+    letter = _LETTERS[data]
+    kept = letter.copy()
+    kept[1:] |= letter[:-1]     # the first byte after a word becomes its blank
+    edges = np.append(0, np.cumsum(kept))[offsets]
+    return np.where(letter, data, 32).astype(np.uint8)[kept], edges
+
+
 class SuffixAutomaton:
     """All substrings of a text; step[state, letter] is 0 where no substring goes on."""
 
@@ -61,24 +73,25 @@ class SuffixAutomaton:
                 self.step[state, list(row)] = list(row.values())
 
     def phrases(self, data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        """Longest-match phrases that each word data[start:stop] is cut into.
+        """Longest-match phrases that each stretch data[start:stop] is cut into.
 
         A letter that the sample lacks is a phrase of its own.
         """
         order = np.argsort(start - stop, kind="stable")
         start, size = start[order], (stop - start)[order]
         count, state = np.zeros(len(start), np.int64), np.ones(len(start), np.int64)
-        live = len(start)
-        for i in range(int(size[0]) if live else 0):
-            live = int(np.searchsorted(-size, -i))  # words longer than i
-            letter = self.code[data[start[:live] + i]]
+        code = self.code[data]
+        for i in range(int(size[0]) if len(size) else 0):
+            live = int(np.searchsorted(-size, -i))  # stretches longer than i
+            letter = code[start[:live] + i]
             new = self.step[state[:live], letter].astype(np.int64)
             ended = np.flatnonzero(new == 0)
-            count[ended] += state[ended] != 1
-            new[ended] = self.step[1, letter[ended]]
-            unknown = ended[new[ended] == 0]
-            count[unknown] += 1
-            new[unknown] = 1
+            if len(ended):
+                count[ended] += state[ended] != 1
+                new[ended] = self.step[1, letter[ended]]
+                unknown = ended[new[ended] == 0]
+                count[unknown] += 1
+                new[unknown] = 1
             state[:live] = new
         count += state != 1
         out = np.empty_like(count)
@@ -93,49 +106,38 @@ class LanguageModel:
         self.languages = sorted(samples)
         self.automata = [SuffixAutomaton(samples[name]) for name in self.languages]
 
-    def predict(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of the winning language, and its lead as a score, for each text."""
-        n = len(words.offsets) - 1
-        _, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
-        start, stop = words.start[first], words.stop[first]
-        total = np.array([np.bincount(words.row, a.phrases(words.data, start, stop)[inverse], n) for a in self.automata])
+        data, offsets = spaced_letters(*as_bytes(texts))
+        sizes = np.diff(offsets)
+        pieces = -(-sizes // STRETCH)
+        row = np.repeat(np.arange(len(texts)), pieces)
+        start = offsets[:-1][row] + (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * STRETCH
+        stop = np.minimum(start + STRETCH, offsets[1:][row])
+        total = np.array([np.bincount(row, a.phrases(data, start, stop), len(texts)) for a in self.automata])
         best = np.argmin(total, 0)
         ranked = np.sort(total, 0)
         if len(ranked) < 2:
-            return best, np.ones(n)
+            return best, np.ones(len(texts))
         return best, ranked[1] / np.maximum(ranked[0] + ranked[1], 1)
 
 
-def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
-        sample_bytes: int = SAMPLE_BYTES, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
+def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Learn the non-NULL languages of labelled texts.
 
-    Each language's sample_rows different texts of smallest hash are drawn, and
-    from each a piece at a place that the hash gives, sample_bytes in all at
-    most: this bounds the model, whatever the input's size. Copies of a text
-    count once.
+    Each language's sample_rows different texts of smallest hash are drawn and
+    learned from as a whole: this bounds the model, whatever the input's size.
+    Copies of a text count once.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("draw"))
-    sizes = {r["lang"]: r["count"] for r in rows.select("lang", "draw").distinct().groupBy("lang").count().collect()}
-    near, length = F.lit(False), F.lit(0)
-    for name, size in sizes.items():
-        is_this = F.col("lang") == name
-        # Hashes are spread evenly, so about twice as many texts as are drawn lie below this one.
-        highest = min((2 * sample_rows + 100) * 2**64 // size - 2**63, 2**63 - 1)
-        near |= is_this & (F.col("draw") <= highest)
-        length = F.when(is_this, sample_bytes // min(sample_rows, size)).otherwise(length)
-    begin = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - length, F.lit(1))) + 1
-    pieces = (rows.where(near).select("lang", "draw", F.substring("text", begin.cast("int"), length).alias("piece"))
-              .groupBy("lang", "draw").agg(F.min("piece").alias("piece")))
-    samples, drawn = dict.fromkeys(sizes, b""), dict.fromkeys(sizes, 0)
-    for row in sorted(pieces.collect(), key=lambda r: r["draw"]):
-        drawn[row["lang"]] += 1
-        if drawn[row["lang"]] > sample_rows:
-            continue
-        data = FOLD[np.frombuffer(row["piece"].encode(), np.uint8)]
-        letters = np.where(_LETTERS[data], data, 32).astype(np.uint8).tobytes()
-        samples[row["lang"]] = (samples[row["lang"]] + b" " + letters)[:sample_bytes]
+    drawn = rows.select("lang", "draw").distinct().withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    some = F.broadcast(drawn.where(F.col("rank") <= sample_rows).select("lang", "draw"))
+    texts = rows.join(some, ["lang", "draw"]).groupBy("lang", "draw").agg(F.first("text").alias("text"))
+    samples: dict[str, bytes] = {}
+    for row in sorted(texts.collect(), key=lambda r: r["draw"]):
+        letters, _ = spaced_letters(np.frombuffer(row["text"].encode(), np.uint8), np.array([0, len(row["text"].encode())]))
+        samples[row["lang"]] = samples.get(row["lang"], b" ") + letters.tobytes()
     return LanguageModel(samples)
 
 
@@ -155,7 +157,7 @@ def detect_language(docs: DataFrame, model: LanguageModel, text: str = "text") -
         def compute(texts: pa.Array) -> list[pa.Array]:
             if not known.languages:
                 return [pa.nulls(len(texts), pa.string()), pa.nulls(len(texts), pa.float64())]
-            best, score = known.predict(split_words(texts, _LETTERS))
+            best, score = known.predict(texts)
             return [pa.array(np.array(known.languages, object)[best], pa.string()), pa.array(score)]
         return compute
 
