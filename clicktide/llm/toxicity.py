@@ -2,11 +2,11 @@
 
 The models predict the next byte of a word from the bytes before it, so they
 know insults by their spelling, inflected and compounded ones too. Contexts
-that a class has seldom or never seen back off to shorter ones and at last to
-byte pairs counted over the whole corpus, which both classes share. A word's
-evidence is its log-likelihood under the toxic model minus that under the
-ordinary one; a text is judged by its clear evidence per word and by its
-strongest word.
+that a class has seldom or never seen back off to shorter ones, and at last to
+sequences of three bytes and of two, counted in all texts of the corpus, which
+both classes share. A word's evidence is its log-likelihood under the toxic model
+minus that under the ordinary one; a text is judged by its evidence per word, as
+far as it is clear.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,10 +26,12 @@ from clicktide.llm.words import ALPHANUMERIC, Words, split_words
 ORDER = 7
 DISCOUNT = 0.75
 #: Log-likelihood ratio from which a word speaks against a text.
-CLEAR = 2.0
+CLEAR = 3.0
+#: Words without evidence that every text is given, so that one odd word does not condemn a short text.
+DAMPING = 20
 #: Weight of ordinary texts in the verdict, against 1 for toxic ones.
-CAUTION = 3.0
-#: Labelled documents of each class that the class models are fitted on, about.
+CAUTION = 3.5
+#: Most labelled documents of each class that the class models are fitted on.
 FIT_ROWS = 3000
 _BEGIN, _END = 1, 2
 
@@ -81,9 +83,16 @@ def _find(table: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class ToxicityModel:
     """Class-conditional models over shared pair counts, and the weights of the verdict."""
 
-    def __init__(self, key: np.ndarray, counts: np.ndarray, pairs: np.ndarray):
+    def __init__(self, key: np.ndarray, counts: np.ndarray, triples: np.ndarray, times: np.ndarray, pairs: np.ndarray):
         """counts: occurrences of each sequence of 3 to ORDER bytes in (ordinary,
-        toxic) text; pairs: 256 x 256 counts of neighbouring bytes in the corpus."""
+        toxic) text; times: those of triples of bytes in the corpus; pairs: 256 x
+        256 counts of neighbouring bytes there."""
+        order = np.argsort(triples)
+        self.triples, times = triples[order], times[order].astype(float)
+        self.before, owner = np.unique(_context(self.triples), return_inverse=True)
+        total = np.bincount(owner, times, len(self.before))
+        self.rest = np.bincount(owner, minlength=len(self.before)) * DISCOUNT / total
+        self.often = np.maximum(times - DISCOUNT, 0) / total[owner]
         order = np.argsort(key)
         key, counts = key[order], counts[order].astype(float)
         size = key >> np.uint64(56)
@@ -103,7 +112,7 @@ class ToxicityModel:
             self.weight = np.where(total > 0, 1 / total, 0)
             self.backoff = np.where(total > 0, rest / total, 1)
         self.shared = (pairs + 0.01) / (pairs + 0.01).sum(1, keepdims=True)
-        self.scale = np.array([0.0, 1.0, 0.0])  # intercept, clear evidence per word, strongest word
+        self.scale = np.array([0.0, 1.0])  # intercept, clear evidence per word
         self.forget()
 
     def forget(self) -> None:
@@ -113,7 +122,14 @@ class ToxicityModel:
     def evidence(self, words: Spelling) -> np.ndarray:
         """Log-likelihood under the toxic model minus that under the ordinary one, of every word."""
         letters = words.letters.astype(np.int64)
-        p = np.repeat(self.shared[letters[np.arange(len(letters)) - 1], letters][:, None], 2, 1)
+        p = self.shared[letters[np.arange(len(letters)) - 1], letters]
+        at, key = words.grams(3)
+        if len(self.triples) and len(at):
+            context, seen = _find(self.before, _context(key))
+            at, key, context = at[seen], key[seen], context[seen]
+            triple, known = _find(self.triples, key)
+            p[at] = p[at] * self.rest[context] + self.often[triple] * known
+        p = np.repeat(p[:, None], 2, 1)
         for k in range(3, ORDER + 1):
             at, key = words.grams(k)
             if not len(self.key) or not len(at):
@@ -141,85 +157,79 @@ class ToxicityModel:
         return self.ratio[np.searchsorted(self.words, value)[inverse]]
 
     def features(self, words: Words) -> np.ndarray:
-        """Each text's mean evidence per word, as far as a word's exceeds CLEAR, and its highest.
+        """Each text's mean evidence per word, as far as a word's exceeds CLEAR.
 
         Ordinary words differ a little between the classes; cutting that off
         keeps a few insults visible in a long text. The mean enters by its root.
         """
         n = len(words.offsets) - 1
-        out = np.zeros((n, 2))
-        if len(words.hash):
-            ratio = self.remembered(words)
-            excess = np.bincount(words.row, np.maximum(ratio - CLEAR, 0), n)
-            out[:, 0] = np.sqrt(excess / np.maximum(words.counts(), 1))
-            begin = np.flatnonzero(np.diff(words.row, prepend=-1))
-            out[words.row[begin], 1] = np.maximum.reduceat(ratio, begin)
-        return out
+        if not len(words.hash):
+            return np.zeros(n)
+        excess = np.bincount(words.row, np.maximum(self.remembered(words) - CLEAR, 0), n)
+        return np.sqrt(excess / (words.counts() + DAMPING))
 
     def score(self, features: np.ndarray) -> np.ndarray:
-        z = self.scale[0] + features @ self.scale[1:]
+        z = self.scale[0] + features * self.scale[1]
         return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
 
     def calibrate(self, features: np.ndarray, toxic: np.ndarray) -> None:
         """Fit the verdict's weights by logistic regression; ordinary texts weigh CAUTION times toxic ones."""
         if not len(toxic) or toxic.all() or not toxic.any():  # one class alone: its verdict for all
-            self.scale = np.array([10.0 if len(toxic) and toxic.all() else -10.0, 0, 0])
+            self.scale = np.array([10.0 if len(toxic) and toxic.all() else -10.0, 0])
             return
-        mean, spread = features.mean(0), features.std(0) + 1e-9
+        mean, spread = features.mean(), features.std() + 1e-9
         x = np.column_stack([np.ones(len(features)), (features - mean) / spread])
         share = np.where(toxic, 1 / toxic.sum(), CAUTION / (~toxic).sum()) / (1 + CAUTION)
-        w = np.zeros(3)
+        w = np.zeros(2)
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
             slope = x.T @ (share * (p - toxic)) + 1e-4 * w
-            w -= np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + 1e-4 * np.eye(3), slope)
-        self.scale = np.array([w[0] - (w[1:] * mean / spread).sum(), *(w[1:] / spread)])
+            w -= np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + 1e-4 * np.eye(2), slope)
+        self.scale = np.array([w[0] - w[1] * mean / spread, w[1] / spread])
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic",
         fit_rows: int = FIT_ROWS) -> ToxicityModel:
     """Fit the models on documents that labels marks as toxic (1) or ordinary (0).
 
-    About fit_rows labelled documents of each class are drawn by a hash of their
-    id; two thirds give the class counts, the rest the verdict's weights. Byte
-    pairs are counted over all of docs. NULL labels are skipped, and of several
+    Of each class, the fit_rows labelled documents of smallest hash are drawn, or
+    all if there are fewer; two thirds give the class counts, the rest the
+    verdict's weights. Sequences of two and three bytes are counted in all texts
+    of docs. NULL labels are skipped, and of several
     labels of one document the highest holds.
     """
     known = (labels.where(F.col(toxic).isin(0, 1) & F.col(doc_id).isNotNull())
              .groupBy(F.col(doc_id).alias("id")).agg(F.max(toxic).cast("int").alias("toxic")))
-    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
-    chosen = F.lit(False)
-    for value, size in sizes.items():
-        chosen |= (F.col("toxic") == value) & (draw < int(1_000_000 * min(1, fit_rows / size)))
-    sample = F.broadcast(known.where(chosen).withColumn("check", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(3)) == 0))
+    known = known.withColumn("rank", F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id")))
+    sample = F.broadcast(known.where(F.col("rank") <= fit_rows).select("id", "toxic", (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(3)) == 0).alias("check")))
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(sample, "id", "left")
     share_package(docs)
     key, all_, ordinary, bad = (
         rows.select("text", F.when(~F.col("check"), F.col("toxic")).alias("toxic")).mapInArrow(_count, "key long, n long, ordinary long, toxic long")
         .groupBy("key").agg(F.sum("n"), F.sum("ordinary"), F.sum("toxic")).toArrow().to_pydict().values())
     key, counts = np.array(key, np.int64).astype(np.uint64), np.array([ordinary, bad], np.int64).T.reshape(-1, 2)
-    pair, pairs = key < 1 << 16, np.zeros(1 << 16)
-    pairs[key[pair].astype(np.int64)] = np.array(all_, np.int64)[pair]
-    model = ToxicityModel(key[~pair], counts[~pair], pairs.reshape(256, 256))
+    times, pair, pairs = np.array(all_, np.int64), key < 1 << 16, np.zeros(1 << 16)
+    pairs[key[pair].astype(np.int64)] = times[pair]
+    labelled, triple = counts.sum(1) > 0, ~pair & (times > 0)
+    model = ToxicityModel(key[labelled], counts[labelled], key[triple], times[triple], pairs.reshape(256, 256))
 
     shared = docs.sparkSession.sparkContext.broadcast(model)
     held = with_text_columns(rows.where("check").select("toxic", "text"), "text", _FEATURES, lambda: _featurer(shared.value))
-    seen = held.select("toxic", "excess", "highest").toArrow().to_pydict()
-    model.calibrate(np.array([seen["excess"], seen["highest"]], float).T, np.array(seen["toxic"]) == 1)
+    seen = held.select("toxic", "excess").toArrow().to_pydict()
+    model.calibrate(np.array(seen["excess"], float), np.array(seen["toxic"]) == 1)
     model.forget()
     return model
 
 
-_FEATURES = [T.StructField("excess", T.DoubleType()), T.StructField("highest", T.DoubleType())]
+_FEATURES = [T.StructField("excess", T.DoubleType())]
 
 
 def _featurer(model: ToxicityModel):
-    return lambda texts: [pa.array(x) for x in model.features(split_words(texts, ALPHANUMERIC)).T]
+    return lambda texts: [pa.array(model.features(split_words(texts, ALPHANUMERIC)))]
 
 
 def _count(batches):
-    """Byte pairs of all texts and longer sequences of labelled ones, summed per slice."""
+    """Two and three bytes in a row in all texts and up to ORDER in labelled ones, summed per slice."""
     pairs = np.zeros(1 << 16, np.int64)
     for batch in batches:
         for part in slices(batch, 0):
@@ -235,6 +245,12 @@ def _count(batches):
             pairs += np.bincount(data[at - 1] * 256 + data[at], minlength=1 << 16)
             pairs += np.bincount(_BEGIN * 256 + data[words.start], minlength=1 << 16)
             pairs += np.bincount(data[words.stop - 1] * 256 + _END, minlength=1 << 16)
+            _, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
+            spelled, times = spell(words, first), np.bincount(inverse, minlength=len(first))
+            at, key = spelled.grams(3)
+            key, inverse = np.unique(key, return_inverse=True)
+            none = np.zeros(len(key), np.int64)
+            yield _table(key.astype(np.int64), np.bincount(inverse, times[spelled.word[at]], len(key)).astype(np.int64), none, none)
             label = part.column(1).fill_null(-1).to_numpy(zero_copy_only=False)[words.row]
             some = np.flatnonzero(label >= 0)
             if len(some):
