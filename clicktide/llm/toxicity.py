@@ -200,7 +200,12 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     """
     known = (labels.where(F.col(toxic).isin(0, 1) & F.col(doc_id).isNotNull())
              .groupBy(F.col(doc_id).alias("id")).agg(F.max(toxic).cast("int").alias("toxic")))
-    known = known.withColumn("rank", F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id")))
+    # Hashes are spread evenly, so about twice as many documents as are drawn lie below these bounds.
+    draw, near = F.xxhash64("id"), F.lit(False)
+    for row in known.groupBy("toxic").count().collect():
+        highest = min((2 * fit_rows + 100) * 2**64 // row["count"] - 2**63, 2**63 - 1)
+        near |= (F.col("toxic") == row["toxic"]) & (draw <= highest)
+    known = known.where(near).withColumn("rank", F.row_number().over(Window.partitionBy("toxic").orderBy(draw, "id")))
     sample = F.broadcast(known.where(F.col("rank") <= fit_rows).select("id", "toxic", (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(3)) == 0).alias("check")))
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(sample, "id", "left")
     share_package(docs)
