@@ -4,8 +4,8 @@
 
 FOLDER holds the project's tables as Parquet. Without --output the first N
 rows (default 20) are printed; with it the result is written as Parquet.
-weekly_refresh takes --as-of and --store, a lasting result store that each run
-updates; dashboard takes --day.
+weekly_refresh and ingest_and_refresh take --as-of and --store, a lasting store
+that each run updates; dashboard and dashboard_pages take --day.
 """
 
 from __future__ import annotations
