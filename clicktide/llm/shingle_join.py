@@ -25,10 +25,12 @@ from clicktide.llm.columns import lists, share_package, slices, with_text_column
 from clicktide.llm.components import components
 from clicktide.llm.count_tree import SetJoin
 from clicktide.llm.words import NOT_BLANK, mix, shingles, split_words
-from clicktide.workspace import checkpoint_root, materialize
+from clicktide.workspace import checkpoint_root, fits_broadcast, materialize
 
 #: Shingles compared in one task; larger neighbourhoods are cut into blocks that meet pairwise.
 BLOCK_SHINGLES = 2_000_000
+#: Most shared signatures that are sent to the sets instead of shuffling all their signatures again.
+BROADCAST_ROWS = 1_000_000
 
 
 def _sums(slot: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
@@ -138,7 +140,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0
     # Materialized, so that the join below shuffles both sides anew and can split a hot signature.
     shared = materialize(parts.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most"))
                          .where("least < most").select("signature", "least"))
-    near = components(parts.join(shared, "signature").select(F.col("node").alias("a"), F.col("least").alias("b")))
+    side = F.broadcast(shared) if fits_broadcast(shared, BROADCAST_ROWS) else shared
+    near = components(parts.join(side, "signature").select(F.col("node").alias("a"), F.col("least").alias("b")))
     groups = components(_verify(docs, near.join(sets.select("node", "n"), "node"), words, num, den))
     nodes = materialize(sets.select("a", "b", "node").join(groups, "node", "left"))
     return (profiles.drop("signatures").join(nodes, ["a", "b"], "left")
