@@ -2,8 +2,9 @@
 
 1. Texts with equal sets become one node, so copies cost nothing further.
 2. Each set is cut into more parts than two linked sets can differ in, so any
-   two linked sets have an equal part. The hashes of its parts are a node's
-   signatures, and nodes that share one are joined into neighbourhoods.
+   two linked sets have an equal part. The hashes of its parts are a document's
+   signatures, and documents that share one are joined into neighbourhoods.
+   Signatures travel in packed arrays, each at most once per array.
 3. Inside a neighbourhood an R-tree over group counts finds and verifies the
    links (see count_tree).
 4. Links are merged into groups.
@@ -25,11 +26,15 @@ from clicktide.llm.columns import lists, share_package, slices, with_text_column
 from clicktide.llm.components import components
 from clicktide.llm.count_tree import SetJoin
 from clicktide.llm.words import NOT_BLANK, mix, shingles, split_words
-from clicktide.workspace import checkpoint_root, fits_broadcast, materialize
+from clicktide.workspace import checkpoint_root, materialize
 
 #: Shingles compared in one task; larger neighbourhoods are cut into blocks that meet pairwise.
 BLOCK_SHINGLES = 2_000_000
-#: Most shared signatures that are sent to the sets instead of shuffling all their signatures again.
+#: Signatures that are sorted together before they are dealt to their buckets.
+PACK_SIGNATURES = 1_000_000
+#: Shingles behind one bucket of signatures; a set has about half as many signatures as shingles.
+BUCKET_SHINGLES = 2_000_000
+#: Most rows that are sent to the texts to pick those with neighbours; beyond it both sides are shuffled.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -97,23 +102,74 @@ class Partition:
         return rows[order], signatures[order]
 
 
-def _profiles(docs: DataFrame, words: int, num: int, den: int) -> DataFrame:
-    """Each text's set size, 128-bit set digest (a, b) and signatures."""
+def _profiles(docs: DataFrame, words: int) -> DataFrame:
+    """Each text's set size and 128-bit set digest (a, b)."""
     def start():
-        partition = Partition(num, den)
-
         def compute(texts: pa.Array) -> list[pa.Array]:
             row, value = shingles(split_words(texts, NOT_BLANK), words)
             sizes = np.bincount(row, minlength=len(texts))
             digests = [_sums(row, mix(value + np.uint64(seed)), len(texts)).view(np.int64) for seed in (11, 23)]
-            rows, signatures = partition.signatures(row, value, sizes)
-            return [pa.array(sizes, pa.int64()), *map(pa.array, digests),
-                    lists(signatures.view(np.int64), np.bincount(rows, minlength=len(texts)))]
+            return [pa.array(sizes, pa.int64()), *map(pa.array, digests)]
         return compute
 
-    return with_text_columns(docs, "text", [
-        T.StructField("n_shingles", T.LongType()), T.StructField("a", T.LongType()), T.StructField("b", T.LongType()),
-        T.StructField("signatures", T.ArrayType(T.LongType()))], start).drop("text")
+    return with_text_columns(docs, "text", [T.StructField(n, T.LongType()) for n in ("n_shingles", "a", "b")], start).drop("text")
+
+
+def links_by_signature(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each signature's smallest node, as positions in the input, and links (node, least) of its other nodes."""
+    order = np.lexsort((node, signature))
+    begins = np.ones(len(order), bool)
+    begins[1:] = signature[order][1:] != signature[order][:-1]
+    first = order[begins]
+    others, least = node[order], node[first][np.cumsum(begins) - 1]
+    differ = others != least
+    links = np.unique(np.rec.fromarrays([others[differ], least[differ]], names="a,b"))
+    return first, links["a"], links["b"]
+
+
+def _candidates(docs: DataFrame, words: int, num: int, den: int, buckets: int) -> DataFrame:
+    """Links (a, b) that join all documents sharing a signature.
+
+    A task sorts many documents' signatures at once and sends each on with its
+    smallest document only; the others are linked to that one by a signature of
+    their own, which spreads the links of a frequent signature over all buckets.
+    """
+    share_package(docs)
+
+    def deal(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        signature, node = (np.concatenate(x) for x in zip(*held))
+        first, a, b = links_by_signature(signature, node)
+        own = mix(a.astype(np.uint64) + mix(b.astype(np.uint64) + np.uint64(7)))
+        signature, node = np.concatenate([signature[first], own, own]), np.concatenate([node[first], a, b])
+        bucket = ((signature >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket, minlength=buckets)
+        used = np.flatnonzero(sizes)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(used), lists(signature[order].view(np.int64), sizes[used]), lists(node[order], sizes[used])],
+            names=["bucket", "signatures", "nodes"])
+
+    def pack(batches):
+        partition, held, size = Partition(num, den), [], 0
+        for batch in batches:
+            for part in slices(batch, 1):
+                row, value = shingles(split_words(part.column(1), NOT_BLANK), words)
+                rows, signature = partition.signatures(row, value, np.bincount(row, minlength=part.num_rows))
+                held.append((signature, part.column(0).to_numpy()[rows]))
+                size += len(rows)
+                if size >= PACK_SIGNATURES:
+                    yield deal(held)
+                    held, size = [], 0
+        if size:
+            yield deal(held)
+
+    def link(table: pa.Table) -> pa.Table:
+        signature, node = (table[c].combine_chunks().flatten().to_numpy() for c in ("signatures", "nodes"))
+        _, a, b = links_by_signature(signature, node)
+        return pa.table({"a": a, "b": b})
+
+    return (docs.where("id is not null").select(F.col("id").cast("long").alias("id"), "text")
+            .mapInArrow(pack, "bucket long, signatures array<long>, nodes array<long>")
+            .groupBy("bucket").applyInArrow(link, "a long, b long"))
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8,
@@ -132,19 +188,14 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0
     num, den = ratio.numerator, ratio.denominator
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    profiles = _profiles(docs, words, num, den).checkpoint()
+    profiles = _profiles(docs, words).checkpoint()
     sets = (profiles.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-            .groupBy("a", "b").agg(F.min("id").alias("node"), F.first("n_shingles").alias("n"),
-                                   F.first("signatures").alias("signatures")))
-    parts = sets.select("node", F.explode("signatures").alias("signature"))
-    # Materialized, so that the join below shuffles both sides anew and can split a hot signature.
-    shared = materialize(parts.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-                         .where("least < most").select("signature", "least"))
-    side = F.broadcast(shared) if fits_broadcast(shared, BROADCAST_ROWS) else shared
-    near = components(parts.join(side, "signature").select(F.col("node").alias("a"), F.col("least").alias("b")))
+            .groupBy("a", "b").agg(F.min("id").alias("node"), F.first("n_shingles").alias("n")))
+    buckets = 1 + (profiles.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES
+    near = components(_candidates(docs, words, num, den, buckets))
     groups = components(_verify(docs, near.join(sets.select("node", "n"), "node"), words, num, den))
     nodes = materialize(sets.select("a", "b", "node").join(groups, "node", "left"))
-    return (profiles.drop("signatures").join(nodes, ["a", "b"], "left")
+    return (profiles.join(nodes, ["a", "b"], "left")
             .select(F.col("id").alias("doc_id"), "n_shingles",
                     F.when(F.col("id").isNotNull(), F.coalesce("component", "node", "id")).alias("component_id")))
 
@@ -156,8 +207,11 @@ def _verify(docs: DataFrame, near: DataFrame, words: int, num: int, den: int) ->
     blocks of about BLOCK_SHINGLES, and each pair of blocks is a task's work.
     """
     near = near.checkpoint()
-    tasks = 1 + (near.agg(F.sum("n")).first()[0] or 0) // (BLOCK_SHINGLES // 4)
-    sizes = near.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    rows, total = near.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    tasks = 1 + total // (BLOCK_SHINGLES // 4)
+    # Copies alone, which are one node here, have nothing to compare.
+    sizes = (near.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"), F.count("*").alias("nodes"))
+             .where("nodes > 1").drop("nodes"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")) + 1
     pairs = F.when(F.col("blocks") == 1, F.array(F.struct(F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("y")))).otherwise(
         F.transform(F.sequence(F.lit(1).cast("long"), F.col("blocks")),
@@ -165,6 +219,8 @@ def _verify(docs: DataFrame, near: DataFrame, words: int, num: int, den: int) ->
     units = (near.join(sizes, "component").select("node", "component", "blocks", F.explode(pairs).alias("pair"))
              .select("node", "component", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks)))
                      .otherwise(F.col("component")).alias("unit"), "pair.x", "pair.y"))
+    if rows * (2 + total // BLOCK_SHINGLES) <= BROADCAST_ROWS:  # no node has more blocks than that
+        units = F.broadcast(units)
     share_package(docs)
 
     def join_unit(table: pa.Table) -> pa.Table:
