@@ -181,8 +181,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0
     (words consecutive words; a shorter text is one shingle) is at least
     similarity. component_id is the smallest doc_id that links reach, the
     document itself included. Texts that are NULL, empty or wordless have no
-    shingles and no links. Rows that share a doc_id count as one document; rows
-    without one have no component.
+    shingles and no links. Rows that share a doc_id should hold the same text, as
+    different ones can land in different groups; rows without one have no component.
     """
     ratio = Fraction(similarity).limit_denominator(1000)
     num, den = ratio.numerator, ratio.denominator
