@@ -5,9 +5,13 @@
    two linked sets have an equal part. The hashes of its parts are a document's
    signatures, and documents that share one are joined into neighbourhoods.
    Signatures travel in packed arrays, each at most once per array.
-3. Inside a neighbourhood an R-tree over group counts finds and verifies the
+3. Passages that many texts quote can join most of a corpus into one
+   neighbourhood. Large ones are therefore split: their sets are cut into more
+   parts than needed, so that linked sets have many in common, and each set may
+   leave out as many of its most frequent signatures.
+4. Inside a neighbourhood an R-tree over group counts finds and verifies the
    links (see count_tree).
-4. Links are merged into groups.
+5. Links are merged into groups.
 
 The result is exact: no bucket, candidate list or group is cut.
 """
@@ -34,6 +38,8 @@ BLOCK_SHINGLES = 2_000_000
 PACK_SIGNATURES = 1_000_000
 #: Shingles behind one bucket of signatures; a set has about half as many signatures as shingles.
 BUCKET_SHINGLES = 2_000_000
+#: Parts added for splitting large neighbourhoods, as a share of those in which two linked sets can differ.
+SURPLUS = 0.5
 #: Most rows that are sent to the texts to pick those with neighbours; beyond it both sides are shuffled.
 BROADCAST_ROWS = 1_000_000
 
@@ -51,16 +57,20 @@ class Partition:
     Sets of similar size use the same number of parts. A set near the lower end
     of its size class also gives the signatures of the class below, where its
     smaller partners are.
+
+    With a surplus of parts, linked sets have more than one in common. Whatever
+    order all signatures are put in, a set may then leave out its last ones, as
+    many as its rule says, and still shares one of the others.
     """
 
-    def __init__(self, num: int, den: int, largest: int = 1 << 31):
+    def __init__(self, num: int, den: int, surplus: float = 0, largest: int = 1 << 31):
         self.num, self.den = num, den
         begin, parts, spare = [-(-num // (den - num))], [], []
         while begin[-1] < largest:
             end = max(begin[-1] + 1, -(-begin[-1] * max(5 * num, 4 * den) // (4 * num)))
             smaller = end - 1
             differ = (smaller + smaller * den // num) * (den - num) // (den + num)
-            extra = 0
+            extra = int(surplus * differ)
             while True:  # leave room for the parts that stay empty by chance
                 m = differ + 1 + extra
                 empty = m * np.exp(-begin[-1] / m)
@@ -72,14 +82,18 @@ class Partition:
             spare.append(extra)
         self.begin, self.parts, self.spare = np.array(begin), np.array(parts), np.array(spare)
 
-    def signatures(self, row: np.ndarray, value: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, signature) of sets given as sorted (row, value) with their sizes."""
+    def signatures(self, row: np.ndarray, value: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row, signature, rule) of sets given as sorted (row, value) with their sizes.
+
+        A set's signatures with the same rule belong together; the rule's lower
+        half is how many of them may be left out.
+        """
         starts = np.cumsum(sizes) - sizes
         sets = np.flatnonzero(sizes >= self.begin[0])
         level = np.searchsorted(self.begin, sizes[sets], "right") - 1
         lower = (level > 0) & (self.num * sizes[sets] <= self.den * (self.begin[level] - 1))
         sets, level = np.concatenate([sets, sets[lower]]), np.concatenate([level, level[lower] - 1])
-        found, turn = [(row[:0], value[:0])], 0
+        found, turn = [(row[:0], value[:0], row[:0])], 0
         while len(sets):
             n, m = sizes[sets], self.parts[level]
             entry = np.repeat(np.arange(len(sets)), n)
@@ -92,14 +106,16 @@ class Partition:
             place = (np.arange(total) - first[owner]).astype(np.uint64) + (level[owner].astype(np.uint64) << np.uint64(40)) \
                 + (np.uint64(turn) << np.uint64(50))
             signature = mix(_sums(slot, mix(own ^ np.uint64(0x5851F42D4C957F2D)), total) + mix(place + np.uint64(1)))
-            found.append((sets[owner[filled]], signature[filled]))
+            surplus = np.bincount(owner[filled], minlength=len(sets)) - (m - self.spare[level])
+            rule = (turn << 48) + (level << 32) + np.maximum(surplus, 0)
+            found.append((sets[owner[filled]], signature[filled], rule[owner[filled]]))
             # Parts that are empty in both sets tell nothing. With too many of them a
             # set is cut anew; of two linked sets, the one that stops first is enough.
             again = np.bincount(owner[~filled], minlength=len(sets)) > self.spare[level]
             sets, level, turn = sets[again], level[again], turn + 1
-        rows, signatures = (np.concatenate(x) for x in zip(*found))
+        rows, signatures, rules = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(rows, kind="stable")
-        return rows[order], signatures[order]
+        return rows[order], signatures[order], rules[order]
 
 
 def _profiles(docs: DataFrame, words: int) -> DataFrame:
@@ -127,49 +143,115 @@ def links_by_signature(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndar
     return first, links["a"], links["b"]
 
 
-def _candidates(docs: DataFrame, words: int, num: int, den: int, buckets: int) -> DataFrame:
-    """Links (a, b) that join all documents sharing a signature.
+def _dealt(key: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Columns as one row of lists per bucket, which the upper half of the key chooses."""
+    bucket = ((key >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket, minlength=buckets)
+    used = np.flatnonzero(sizes)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(used), *(lists(c[order].view(np.int64), sizes[used]) for c in columns.values())], names=["bucket", *columns])
+
+
+def _flat(table: pa.Table, *columns: str) -> list[np.ndarray]:
+    return [table[c].combine_chunks().flatten().to_numpy() for c in columns]
 
-    A task sorts many documents' signatures at once and sends each on with its
-    smallest document only; the others are linked to that one by a signature of
-    their own, which spreads the links of a frequent signature over all buckets.
+
+def _deal_links(signature: np.ndarray, node: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Signatures for their buckets, each with its smallest document only.
+
+    The others are linked to that one by a signature of their own, which spreads
+    the links of a frequent signature over all buckets.
     """
-    share_package(docs)
+    first, a, b = links_by_signature(signature, node)
+    own = mix(a.astype(np.uint64) + mix(b.astype(np.uint64) + np.uint64(7)))
+    signature, node = np.concatenate([signature[first], own, own]), np.concatenate([node[first], a, b])
+    return _dealt(signature, buckets, signatures=signature, nodes=node)
+
+
+def _link(table: pa.Table) -> pa.Table:
+    _, a, b = links_by_signature(*_flat(table, "signatures", "nodes"))
+    return pa.table({"a": a, "b": b})
 
-    def deal(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        signature, node = (np.concatenate(x) for x in zip(*held))
-        first, a, b = links_by_signature(signature, node)
-        own = mix(a.astype(np.uint64) + mix(b.astype(np.uint64) + np.uint64(7)))
-        signature, node = np.concatenate([signature[first], own, own]), np.concatenate([node[first], a, b])
-        bucket = ((signature >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-        order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket, minlength=buckets)
-        used = np.flatnonzero(sizes)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(used), lists(signature[order].view(np.int64), sizes[used]), lists(node[order], sizes[used])],
-            names=["bucket", "signatures", "nodes"])
+
+def _map_signatures(docs: DataFrame, words: int, partition: tuple, deal, schema: str) -> DataFrame:
+    """What deal makes of (signature, node, rule), many documents' at a time."""
+    share_package(docs)
 
     def pack(batches):
-        partition, held, size = Partition(num, den), [], 0
+        parts, held, size = Partition(*partition), [], 0
         for batch in batches:
             for part in slices(batch, 1):
                 row, value = shingles(split_words(part.column(1), NOT_BLANK), words)
-                rows, signature = partition.signatures(row, value, np.bincount(row, minlength=part.num_rows))
-                held.append((signature, part.column(0).to_numpy()[rows]))
+                rows, signature, rule = parts.signatures(row, value, np.bincount(row, minlength=part.num_rows))
+                held.append((signature, part.column(0).to_numpy()[rows], rule))
                 size += len(rows)
                 if size >= PACK_SIGNATURES:
-                    yield deal(held)
+                    yield deal(*(np.concatenate(x) for x in zip(*held)))
                     held, size = [], 0
         if size:
-            yield deal(held)
+            yield deal(*(np.concatenate(x) for x in zip(*held)))
+
+    return docs.where("id is not null").select(F.col("id").cast("long").alias("id"), "text").mapInArrow(pack, schema)
 
-    def link(table: pa.Table) -> pa.Table:
-        signature, node = (table[c].combine_chunks().flatten().to_numpy() for c in ("signatures", "nodes"))
-        _, a, b = links_by_signature(signature, node)
-        return pa.table({"a": a, "b": b})
 
-    return (docs.where("id is not null").select(F.col("id").cast("long").alias("id"), "text")
-            .mapInArrow(pack, "bucket long, signatures array<long>, nodes array<long>")
-            .groupBy("bucket").applyInArrow(link, "a long, b long"))
+def _candidates(docs: DataFrame, words: int, num: int, den: int, buckets: int) -> DataFrame:
+    """Links (a, b) that join all documents sharing a signature."""
+    return (_map_signatures(docs, words, (num, den), lambda signature, node, rule: _deal_links(signature, node, buckets),
+                            "bucket long, signatures array<long>, nodes array<long>")
+            .groupBy("bucket").applyInArrow(_link, "a long, b long"))
+
+
+def rarest(signature: np.ndarray, node: np.ndarray, rule: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Positions of the signatures that remain when each document leaves out its most frequent ones.
+
+    Signatures that only one document has are not among the rows. They are the
+    rarest, so the number to leave out is the same without them.
+    """
+    order = np.lexsort((signature, count, rule, node))
+    begins = np.ones(len(order), bool)
+    begins[1:] = (np.diff(node[order]) != 0) | (np.diff(rule[order]) != 0)
+    first = np.flatnonzero(begins)
+    sizes = np.diff(np.append(first, len(order)))
+    place = np.arange(len(order)) - np.repeat(first, sizes)
+    return order[place < np.repeat(sizes, sizes) - (rule[order] & 0xFFFFFFFF)]
+
+
+def _rare_candidates(docs: DataFrame, words: int, num: int, den: int, buckets: int) -> DataFrame:
+    """Links (a, b) like those of _candidates, but without each document's most frequent signatures."""
+    def count(table: pa.Table) -> pa.Table:
+        signature, node, rule = _flat(table, "signatures", "nodes", "rules")
+        _, which, counts = np.unique(signature, return_inverse=True, return_counts=True)
+        held = counts[which]
+        shared = held > 1
+        node = node[shared]
+        return pa.Table.from_batches([_dealt(mix(node.astype(np.uint64)), buckets, signatures=signature[shared],
+                                             nodes=node, rules=rule[shared], counts=held[shared])])
+
+    def pick(table: pa.Table) -> pa.Table:
+        signature, node, rule, held = _flat(table, "signatures", "nodes", "rules", "counts")
+        kept = rarest(signature, node, rule, held)
+        return pa.Table.from_batches([_deal_links(signature[kept].view(np.uint64), node[kept], buckets)])
+
+    packed = "bucket long, signatures array<long>, nodes array<long>"
+    return (_map_signatures(docs, words, (num, den, SURPLUS), lambda signature, node, rule: _dealt(
+                signature, buckets, signatures=signature, nodes=node, rules=rule), f"{packed}, rules array<long>")
+            .groupBy("bucket").applyInArrow(count, f"{packed}, rules array<long>, counts array<long>")
+            .groupBy("bucket").applyInArrow(pick, packed)
+            .groupBy("bucket").applyInArrow(_link, "a long, b long"))
+
+
+def _split_large(docs: DataFrame, near: DataFrame, words: int, num: int, den: int) -> DataFrame:
+    """near (node, component, n) with neighbourhoods above BLOCK_SHINGLES split where no link can be."""
+    sizes = near.groupBy("component").agg(F.sum("n").alias("n")).where(F.col("n") > BLOCK_SHINGLES)
+    large = materialize(near.join(sizes.select("component"), "component", "left_semi").select("node", "n"))
+    rows, total = large.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    if not rows:
+        return near
+    nodes = large.select(F.col("node").alias("id"))
+    texts = docs.join(F.broadcast(nodes) if rows <= BROADCAST_ROWS else nodes, "id", "left_semi")
+    split = components(_rare_candidates(texts, words, num, den, 1 + total // BUCKET_SHINGLES))
+    return (near.join(large.select("node"), "node", "left_anti").select("node", "component", "n")
+            .union(split.join(large, "node").select("node", "component", "n")))
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8,
@@ -192,8 +274,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0
     sets = (profiles.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
             .groupBy("a", "b").agg(F.min("id").alias("node"), F.first("n_shingles").alias("n")))
     buckets = 1 + (profiles.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES
-    near = components(_candidates(docs, words, num, den, buckets))
-    groups = components(_verify(docs, near.join(sets.select("node", "n"), "node"), words, num, den))
+    near = materialize(components(_candidates(docs, words, num, den, buckets)).join(sets.select("node", "n"), "node"))
+    groups = components(_verify(docs, _split_large(docs, near, words, num, den), words, num, den))
     nodes = materialize(sets.select("a", "b", "node").join(groups, "node", "left"))
     return (profiles.join(nodes, ["a", "b"], "left")
             .select(F.col("id").alias("doc_id"), "n_shingles",
