@@ -20,12 +20,16 @@ from clicktide.sources import documents as S
 from clicktide.sources.event_table import EventTable
 
 
-def document_stream(spark: SparkSession, landing_path: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Documents arriving as Parquet files in a landing folder, oldest file first."""
-    reader = spark.readStream.schema(RAW_DOC_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_path)
+def document_stream(spark: SparkSession, landing_path: str, files_per_batch: int | None = None,
+                    bytes_per_batch: int = 256 * 2**20) -> DataFrame:
+    """Documents arriving as Parquet files in a landing folder, oldest file first.
+
+    A batch takes the files that wait, up to bytes_per_batch of them, so the time
+    to catch up follows the size of a backlog and not its number of files.
+    files_per_batch limits their number instead.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch)
+    return spark.readStream.schema(RAW_DOC_SCHEMA).option(*limit).parquet(landing_path)
 
 
 def start_ingest(docs: DataFrame, table_path: str, quarantine_path: str, checkpoint_root: str,

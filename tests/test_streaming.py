@@ -104,3 +104,17 @@ def test_documents_of_closed_days_are_too_late(spark):
         SI.run_until_caught_up([SR.start_rollup(SI.document_stream(spark, os.path.join(work, "landing")), "bots", os.path.join(work, "partials"), store,
                                                 os.path.join(work, "ck"), Config(min_page_views=1, min_purchases=1), compact_every=1)])
     assert [tuple(r) for r in store.read("bots").collect()] == [(dt.date(2026, 3, 1), "1", 1, 1)]
+
+
+@pytest.mark.parametrize("table", ["click_counts"])
+def test_waiting_files_are_taken_together(spark, data_dir, table):
+    raw = read_table(spark, os.path.join(data_dir, "sf0.001"), "raw_event_docs")
+    work = tempfile.mkdtemp(prefix="backlog-")
+    raw.repartition(6).write.parquet(os.path.join(work, "landing"))
+    store = ResultStore(spark, os.path.join(work, "store"))
+    partials = os.path.join(work, "partials")
+    SI.run_until_caught_up([SR.start_rollup(SI.document_stream(spark, os.path.join(work, "landing")), table, partials, store,
+                                            os.path.join(work, "ck"), CFG)])
+    assert [n for n in os.listdir(partials) if n.startswith("sums=batch-")] == ["sums=batch-0"]
+    got = store.read(table)
+    assert same(got.drop("created_at", "updated_at"), batch_expectations(raw)[table])
