@@ -68,6 +68,10 @@ class EventTable:
         path = self.streamed(self.path)
         return [read_events(self.spark, path)] if any(n.startswith("agg_date=") for n in folder_names(self.spark, path)) else []
 
+    def is_new(self) -> bool:
+        """True while there are no base tables and neither a load nor a stream has stored anything."""
+        return not (self.base_paths or self.loads() or self._from_stream())
+
     def read(self) -> DataFrame:
         """All events with agg_date."""
         out = self._stored(self.loads()).where(~F.col("rejected")).select(*DAY_EVENT_COLUMNS)
@@ -183,8 +187,11 @@ def import_events(rows: DataFrame, table: EventTable, max_broadcast_rows: int =
 
     Ids that the table holds are left out, so importing the same rows again
     changes nothing. Times keep their fraction, and events without a time are
-    loaded too. Every event needs an id.
+    loaded too. Every event needs an id. A new table has no ids to compare with:
+    the rows go straight to it, without a copy in the checkpoint folder.
     """
     rows = rows.select(*[F.coalesce("id", F.raise_error(F.lit("an event without id"))).alias("id") if c == "id" else c
                          for c in DAY_EVENT_COLUMNS])
-    return table.append(_unknown(materialize(rows.dropDuplicates(["id"])), table, max_broadcast_rows).select(*DAY_EVENT_COLUMNS))
+    once = rows.dropDuplicates(["id"])
+    new = once if table.is_new() else _unknown(materialize(once), table, max_broadcast_rows)
+    return table.append(new.select(*DAY_EVENT_COLUMNS))

@@ -12,7 +12,7 @@ from clicktide.plans import jobs
 from clicktide.sources import documents as S
 from clicktide.sources import event_table as ET
 from clicktide.sources.index_export import read_index_export
-from clicktide.sources.tables import read_table
+from clicktide.sources.tables import folder_names, read_table
 from clicktide.streaming.ingest import document_stream
 from tests.compare import assert_same, duck
 
@@ -111,3 +111,17 @@ def test_import_keeps_text_numbers_and_times(spark):
         f.write('{"id":"3","occurredAt":"yesterday"}')
     with pytest.raises(Exception, match="not a date-time"):
         read_index_export(spark, f"{work}/b.json").collect()
+
+
+def test_import_into_a_new_table_keeps_no_second_copy(spark):
+    # Made-up events for the test.
+    work = tempfile.mkdtemp(prefix="import-")
+    with open(f"{work}/a.json", "w") as f:
+        f.write('{"id":"1","ip":"a"}\n{"id":"2","ip":"b"}\n{"id":"1","ip":"a"}')
+    copies = lambda: {n for n in folder_names(spark, spark.sparkContext.getCheckpointDir()) if n.startswith("rdd-")}
+    before = copies()
+    assert jobs.import_events(spark, f"{work}/a.json", f"{work}/table").count() == 2
+    assert copies() == before
+    with open(f"{work}/b.json", "w") as f:
+        f.write('{"id":"2","ip":"b"}\n{"id":"3","ip":"c"}')
+    assert sorted(r.id for r in jobs.import_events(spark, f"{work}/b.json", f"{work}/table").collect()) == ["1", "2", "3"]
