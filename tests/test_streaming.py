@@ -106,7 +106,7 @@ def test_documents_of_closed_days_are_too_late(spark):
     assert [tuple(r) for r in store.read("bots").collect()] == [(dt.date(2026, 3, 1), "1", 1, 1)]
 
 
-@pytest.mark.parametrize("table", ["click_counts", "bots"])
+@pytest.mark.parametrize("table", ["click_counts", "bots", "channel_summary"])
 def test_waiting_files_are_taken_together(spark, data_dir, table):
     raw = read_table(spark, os.path.join(data_dir, "sf0.001"), "raw_event_docs")
     work = tempfile.mkdtemp(prefix="backlog-")
